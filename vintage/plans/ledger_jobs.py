@@ -28,8 +28,8 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_ledger(raw_ledger(spark, data_dir))
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-    path = table_path(spark, name)
+def _publish(spark: SparkSession, df: DataFrame, name: str, source: str, partition_by=None) -> DataFrame:
+    path = table_path(spark, name, source)
     write_table(df, path, partition_by)
     return read_table(spark, path)
 
@@ -37,7 +37,7 @@ def _publish(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -
 def cohort_ltv_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cohort report, written as a table (replaced on rerun) and returned sorted."""
     report = cohorts.cohort_ltv(ledger(spark, data_dir))
-    return cohorts.sort_report(_publish(spark, report, "cohort_ltv_report"))
+    return cohorts.sort_report(_publish(spark, report, "cohort_ltv_report", data_dir))
 
 
 def cohort_ltv_small_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def cohort_ltv_small_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_ltv_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort reports of all three tiers in one run, written as one table partitioned by tier."""
     report = cohorts.cohort_ltv_by_tier(ledger(spark, data_dir))
-    published = _publish(spark, report, "cohort_ltv_by_tier", partition_by=["tier"])
+    published = _publish(spark, report, "cohort_ltv_by_tier", data_dir, partition_by=["tier"])
     return cohorts.sort_report(published.select("tier", *cohorts.REPORT_COLUMNS), ("tier",))
 
 
@@ -202,7 +202,7 @@ def ledger_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     failing rows with their reasons. Returns one row per quarantined payment and reason.
     """
     validated = ledger_checks.validate(ledger(spark, data_dir))
-    path = table_path(spark, "ledger_validated")
+    path = table_path(spark, "ledger_validated", data_dir)
     write_table(validated, path, partition_by=["quality"])
     quarantine = read_table(spark, path).where(F.col("quality") == "quarantine")
     return ledger_checks.quarantine_reasons(quarantine)

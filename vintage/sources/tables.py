@@ -7,6 +7,7 @@ it back also cuts the lineage of long plans.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,25 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of the job table ``name`` under the shared folder."""
-    return posixpath.join(shared_dir(spark), "vintage", "tables", name)
+def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Location of the job table ``name`` under the shared folder.
+
+    Tables derived from different input folders live apart: ``source`` (the input folder)
+    adds a short stable tag, so a table built from one dataset is never merged into or
+    replaced by another's.
+    """
+    parts = [shared_dir(spark), "vintage", "tables", name]
+    if source is not None:
+        parts.append(hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12])
+    return posixpath.join(*parts)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a committed table (Spark wrote its success marker)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS"))
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
 
 
 def write_table(
@@ -34,15 +51,17 @@ def write_table(
     path: str,
     partition_by: list[str] | None = None,
     mode: str = "overwrite",
+    dynamic: bool = False,
 ) -> None:
-    """Write ``df`` as a parquet table; ``overwrite`` replaces the table on rerun.
+    """Write ``df`` as a parquet table; ``overwrite`` replaces the whole table on rerun.
 
-    With ``partition_by`` the overwrite is dynamic: only partitions present in ``df`` are
-    replaced, so a job can refresh some keys and leave the rest.
+    With ``dynamic`` the overwrite replaces only the partitions present in ``df`` and keeps
+    the rest, for jobs that refresh some keys of a table.
     """
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by)
+    writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.parquet(path)
 
 

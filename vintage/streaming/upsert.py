@@ -1,0 +1,67 @@
+"""Upsert of versioned rows into a bucketed parquet table.
+
+The table is partitioned by ``bucket = pmod(xxhash64(bucket keys), buckets)``. A merge
+reads only the buckets that the incoming rows touch, keeps per key the row with the
+greatest version, and rewrites just those buckets (dynamic partition overwrite). Because
+"keep the greatest version" is idempotent and order-independent, re-running a batch changes
+nothing and a late, older delivery never replaces a newer row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vintage.sources.ledger import latest_version
+from vintage.sources.tables import table_exists
+
+BUCKET = "bucket"
+
+
+def with_bucket(df: DataFrame, bucket_keys: Sequence[str], buckets: int) -> DataFrame:
+    """Add the hash bucket of ``bucket_keys``."""
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*bucket_keys), F.lit(buckets)).cast("int"))
+
+
+def merge_latest(
+    spark: SparkSession,
+    incoming: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    version: str,
+    columns: Sequence[str],
+    bucket_keys: Sequence[str] | None = None,
+    buckets: int = 16,
+) -> None:
+    """Merge ``incoming`` rows into the table at ``path``, keeping the latest version per key.
+
+    Rows equal in keys and version must be identical. ``bucket_keys`` (default ``keys``)
+    decide co-location; use a prefix of the keys (e.g. the series id) to keep related rows
+    in one bucket for cheap reads.
+    """
+    bucket_keys = list(bucket_keys or keys)
+    fresh = with_bucket(incoming.select(*columns), bucket_keys, buckets)
+    if table_exists(spark, path):
+        touched = fresh.select(BUCKET).distinct()
+        stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+        both = stored.select(*columns, BUCKET).unionByName(fresh)
+        merged = latest_version(both, list(keys), version, [*columns, BUCKET])
+        # The write replaces the buckets it reads, so the result is materialised first in
+        # the shared checkpoint folder, which also cuts the lineage.
+        merged = merged.checkpoint(eager=True)
+    else:
+        merged = latest_version(fresh, list(keys), version, [*columns, BUCKET])
+    (
+        merged.repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def read_current(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read a merged table without its bucket column."""
+    return spark.read.parquet(path).select(*columns)
