@@ -1,0 +1,342 @@
+"""Exact-likelihood ARMA estimation for many series at once, with NumPy only.
+
+The model for a differenced series ``z`` is ``w_t = z_t − μ`` with
+``w_t = Σ φ_i w_{t−i} + ε_t + Σ θ_j ε_{t−j}``. The Gaussian likelihood is evaluated
+exactly by a Kalman filter on the state-space form of Harvey (1989), started from the
+stationary state covariance, with σ² concentrated out. Parameters are searched by
+Nelder–Mead over an unconstrained space: partial autocorrelations ``tanh(u)`` map onto
+stationary AR and invertible MA coefficients (Jones 1980; Barndorff-Nielsen and Schou 1973).
+
+Every array carries a leading batch axis: one row per series (or per candidate point of a
+series), padded to a common length with an ``observed`` mask. The filter loops over time
+steps only; series are vectorised, so the cost per series falls as batches grow.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+LOG_2PI = float(np.log(2 * np.pi))
+# Partial autocorrelations are tanh(u) with |u| <= U_MAX, i.e. |r| <= 0.99991: the
+# stationarity and invertibility boundary is approached but not reached, so an
+# over-differenced series (θ near −1) converges instead of drifting along a flat ridge.
+U_MAX = 5.0
+
+
+def ar_from_partials(r: np.ndarray) -> np.ndarray:
+    """AR coefficients ``[B, k]`` of the stationary polynomial with partial autocorrelations ``r``."""
+    phi = np.zeros((r.shape[0], 0))
+    for j in range(r.shape[1]):
+        rj = r[:, j : j + 1]
+        phi = np.concatenate([phi - rj * phi[:, ::-1], rj], axis=1)
+    return phi
+
+
+def partials_from_ar(phi: np.ndarray) -> np.ndarray:
+    """Inverse of :func:`ar_from_partials` (step-down recursion)."""
+    cur = np.array(phi, dtype=float)
+    r = np.zeros_like(cur)
+    for j in range(cur.shape[1] - 1, -1, -1):
+        rj = cur[:, j].copy()
+        r[:, j] = rj
+        prev = cur[:, :j]
+        denom = np.where(np.abs(1 - rj**2) < 1e-12, 1e-12, 1 - rj**2)
+        cur = (prev + rj[:, None] * prev[:, ::-1]) / denom[:, None]
+    return r
+
+
+def unpack(u: np.ndarray, p: int, q: int, with_mean: bool = True):
+    """Unconstrained parameters ``[B, d]`` to ``(mu, phi, theta)``."""
+    off = 1 if with_mean else 0
+    mu = u[:, 0] if with_mean else np.zeros(u.shape[0])
+    phi = ar_from_partials(np.tanh(np.clip(u[:, off : off + p], -U_MAX, U_MAX)))
+    theta = -ar_from_partials(np.tanh(np.clip(u[:, off + p : off + p + q], -U_MAX, U_MAX)))
+    return mu, phi, theta
+
+
+def state_space(phi: np.ndarray, theta: np.ndarray, r: int | None = None):
+    """Transition ``T [B, r, r]`` and loading ``R [B, r]`` of the ARMA state-space form."""
+    B, p = phi.shape
+    q = theta.shape[1]
+    r = r or max(p, q + 1, 1)
+    T = np.zeros((B, r, r))
+    T[:, :p, 0] = phi
+    idx = np.arange(r - 1)
+    T[:, idx, idx + 1] = 1.0
+    R = np.zeros((B, r))
+    R[:, 0] = 1.0
+    R[:, 1 : q + 1] = theta
+    return T, R
+
+
+def stationary_cov(T: np.ndarray, RR: np.ndarray, pure_ma: bool) -> np.ndarray:
+    """Solve ``P = T P T' + R R'`` for every row."""
+    B, r, _ = T.shape
+    if pure_ma:
+        # T is a shift, so the series of T^j R R' T'^j ends after r terms.
+        P = np.zeros_like(RR)
+        term = RR.copy()
+        for _ in range(r):
+            P += term
+            term = T @ term @ np.transpose(T, (0, 2, 1))
+        return P
+    kron = np.einsum("bij,bkl->bikjl", T, T).reshape(B, r * r, r * r)
+    A = np.eye(r * r)[None] - kron
+    try:
+        P = np.linalg.solve(A, RR.reshape(B, r * r, 1)).reshape(B, r, r)
+    except np.linalg.LinAlgError:
+        P = np.einsum("bij,bj->bi", np.linalg.pinv(A), RR.reshape(B, r * r)).reshape(B, r, r)
+    return 0.5 * (P + np.transpose(P, (0, 2, 1)))
+
+
+def kalman(w: np.ndarray, observed: np.ndarray, T: np.ndarray, R: np.ndarray, pure_ma: bool):
+    """Run the filter; returns one-step predictions of ``w``, their variances ``F`` (per unit
+    σ²), and the final predicted state and covariance.
+
+    Steps after a row's last observation are padding: they are updated like observations
+    (their values are ignored by the caller), so the covariance can settle to its steady
+    state across a ragged batch; after that only the state recursion runs.
+    """
+    B, N = w.shape
+    last = np.where(observed.any(axis=1), N - 1 - np.argmax(observed[:, ::-1], axis=1), -1)
+    tail_ok = np.zeros(N + 1, dtype=bool)
+    gaps = ~observed & (np.arange(N)[None, :] <= last[:, None])
+    # tail_ok[t]: no row has a genuine missing value at or after step t.
+    tail_ok[:N] = ~np.flip(np.cumsum(np.flip(gaps.any(axis=0))) > 0)
+    tail_ok[N] = True
+    update = observed | (np.arange(N)[None, :] > last[:, None])
+    r = T.shape[1]
+    RR = R[:, :, None] * R[:, None, :]
+    P = stationary_cov(T, RR, pure_ma)
+    a = np.zeros((B, r))
+    pred = np.zeros((B, N))
+    Fs = np.ones((B, N))
+    Tt = np.transpose(T, (0, 2, 1))
+    steady = False
+    K = Fc = None
+    for t in range(N):
+        obs = update[:, t]
+        if steady:
+            at0 = a[:, 0]
+            pred[:, t] = at0
+            Fs[:, t] = Fc
+            v = np.where(obs, w[:, t] - at0, 0.0)
+            a = np.einsum("bij,bj->bi", T, a) + Kc * v[:, None]
+            continue
+        F = P[:, 0, 0]
+        at0 = a[:, 0]
+        pred[:, t] = at0
+        Fs[:, t] = F
+        v = np.where(obs, w[:, t] - at0, 0.0)
+        TP0 = np.einsum("bij,bj->bi", T, P[:, :, 0])
+        K = np.where(obs[:, None], TP0 / np.maximum(F, 1e-300)[:, None], 0.0)
+        a = np.einsum("bij,bj->bi", T, a) + K * v[:, None]
+        Pn = T @ P @ Tt + RR - np.where(obs, F, 0.0)[:, None, None] * K[:, :, None] * K[:, None, :]
+        if tail_ok[t + 1] and np.max(np.abs(Pn - P)) < 1e-9 * (1.0 + np.max(np.abs(P))):
+            steady, Kc, Fc = True, K, Pn[:, 0, 0]
+        P = Pn
+    return pred, Fs, a, P
+
+
+def concentrated_nll(
+    z: np.ndarray, observed: np.ndarray, u: np.ndarray, p: int, q: int, with_mean: bool = True, seasonal=None
+) -> np.ndarray:
+    """Negative log-likelihood per row (σ² concentrated out), up to a constant."""
+    mu, phi, theta = unpack(u, p, q, with_mean) if seasonal is None else seasonal(u)
+    T, R = state_space(phi, theta)
+    w = np.where(observed, z - mu[:, None], 0.0)
+    pred, F, _, _ = kalman(w, observed, T, R, pure_ma=phi.shape[1] == 0)
+    n = observed.sum(axis=1)
+    ssq = np.where(observed, (w - pred) ** 2 / F, 0.0).sum(axis=1)
+    logdet = np.where(observed, np.log(np.maximum(F, 1e-300)), 0.0).sum(axis=1)
+    sigma2 = np.maximum(ssq / n, 1e-300)
+    out = 0.5 * (n * np.log(sigma2) + logdet)
+    return np.where(np.isfinite(out), out, np.inf)
+
+
+def nelder_mead(f, x0: np.ndarray, step: np.ndarray, max_iter: int = 400, ftol: float = 1e-9, xtol: float = 1e-5):
+    """Minimise ``f`` independently for every row of ``x0`` ``[B, d]``.
+
+    ``f(rows, X)`` evaluates points ``X [m, d]`` for the batch rows ``rows [m]``. Rows that
+    converge stop being evaluated. Returns the best points, their values, a converged flag
+    and the iteration count per row.
+    """
+    B, d = x0.shape
+    simplex = np.repeat(x0[:, None, :], d + 1, axis=1)
+    for i in range(d):
+        simplex[:, i + 1, i] += step[:, i]
+    rows_all = np.arange(B)
+    fv = f(np.repeat(rows_all, d + 1), simplex.reshape(-1, d)).reshape(B, d + 1)
+    active = np.ones(B, dtype=bool)
+    iters = np.zeros(B, dtype=int)
+    for _ in range(max_iter):
+        order = np.argsort(fv, axis=1)
+        simplex = np.take_along_axis(simplex, order[:, :, None], axis=1)
+        fv = np.take_along_axis(fv, order, axis=1)
+        spread = np.abs(fv[:, -1] - fv[:, 0])
+        size = np.max(np.abs(simplex[:, 1:] - simplex[:, :1]), axis=(1, 2))
+        done = (spread <= ftol * (1 + np.abs(fv[:, 0]))) & (size <= xtol)
+        active &= ~done
+        act = np.flatnonzero(active)
+        if act.size == 0:
+            break
+        iters[act] += 1
+        S = simplex[act]
+        Fv = fv[act]
+        c = S[:, :-1].mean(axis=1)
+        worst = S[:, -1]
+        xr = c + (c - worst)
+        xe = c + 2.0 * (c - worst)
+        xoc = c + 0.5 * (c - worst)
+        xic = c - 0.5 * (c - worst)
+        cand = np.stack([xr, xe, xoc, xic], axis=1)
+        fc = f(np.repeat(act, 4), cand.reshape(-1, d)).reshape(act.size, 4)
+        fr, fe, foc, fic = fc.T
+        f_best, f_second, f_worst = Fv[:, 0], Fv[:, -2], Fv[:, -1]
+        new_x = np.full_like(xr, np.nan)
+        new_f = np.full_like(fr, np.nan)
+        expand = (fr < f_best) & (fe < fr)
+        reflect = ((fr < f_best) & ~expand) | ((fr >= f_best) & (fr < f_second))
+        outside = (fr >= f_second) & (fr < f_worst) & (foc <= fr)
+        inside = (fr >= f_worst) & (fic < f_worst)
+        for mask, x, fx in ((expand, xe, fe), (reflect, xr, fr), (outside, xoc, foc), (inside, xic, fic)):
+            new_x[mask] = x[mask]
+            new_f[mask] = fx[mask]
+        replaced = expand | reflect | outside | inside
+        S[replaced, -1] = new_x[replaced]
+        Fv[replaced, -1] = new_f[replaced]
+        shrink = ~replaced
+        if shrink.any():
+            sr = np.flatnonzero(shrink)
+            best = S[sr, :1]
+            S[sr, 1:] = best + 0.5 * (S[sr, 1:] - best)
+            Fv[sr, 1:] = f(np.repeat(act[sr], d), S[sr, 1:].reshape(-1, d)).reshape(sr.size, d)
+        simplex[act] = S
+        fv[act] = Fv
+    order = np.argmin(fv, axis=1)
+    xbest = simplex[rows_all, order]
+    return xbest, fv[rows_all, order], ~active, iters
+
+
+def pad(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Stack ragged series into ``[B, N]`` values and an observed mask (NaN is unobserved)."""
+    N = max((len(s) for s in series), default=0)
+    z = np.zeros((len(series), max(N, 1)))
+    obs = np.zeros_like(z, dtype=bool)
+    for i, s in enumerate(series):
+        s = np.asarray(s, dtype=float)
+        z[i, : len(s)] = np.nan_to_num(s)
+        obs[i, : len(s)] = np.isfinite(s)
+    return z, obs
+
+
+def start_values(z: np.ndarray, obs: np.ndarray, p: int, q: int) -> np.ndarray:
+    """Moment-based starts: the mean, PACF partials for AR, lag autocorrelations for MA."""
+    B = z.shape[0]
+    n = obs.sum(axis=1)
+    mu = np.where(obs, z, 0).sum(axis=1) / np.maximum(n, 1)
+    c = np.where(obs, z - mu[:, None], 0.0)
+    g0 = (c * c).sum(axis=1)
+    rho = []
+    for k in range(1, max(p, q) + 1):
+        gk = (c[:, k:] * c[:, :-k]).sum(axis=1) if k < c.shape[1] else np.zeros(B)
+        rho.append(np.where(g0 > 0, gk / np.where(g0 > 0, g0, 1), 0.0))
+    rho = np.stack(rho, axis=1) if rho else np.zeros((B, 0))
+    parts = [mu[:, None]]
+    if p:
+        ar_part = np.clip(rho[:, :p], -0.9, 0.9)
+        parts.append(np.arctanh(ar_part))
+    if q:
+        ma_part = np.clip(-rho[:, :q], -0.9, 0.9)
+        parts.append(np.arctanh(ma_part))
+    return np.concatenate(parts, axis=1)
+
+
+def fit_arma_batch(series: list[np.ndarray], p: int, q: int, max_iter: int = 400) -> dict[str, np.ndarray | list]:
+    """Fit ARMA(p, q) with a mean to each differenced series; returns per-series results.
+
+    Keys: ``mean, ar, ma, sigma2, loglik, aic, n_obs, rss, converged, fitted`` where
+    ``fitted`` are in-sample one-step predictions of ``z`` (the first equals the mean).
+    """
+    z, obs = pad(series)
+    B = len(series)
+    d = 1 + p + q
+    sd = np.sqrt(np.where(obs, (z - (np.where(obs, z, 0).sum(1) / np.maximum(obs.sum(1), 1))[:, None]) ** 2, 0).sum(1) / np.maximum(obs.sum(1), 1))
+
+    def f(rows, X):
+        return concentrated_nll(z[rows], obs[rows], X, p, q)
+
+    x0 = start_values(z, obs, p, q)
+    step = np.concatenate([np.maximum(0.5 * sd, 1e-4)[:, None], np.full((B, p + q), 0.4)], axis=1)[:, :d]
+    xbest, fbest, conv, iters = nelder_mead(f, x0, step, max_iter=max_iter)
+    if p and q:
+        # The ARMA(1,1)-type likelihood can be flat along φ ≈ −θ with several optima;
+        # a second start on the other side of the ridge guards against a poor one.
+        x1 = x0.copy()
+        x1[:, 1 : 1 + p] = np.arctanh(0.5)
+        x1[:, 1 + p :] = np.arctanh(0.3)
+        xb2, fb2, conv2, _ = nelder_mead(f, x1, step, max_iter=max_iter)
+        better = fb2 < fbest
+        xbest[better], fbest[better], conv[better] = xb2[better], fb2[better], conv2[better]
+    return summarise(z, obs, xbest, p, q, conv)
+
+
+def summarise(z, obs, u, p, q, conv, with_mean: bool = True, seasonal=None):
+    mu, phi, theta = unpack(u, p, q, with_mean) if seasonal is None else seasonal(u)
+    T, R = state_space(phi, theta)
+    w = np.where(obs, z - mu[:, None], 0.0)
+    pred, F, a_end, P_end = kalman(w, obs, T, R, pure_ma=phi.shape[1] == 0)
+    n = obs.sum(axis=1)
+    ssq = np.where(obs, (w - pred) ** 2 / F, 0.0).sum(axis=1)
+    logdet = np.where(obs, np.log(np.maximum(F, 1e-300)), 0.0).sum(axis=1)
+    sigma2 = ssq / np.maximum(n, 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        loglik = -0.5 * (n * (LOG_2PI + np.log(sigma2)) + logdet + n)
+    k = phi.shape[1] + theta.shape[1] + (1 if with_mean else 0) + 1
+    fitted = pred + mu[:, None]
+    resid = np.where(obs, z - fitted, 0.0)
+    return {
+        "mean": mu,
+        "ar": phi,
+        "ma": theta,
+        "sigma2": sigma2,
+        "loglik": loglik,
+        "aic": -2 * loglik + 2 * k,
+        "n_obs": n,
+        "rss": (resid**2).sum(axis=1),
+        "converged": conv,
+        "fitted": [fitted[i, : int(obs[i].nonzero()[0].max()) + 1] if n[i] else fitted[i, :0] for i in range(len(n))],
+        "state": a_end,
+        "state_cov": P_end,
+        "T": T,
+    }
+
+
+def psi_weights(phi: np.ndarray, theta: np.ndarray, h: int) -> np.ndarray:
+    """MA(∞) weights ``ψ_0 … ψ_{h−1}`` of one ARMA model."""
+    psi = np.zeros(h)
+    psi[0] = 1.0
+    for j in range(1, h):
+        acc = theta[j - 1] if j - 1 < len(theta) else 0.0
+        for i in range(1, min(j, len(phi)) + 1):
+            acc += phi[i - 1] * psi[j - i]
+        psi[j] = acc
+    return psi
+
+
+def forecast_integrated(last_level: float, mu: float, phi, theta, sigma2: float, state: np.ndarray, T: np.ndarray, h: int, z: float = 1.96):
+    """Forecast a once-integrated ARMA: levels of ``last_level + Σ (μ + ŵ)`` and ±z intervals.
+
+    Future disturbances enter through the integrated ψ-weights (Box and Jenkins), so the
+    forecast variance after ``j`` steps is ``σ² Σ_{i<j} Ψ_i²`` with ``Ψ`` cumulative ψ.
+    """
+    a = np.array(state, dtype=float)
+    means = np.zeros(h)
+    for j in range(h):
+        means[j] = mu + a[0]
+        a = T @ a
+    level = last_level + np.cumsum(means)
+    big_psi = np.cumsum(psi_weights(np.asarray(phi), np.asarray(theta), h))
+    var = sigma2 * np.cumsum(big_psi**2)
+    sd = np.sqrt(np.maximum(var, 0))
+    return level, level - z * sd, level + z * sd

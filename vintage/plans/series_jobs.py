@@ -7,6 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vintage.operators import arima
 from vintage.operators import correlation as corr
 from vintage.operators import series as ser
 from vintage.operators import stationarity as st
@@ -177,3 +178,75 @@ def series_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(spark, "series_diagnostics", data_dir)
     write_table(out, path)
     return read_table(spark, path)
+
+
+def _fits(spark: SparkSession, data_dir: str, orders, horizon: int = 0, p=None) -> DataFrame:
+    current = p if p is not None else panel(spark, data_dir)
+    x = ser.log_differences(current, KEYS, TIME, VALUE, "x")
+    last = None
+    if horizon:
+        last = last_observation(current)
+    return arima.fit_arima(x, KEYS, TIME, "x", orders, horizon, last)
+
+
+def last_observation(current: DataFrame) -> DataFrame:
+    """Per series the last month with a positive count and its log: ``last_level, last_time``."""
+    positive = current.where(F.col(VALUE) > 0)
+    return positive.groupBy(*KEYS).agg(
+        F.log(F.max_by(VALUE, TIME).cast("double")).alias("last_level"),
+        F.max(TIME).alias("last_time"),
+    )
+
+
+def series_fit_ar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA(2,1,0) with a constant on each series' log counts, exact likelihood."""
+    return arima.model_table(_fits(spark, data_dir, [(2, 1, 0)]), KEYS)
+
+
+def series_fit_ma(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA(0,1,1) with a constant on each series' log counts, exact likelihood."""
+    return arima.model_table(_fits(spark, data_dir, [(0, 1, 1)]), KEYS)
+
+
+def series_fit_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA(1,1,1) with a constant on each series' log counts, exact likelihood."""
+    return arima.model_table(_fits(spark, data_dir, [(1, 1, 1)]), KEYS)
+
+
+def _candidate_fits(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All three candidate fits, written once and read back (they feed several outputs)."""
+    path = table_path(spark, name, data_dir)
+    write_table(_fits(spark, data_dir, arima.CANDIDATE_ORDERS), path)
+    return read_table(spark, path)
+
+
+def series_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample fitted log-differences and residuals of the three candidate orders."""
+    return arima.fitted_values(_fits(spark, data_dir, arima.CANDIDATE_ORDERS), KEYS, TIME)
+
+
+def series_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three candidate orders per series ranked by residual sum of squares."""
+    return arima.compare_models(_fits(spark, data_dir, arima.CANDIDATE_ORDERS), KEYS, "rss")
+
+
+def series_arima_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log, difference, fit three orders, keep the lowest RSS, rebuild counts in original units."""
+    current = panel(spark, data_dir)
+    fits = _candidate_fits(spark, data_dir, "series_candidate_fits")
+    best = arima.best_models(fits, KEYS, "rss")
+    return arima.reconstruct(current, best, KEYS, TIME, VALUE)
+
+
+def series_order_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA(p,1,q) for p, q in 0..2 per series; the order with the lowest AIC."""
+    fits = _fits(spark, data_dir, arima.GRID_ORDERS)
+    return arima.model_table(arima.best_models(fits, KEYS, "aic"), KEYS)
+
+
+def series_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
+    """Next ``horizon`` months per series with 95% intervals, from the lowest-RSS candidate."""
+    current = panel(spark, data_dir)
+    fits = _fits(spark, data_dir, arima.CANDIDATE_ORDERS, horizon, current)
+    best = arima.best_models(fits, KEYS, "rss")
+    return arima.forecasts(best, KEYS, TIME, last_observation(current).select(*KEYS, "last_time"))
