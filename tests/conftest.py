@@ -15,10 +15,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Tests keep their tables and stream checkpoints in a folder of their own.
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vintage-ckpt-"))
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vintage-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -65,3 +65,49 @@ def merge_latest(
 def read_current(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a merged table without its bucket column."""
     return spark.read.parquet(path).select(*columns)
+
+
+def replace_groups(
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    group_keys: Sequence[str],
+    columns: Sequence[str],
+    groups: DataFrame | None = None,
+    buckets: int = 16,
+) -> None:
+    """Replace, group by group, the stored rows of every group present in ``groups``.
+
+    ``groups`` (default: the groups of ``rows``) lists the replaced groups, so a group can be
+    emptied by a new version that has no rows. Stored rows of other groups in the touched
+    buckets are kept. Re-running with the same input changes nothing.
+    """
+    group_keys = list(group_keys)
+    groups = (groups if groups is not None else rows).select(*group_keys).distinct()
+    fresh = with_bucket(rows.select(*columns), group_keys, buckets)
+    if table_exists(spark, path):
+        touched = with_bucket(groups, group_keys, buckets).select(BUCKET).distinct()
+        stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+        kept = stored.join(groups, group_keys, "left_anti").select(*columns, BUCKET)
+        # One marker row (NULL group key) per touched bucket makes the dynamic overwrite
+        # rewrite a bucket even when all of its groups were emptied; readers drop markers.
+        types = dict((f.name, f.dataType) for f in fresh.schema.fields)
+        markers = touched.select(*[F.lit(None).cast(types[c]).alias(c) for c in columns], BUCKET)
+        merged = kept.unionByName(fresh).unionByName(markers).checkpoint(eager=True)
+    else:
+        merged = fresh
+    (
+        merged.repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def read_groups(spark: SparkSession, path: str, group_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Read a table maintained by :func:`replace_groups` (markers removed)."""
+    df = spark.read.parquet(path)
+    for k in group_keys:
+        df = df.where(F.col(k).isNotNull())
+    return df.select(*columns)
