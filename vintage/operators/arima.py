@@ -120,9 +120,10 @@ def fit_arima(
         arrays = arrays.join(last_level, list(keys), "left")
     else:
         arrays = arrays.withColumn("last_level", F.lit(None).cast("double"))
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Fitting is CPU-heavy per series but the packed rows are tiny, so spread them by key over
-    # a fixed number of tasks that adaptive execution will not coalesce.
+    # one task per core (a fixed count that adaptive execution will not coalesce). The kernel
+    # vectorises over the series of a task, so fewer, fuller tasks are cheaper per series.
+    parts = spark.sparkContext.defaultParallelism
     arrays = arrays.repartition(parts, *keys) if keys else arrays
     key_fields = [f for f in arrays.schema.fields if f.name in keys]
     schema = T.StructType(

@@ -93,46 +93,53 @@ def kalman(w: np.ndarray, observed: np.ndarray, T: np.ndarray, R: np.ndarray, pu
     """Run the filter; returns one-step predictions of ``w``, their variances ``F`` (per unit
     σ²), and the final predicted state and covariance.
 
-    Steps after a row's last observation are padding: they are updated like observations
-    (their values are ignored by the caller), so the covariance can settle to its steady
-    state across a ragged batch; after that only the state recursion runs.
+    ``T`` is a companion matrix (first column φ, ones above the diagonal), so products with
+    it are a scaled first row plus a shift; each step is a handful of elementwise operations
+    on ``[B, r, r]`` arrays. Steps after a row's last observation are padding and are
+    updated like observations (their values are ignored by the caller), so the covariance
+    can settle to its steady state across a ragged batch; after that only the state
+    recursion runs.
     """
     B, N = w.shape
+    r = T.shape[1]
     last = np.where(observed.any(axis=1), N - 1 - np.argmax(observed[:, ::-1], axis=1), -1)
-    tail_ok = np.zeros(N + 1, dtype=bool)
     gaps = ~observed & (np.arange(N)[None, :] <= last[:, None])
     # tail_ok[t]: no row has a genuine missing value at or after step t.
-    tail_ok[:N] = ~np.flip(np.cumsum(np.flip(gaps.any(axis=0))) > 0)
-    tail_ok[N] = True
-    update = observed | (np.arange(N)[None, :] > last[:, None])
-    r = T.shape[1]
+    tail_ok = np.ones(N + 1, dtype=bool)
+    tail_ok[:N] = ~(np.flip(np.cumsum(np.flip(gaps.any(axis=0)))) > 0)
+    update = (observed | (np.arange(N)[None, :] > last[:, None])).astype(float)
+    phi = T[:, :, 0].copy()
     RR = R[:, :, None] * R[:, None, :]
     P = stationary_cov(T, RR, pure_ma)
     a = np.zeros((B, r))
     pred = np.zeros((B, N))
     Fs = np.ones((B, N))
-    Tt = np.transpose(T, (0, 2, 1))
     steady = False
-    K = Fc = None
+    Kc = None
     for t in range(N):
-        obs = update[:, t]
+        u = update[:, t]
+        at0 = a[:, 0]
+        pred[:, t] = at0
+        v = (w[:, t] - at0) * u
+        Ta = phi * at0[:, None]
+        Ta[:, :-1] += a[:, 1:]
         if steady:
-            at0 = a[:, 0]
-            pred[:, t] = at0
             Fs[:, t] = Fc
-            v = np.where(obs, w[:, t] - at0, 0.0)
-            a = np.einsum("bij,bj->bi", T, a) + Kc * v[:, None]
+            a = Ta + Kc * v[:, None]
             continue
         F = P[:, 0, 0]
-        at0 = a[:, 0]
-        pred[:, t] = at0
         Fs[:, t] = F
-        v = np.where(obs, w[:, t] - at0, 0.0)
-        TP0 = np.einsum("bij,bj->bi", T, P[:, :, 0])
-        K = np.where(obs[:, None], TP0 / np.maximum(F, 1e-300)[:, None], 0.0)
-        a = np.einsum("bij,bj->bi", T, a) + K * v[:, None]
-        Pn = T @ P @ Tt + RR - np.where(obs, F, 0.0)[:, None, None] * K[:, :, None] * K[:, None, :]
-        if tail_ok[t + 1] and np.max(np.abs(Pn - P)) < 1e-9 * (1.0 + np.max(np.abs(P))):
+        p0 = P[:, :, 0]
+        TP0 = phi * p0[:, :1]
+        TP0[:, :-1] += p0[:, 1:]
+        K = TP0 * (u / np.maximum(F, 1e-300))[:, None]
+        a = Ta + K * v[:, None]
+        TP = phi[:, :, None] * P[:, :1, :]
+        TP[:, :-1, :] += P[:, 1:, :]
+        Pn = TP[:, :, :1] * phi[:, None, :]
+        Pn[:, :, :-1] += TP[:, :, 1:]
+        Pn += RR - (F * u)[:, None, None] * K[:, :, None] * K[:, None, :]
+        if t % 8 == 7 and tail_ok[t + 1] and np.max(np.abs(Pn - P)) < 1e-9 * (1.0 + np.max(np.abs(P))):
             steady, Kc, Fc = True, K, Pn[:, 0, 0]
         P = Pn
     return pred, Fs, a, P
@@ -230,26 +237,45 @@ def pad(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return z, obs
 
 
-def start_values(z: np.ndarray, obs: np.ndarray, p: int, q: int) -> np.ndarray:
-    """Moment-based starts: the mean, PACF partials for AR, lag autocorrelations for MA."""
-    B = z.shape[0]
-    n = obs.sum(axis=1)
-    mu = np.where(obs, z, 0).sum(axis=1) / np.maximum(n, 1)
-    c = np.where(obs, z - mu[:, None], 0.0)
-    g0 = (c * c).sum(axis=1)
-    rho = []
-    for k in range(1, max(p, q) + 1):
-        gk = (c[:, k:] * c[:, :-k]).sum(axis=1) if k < c.shape[1] else np.zeros(B)
-        rho.append(np.where(g0 > 0, gk / np.where(g0 > 0, g0, 1), 0.0))
-    rho = np.stack(rho, axis=1) if rho else np.zeros((B, 0))
-    parts = [mu[:, None]]
-    if p:
-        ar_part = np.clip(rho[:, :p], -0.9, 0.9)
-        parts.append(np.arctanh(ar_part))
-    if q:
-        ma_part = np.clip(-rho[:, :q], -0.9, 0.9)
-        parts.append(np.arctanh(ma_part))
-    return np.concatenate(parts, axis=1)
+def hannan_rissanen(z: np.ndarray, p: int, q: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """Two-stage least-squares ARMA estimate of one series (Hannan and Rissanen 1982).
+
+    A long autoregression supplies innovation estimates; ``z`` is then regressed on its own
+    lags and lagged innovations. Used only as a start for the likelihood search.
+    """
+    n = len(z)
+    mu = float(np.mean(z))
+    w = z - mu
+    if q == 0 and p == 0:
+        return mu, np.zeros(0), np.zeros(0)
+    e = w.copy()
+    m = min(max(p + q + 2, 8), n // 4)
+    if q and m >= 1 and n - m > m + 2:
+        X = np.column_stack([w[m - j - 1 : n - j - 1] for j in range(m)])
+        coef, *_ = np.linalg.lstsq(X, w[m:], rcond=None)
+        e = np.zeros(n)
+        e[m:] = w[m:] - X @ coef
+    start = max(p, q) + (m if q else 0)
+    if n - start <= p + q + 2:
+        return mu, np.zeros(p), np.zeros(q)
+    cols = [w[start - j - 1 : n - j - 1] for j in range(p)] + [e[start - j - 1 : n - j - 1] for j in range(q)]
+    coef, *_ = np.linalg.lstsq(np.column_stack(cols), w[start:], rcond=None)
+    return mu, coef[:p], coef[p:]
+
+
+def start_values(series: list[np.ndarray], p: int, q: int) -> np.ndarray:
+    """Unconstrained start values from Hannan–Rissanen, pulled inside the admissible region."""
+    rows = []
+    for z in series:
+        z = np.asarray(z, dtype=float)
+        z = z[np.isfinite(z)]
+        mu, phi, theta = hannan_rissanen(z, p, q)
+        r_ar = partials_from_ar(phi[None, :])[0] if p else np.zeros(0)
+        r_ma = partials_from_ar(-theta[None, :])[0] if q else np.zeros(0)
+        r = np.concatenate([r_ar, r_ma])
+        r = np.where(np.isfinite(r), np.clip(r, -0.95, 0.95), 0.0)
+        rows.append(np.concatenate([[mu], np.arctanh(r)]))
+    return np.array(rows).reshape(len(series), 1 + p + q)
 
 
 def fit_arma_batch(series: list[np.ndarray], p: int, q: int, max_iter: int = 400) -> dict[str, np.ndarray | list]:
@@ -257,28 +283,38 @@ def fit_arma_batch(series: list[np.ndarray], p: int, q: int, max_iter: int = 400
 
     Keys: ``mean, ar, ma, sigma2, loglik, aic, n_obs, rss, converged, fitted`` where
     ``fitted`` are in-sample one-step predictions of ``z`` (the first equals the mean).
+
+    Models with an MA part can have several local optima (the ARMA(1,1) likelihood is flat
+    along φ ≈ −θ, and an over-differenced series has one at θ = −1). They are searched from
+    the Hannan–Rissanen start and from fixed starts on either side of the ridge, all as rows
+    of one batched search, and each series keeps its best optimum.
     """
     z, obs = pad(series)
     B = len(series)
     d = 1 + p + q
-    sd = np.sqrt(np.where(obs, (z - (np.where(obs, z, 0).sum(1) / np.maximum(obs.sum(1), 1))[:, None]) ** 2, 0).sum(1) / np.maximum(obs.sum(1), 1))
+    n = np.maximum(obs.sum(1), 1)
+    mean = np.where(obs, z, 0).sum(1) / n
+    sd = np.sqrt(np.where(obs, (z - mean[:, None]) ** 2, 0).sum(1) / n)
+    starts = [start_values(series, p, q)]
+    if q:
+        for r_ar, r_ma in ((0.5, 0.3), (-0.5, -0.3)):
+            extra = starts[0].copy()
+            extra[:, 1 : 1 + p] = np.arctanh(r_ar)
+            extra[:, 1 + p :] = np.arctanh(r_ma)
+            starts.append(extra)
+    S = len(starts)
+    owner = np.tile(np.arange(B), S)
+    x0 = np.concatenate(starts, axis=0)
+    step = np.concatenate([np.maximum(0.5 * sd, 1e-4)[:, None], np.full((B, p + q), 0.4)], axis=1)[:, :d]
 
     def f(rows, X):
-        return concentrated_nll(z[rows], obs[rows], X, p, q)
+        series_rows = owner[rows]
+        return concentrated_nll(z[series_rows], obs[series_rows], X, p, q)
 
-    x0 = start_values(z, obs, p, q)
-    step = np.concatenate([np.maximum(0.5 * sd, 1e-4)[:, None], np.full((B, p + q), 0.4)], axis=1)[:, :d]
-    xbest, fbest, conv, iters = nelder_mead(f, x0, step, max_iter=max_iter)
-    if p and q:
-        # The ARMA(1,1)-type likelihood can be flat along φ ≈ −θ with several optima;
-        # a second start on the other side of the ridge guards against a poor one.
-        x1 = x0.copy()
-        x1[:, 1 : 1 + p] = np.arctanh(0.5)
-        x1[:, 1 + p :] = np.arctanh(0.3)
-        xb2, fb2, conv2, _ = nelder_mead(f, x1, step, max_iter=max_iter)
-        better = fb2 < fbest
-        xbest[better], fbest[better], conv[better] = xb2[better], fb2[better], conv2[better]
-    return summarise(z, obs, xbest, p, q, conv)
+    x, fx, conv, _ = nelder_mead(f, x0, np.tile(step, (S, 1)), max_iter=max_iter)
+    pick = np.argmin(fx.reshape(S, B), axis=0)
+    idx = pick * B + np.arange(B)
+    return summarise(z, obs, x[idx], p, q, conv[idx])
 
 
 def summarise(z, obs, u, p, q, conv, with_mean: bool = True, seasonal=None):
