@@ -227,3 +227,54 @@ def forecasts(fits: DataFrame, keys: Sequence[str], time: str, last_time: DataFr
         F.exp("_z.fc_log_lower").alias("lower"),
         F.exp("_z.fc_log_upper").alias("upper"),
     )
+
+
+SEASONAL_FIELDS = [
+    T.StructField("theta", _DBL),
+    T.StructField("seasonal_theta", _DBL),
+    T.StructField("sigma2", _DBL),
+    T.StructField("loglik", _DBL),
+    T.StructField("aic", _DBL),
+    T.StructField("n_obs", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+]
+
+
+def fit_airline(df: DataFrame, keys: Sequence[str], time: str, value: str, period: int = 12) -> DataFrame:
+    """Seasonal ARIMA(0,1,1)×(0,1,1)_period on the log of monthly values, per series.
+
+    Unlike the positional models, seasonal lags must be calendar lags, so each series is
+    laid on its full monthly grid from first to last month; missing or non-positive months
+    are missing values that the Kalman filter skips. Returns ``keys, theta, seasonal_theta,
+    sigma2, loglik, aic, n_obs, status``.
+    """
+    spark = df.sparkSession
+    logs = df.where(F.col(value) > 0).select(*keys, time, F.log(F.col(value).cast("double")).alias("_lv"))
+    arrays = ordered_arrays(logs, keys, time, "_lv")
+    arrays = arrays.repartition(spark.sparkContext.defaultParallelism, *keys) if keys else arrays
+    key_fields = [f for f in arrays.schema.fields if f.name in keys]
+    schema = T.StructType(key_fields + SEASONAL_FIELDS)
+    names = [f.name for f in schema.fields]
+
+    def grid(times, values) -> np.ndarray:
+        idx = np.array([t.year * 12 + t.month for t in times])
+        y = np.full(idx.max() - idx.min() + 1, np.nan)
+        y[idx - idx.min()] = values
+        return y
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for start in range(0, len(pdf), CHUNK):
+                chunk = pdf.iloc[start : start + CHUNK]
+                levels = [grid(t, np.asarray(v, dtype=float)) for t, v in zip(chunk["times"], chunk["values"])]
+                res = kern.fit_airline_batch(levels, period)
+                out = chunk[list(keys)].copy()
+                for col in ("theta", "seasonal_theta", "sigma2", "loglik", "aic"):
+                    out[col] = res[col]
+                out["n_obs"] = res["n_obs"].astype(int)
+                enough = ~np.isnan(res["sigma2"])
+                out["status"] = np.where(enough, np.where(res["converged"], "ok", "not_converged"), "too_short")
+                out = out[names].astype(object)
+                yield out.where(out.notna(), None)
+
+    return arrays.mapInPandas(run, schema)

@@ -376,3 +376,58 @@ def forecast_integrated(last_level: float, mu: float, phi, theta, sigma2: float,
     var = sigma2 * np.cumsum(big_psi**2)
     sd = np.sqrt(np.maximum(var, 0))
     return level, level - z * sd, level + z * sd
+
+
+def airline_coefficients(u: np.ndarray, period: int):
+    """(mu, phi, theta) of the multiplicative MA ``(1 + θB)(1 + ΘB^s)`` from ``u = [u_θ, u_Θ]``."""
+    B = u.shape[0]
+    th = -np.tanh(np.clip(u[:, 0], -U_MAX, U_MAX))
+    sth = -np.tanh(np.clip(u[:, 1], -U_MAX, U_MAX))
+    theta = np.zeros((B, period + 1))
+    theta[:, 0] = th
+    theta[:, period - 1] = sth
+    theta[:, period] = th * sth
+    return np.zeros(B), np.zeros((B, 0)), theta
+
+
+def fit_airline_batch(levels: list[np.ndarray], period: int = 12, min_obs: int = 24, max_iter: int = 300) -> dict:
+    """Fit ``∇∇_s y = (1 + θB)(1 + ΘB^s) ε`` to each series of levels on a regular grid.
+
+    ``levels`` may contain NaN for missing periods; a difference touching one is missing
+    and the filter skips it. Returns ``theta, seasonal_theta, sigma2, loglik, aic, n_obs,
+    converged`` per series (NaN where fewer than ``min_obs`` differences exist).
+    """
+    diffs = []
+    for y in levels:
+        y = np.asarray(y, dtype=float)
+        if len(y) <= period + 1:
+            diffs.append(np.full(0, np.nan))
+            continue
+        d1 = y[1:] - y[:-1]
+        diffs.append(d1[period:] - d1[:-period])
+    B = len(diffs)
+    out = {k: np.full(B, np.nan) for k in ("theta", "seasonal_theta", "sigma2", "loglik", "aic")}
+    out["n_obs"] = np.array([int(np.isfinite(d).sum()) for d in diffs])
+    out["converged"] = np.zeros(B, dtype=bool)
+    use = np.flatnonzero(out["n_obs"] >= min_obs)
+    if use.size == 0:
+        return out
+    z, obs = pad([diffs[i] for i in use])
+
+    def coefs(u):
+        return airline_coefficients(u, period)
+
+    def f(rows, X):
+        return concentrated_nll(z[rows], obs[rows], X, 0, period + 1, False, coefs)
+
+    x0 = np.tile(np.array([[np.arctanh(0.4), np.arctanh(0.6)]]), (use.size, 1))
+    x, _, conv, _ = nelder_mead(f, x0, np.full_like(x0, 0.4), max_iter=max_iter)
+    res = summarise(z, obs, x, 0, period + 1, conv, with_mean=False, seasonal=coefs)
+    k = 3
+    out["theta"][use] = -np.tanh(np.clip(x[:, 0], -U_MAX, U_MAX))
+    out["seasonal_theta"][use] = -np.tanh(np.clip(x[:, 1], -U_MAX, U_MAX))
+    out["sigma2"][use] = res["sigma2"]
+    out["loglik"][use] = res["loglik"]
+    out["aic"][use] = -2 * res["loglik"] + 2 * k
+    out["converged"][use] = conv
+    return out

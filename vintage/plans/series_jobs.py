@@ -250,3 +250,8 @@ def series_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> Da
     fits = _fits(spark, data_dir, arima.CANDIDATE_ORDERS, horizon, current)
     best = arima.best_models(fits, KEYS, "rss")
     return arima.forecasts(best, KEYS, TIME, last_observation(current).select(*KEYS, "last_time"))
+
+
+def seasonal_arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airline model, seasonal ARIMA(0,1,1)×(0,1,1)_12, on each series' log counts."""
+    return arima.fit_airline(panel(spark, data_dir), KEYS, TIME, VALUE, 12)
