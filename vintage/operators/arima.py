@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from vintage.operators import arima_kernel as kern
 from vintage.operators.arrays import ordered_arrays
 from vintage.operators.series import back_transform, by_series, in_order
+from vintage.session import ship_package
 
 # The three candidate orders compared on the log series, and the order grid for AIC search.
 CANDIDATE_ORDERS = ((2, 1, 0), (0, 1, 1), (1, 1, 1))
@@ -34,6 +35,21 @@ _DBL = T.DoubleType()
 _ARR = T.ArrayType(T.DoubleType())
 
 
+def spread(arrays: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread packed series over one task per core for the CPU-heavy fitting.
+
+    The packed rows are tiny, so adaptive execution would merge them into very few
+    partitions. Repartitioning by a hash *expression* of the keys (not the keys themselves,
+    which the preceding aggregation already satisfies) gives a fixed-count shuffle that is
+    never coalesced. The kernel vectorises over the series of a task, so one full task per
+    core is cheaper per series than many small ones.
+    """
+    if not keys:
+        return arrays
+    parts = arrays.sparkSession.sparkContext.defaultParallelism
+    return arrays.repartition(parts, F.xxhash64(*keys))
+
+
 def _model_fields(horizon: int) -> list[T.StructField]:
     fields = [
         T.StructField("p", T.IntegerType()),
@@ -115,16 +131,13 @@ def fit_arima(
         if d != 1:
             raise ValueError("orders are fitted on once-differenced input, so d must be 1")
     spark = x.sparkSession
+    ship_package(spark)
     arrays = ordered_arrays(x, keys, time, value)
     if horizon:
         arrays = arrays.join(last_level, list(keys), "left")
     else:
         arrays = arrays.withColumn("last_level", F.lit(None).cast("double"))
-    # Fitting is CPU-heavy per series but the packed rows are tiny, so spread them by key over
-    # one task per core (a fixed count that adaptive execution will not coalesce). The kernel
-    # vectorises over the series of a task, so fewer, fuller tasks are cheaper per series.
-    parts = spark.sparkContext.defaultParallelism
-    arrays = arrays.repartition(parts, *keys) if keys else arrays
+    arrays = spread(arrays, keys)
     key_fields = [f for f in arrays.schema.fields if f.name in keys]
     schema = T.StructType(
         key_fields
@@ -249,9 +262,10 @@ def fit_airline(df: DataFrame, keys: Sequence[str], time: str, value: str, perio
     sigma2, loglik, aic, n_obs, status``.
     """
     spark = df.sparkSession
+    ship_package(spark)
     logs = df.where(F.col(value) > 0).select(*keys, time, F.log(F.col(value).cast("double")).alias("_lv"))
     arrays = ordered_arrays(logs, keys, time, "_lv")
-    arrays = arrays.repartition(spark.sparkContext.defaultParallelism, *keys) if keys else arrays
+    arrays = spread(arrays, keys)
     key_fields = [f for f in arrays.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + SEASONAL_FIELDS)
     names = [f.name for f in schema.fields]

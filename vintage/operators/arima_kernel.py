@@ -93,14 +93,18 @@ def kalman(w: np.ndarray, observed: np.ndarray, T: np.ndarray, R: np.ndarray, pu
     """Run the filter; returns one-step predictions of ``w``, their variances ``F`` (per unit
     σ²), and the final predicted state and covariance.
 
-    ``T`` is a companion matrix (first column φ, ones above the diagonal), so products with
-    it are a scaled first row plus a shift; each step is a handful of elementwise operations
-    on ``[B, r, r]`` arrays. Steps after a row's last observation are padding and are
-    updated like observations (their values are ignored by the caller), so the covariance
-    can settle to its steady state across a ragged batch; after that only the state
-    recursion runs.
+    ``w`` is ``[B, N]`` or ``[B, N, m]``: ``m`` data columns filtered with one shared
+    covariance recursion (used to profile out the mean). ``T`` is a companion matrix (first
+    column φ, ones above the diagonal), so products with it are a scaled first row plus a
+    shift; each step is a handful of elementwise operations. Steps after a row's last
+    observation are padding and are updated like observations (their values are ignored),
+    so the covariance can settle to its steady state across a ragged batch; after that
+    only the state recursion runs.
     """
-    B, N = w.shape
+    single = w.ndim == 2
+    if single:
+        w = w[:, :, None]
+    B, N, m = w.shape
     r = T.shape[1]
     last = np.where(observed.any(axis=1), N - 1 - np.argmax(observed[:, ::-1], axis=1), -1)
     gaps = ~observed & (np.arange(N)[None, :] <= last[:, None])
@@ -109,23 +113,29 @@ def kalman(w: np.ndarray, observed: np.ndarray, T: np.ndarray, R: np.ndarray, pu
     tail_ok[:N] = ~(np.flip(np.cumsum(np.flip(gaps.any(axis=0)))) > 0)
     update = (observed | (np.arange(N)[None, :] > last[:, None])).astype(float)
     phi = T[:, :, 0].copy()
+    phi3 = phi[:, :, None]
     RR = R[:, :, None] * R[:, None, :]
     P = stationary_cov(T, RR, pure_ma)
-    a = np.zeros((B, r))
-    pred = np.zeros((B, N))
+    if r <= 2:
+        pred, Fs, a, P = _kalman2(w, update, tail_ok, phi, R, P)
+        if single:
+            return pred[:, :, 0], Fs, a[:, :, 0], P
+        return pred, Fs, a, P
+    a = np.zeros((B, r, m))
+    pred = np.zeros((B, N, m))
     Fs = np.ones((B, N))
     steady = False
     Kc = None
     for t in range(N):
         u = update[:, t]
-        at0 = a[:, 0]
-        pred[:, t] = at0
-        v = (w[:, t] - at0) * u
-        Ta = phi * at0[:, None]
-        Ta[:, :-1] += a[:, 1:]
+        at0 = a[:, 0, :]
+        pred[:, t, :] = at0
+        v = (w[:, t, :] - at0) * u[:, None]
+        Ta = phi3 * at0[:, None, :]
+        Ta[:, :-1, :] += a[:, 1:, :]
         if steady:
             Fs[:, t] = Fc
-            a = Ta + Kc * v[:, None]
+            a = Ta + Kc[:, :, None] * v[:, None, :]
             continue
         F = P[:, 0, 0]
         Fs[:, t] = F
@@ -133,7 +143,7 @@ def kalman(w: np.ndarray, observed: np.ndarray, T: np.ndarray, R: np.ndarray, pu
         TP0 = phi * p0[:, :1]
         TP0[:, :-1] += p0[:, 1:]
         K = TP0 * (u / np.maximum(F, 1e-300))[:, None]
-        a = Ta + K * v[:, None]
+        a = Ta + K[:, :, None] * v[:, None, :]
         TP = phi[:, :, None] * P[:, :1, :]
         TP[:, :-1, :] += P[:, 1:, :]
         Pn = TP[:, :, :1] * phi[:, None, :]
@@ -142,21 +152,109 @@ def kalman(w: np.ndarray, observed: np.ndarray, T: np.ndarray, R: np.ndarray, pu
         if t % 8 == 7 and tail_ok[t + 1] and np.max(np.abs(Pn - P)) < 1e-9 * (1.0 + np.max(np.abs(P))):
             steady, Kc, Fc = True, K, Pn[:, 0, 0]
         P = Pn
+    if single:
+        return pred[:, :, 0], Fs, a[:, :, 0], P
     return pred, Fs, a, P
 
 
+def _kalman2(w, update, tail_ok, phi, R, P):
+    """The filter for a state of dimension one or two, on contiguous 1-D arrays.
+
+    With ``T = [[φ1, 1], [φ2, 0]]`` and ``R = [1, θ1]`` the covariance has three distinct
+    entries, so every product with ``T`` is written out; this is the same recursion as the
+    general filter with far fewer array operations per step.
+    """
+    B, N, m = w.shape
+    r = phi.shape[1]
+    f1 = phi[:, 0].copy()
+    f2 = phi[:, 1].copy() if r == 2 else np.zeros(B)
+    t1 = R[:, 1].copy() if r == 2 else np.zeros(B)
+    t11 = t1 * t1
+    p00 = P[:, 0, 0].copy()
+    p01 = P[:, 0, 1].copy() if r == 2 else np.zeros(B)
+    p11 = P[:, 1, 1].copy() if r == 2 else np.zeros(B)
+    a0 = np.zeros((B, m))
+    a1 = np.zeros((B, m))
+    pred = np.zeros((B, N, m))
+    Fs = np.ones((B, N))
+    f1c, f2c = f1[:, None], f2[:, None]
+    steady = False
+    k0c = k1c = None
+    for t in range(N):
+        u = update[:, t]
+        pred[:, t, :] = a0
+        v = (w[:, t, :] - a0) * u[:, None]
+        if steady:
+            Fs[:, t] = p00
+            a0, a1 = f1c * a0 + a1 + k0c * v, f2c * a0 + k1c * v
+            continue
+        F = p00
+        Fs[:, t] = F
+        g = u / np.maximum(F, 1e-300)
+        k0 = (f1 * p00 + p01) * g
+        k1 = f2 * p00 * g
+        k0c, k1c = k0[:, None], k1[:, None]
+        a0, a1 = f1c * a0 + a1 + k0c * v, f2c * a0 + k1c * v
+        tp00 = f1 * p00 + p01
+        fu = F * u
+        n00 = tp00 * f1 + f1 * p01 + p11 + 1.0 - fu * k0 * k0
+        n01 = tp00 * f2 + t1 - fu * k0 * k1
+        n11 = f2 * f2 * p00 + t11 - fu * k1 * k1
+        if t % 8 == 7 and tail_ok[t + 1]:
+            delta = max(np.max(np.abs(n00 - p00)), np.max(np.abs(n01 - p01)), np.max(np.abs(n11 - p11)))
+            if delta < 1e-9 * (1.0 + np.max(np.abs(p00))):
+                steady = True
+        p00, p01, p11 = n00, n01, n11
+    a = np.stack([a0, a1], axis=1)[:, :r, :]
+    Pm = np.zeros((B, r, r))
+    Pm[:, 0, 0] = p00
+    if r == 2:
+        Pm[:, 0, 1] = Pm[:, 1, 0] = p01
+        Pm[:, 1, 1] = p11
+    return pred, Fs, a, Pm
+
+
+def profiled_filter(z: np.ndarray, observed: np.ndarray, phi: np.ndarray, theta: np.ndarray, with_mean: bool):
+    """Filter ``z`` with the mean profiled out by generalised least squares.
+
+    Innovations are linear in the data, so filtering ``z`` and a constant column together
+    gives ``v(z − μ) = v(z) − μ v(1)`` for every μ; the μ minimising ``Σ v²/F`` is then a
+    ratio of two sums. Returns ``(mu, innovations, F, final state of z − μ, T)``.
+    """
+    T, R = state_space(phi, theta)
+    zz = np.where(observed, z, 0.0)
+    cols = np.stack([zz, observed.astype(float)], axis=2) if with_mean else zz[:, :, None]
+    pred, F, a_end, _ = kalman(cols, observed, T, R, pure_ma=phi.shape[1] == 0)
+    innov = np.where(observed[:, :, None], cols - pred, 0.0)
+    if with_mean:
+        vz, v1 = innov[:, :, 0], innov[:, :, 1]
+        den = (v1 * v1 / F).sum(axis=1)
+        mu = np.where(den > 0, (vz * v1 / F).sum(axis=1) / np.where(den > 0, den, 1.0), 0.0)
+        v = vz - mu[:, None] * v1
+        state = a_end[:, :, 0] - mu[:, None] * a_end[:, :, 1]
+    else:
+        mu = np.zeros(z.shape[0])
+        v = innov[:, :, 0]
+        state = a_end[:, :, 0]
+    return mu, v, F, state, T
+
+
 def concentrated_nll(
     z: np.ndarray, observed: np.ndarray, u: np.ndarray, p: int, q: int, with_mean: bool = True, seasonal=None
 ) -> np.ndarray:
-    """Negative log-likelihood per row (σ² concentrated out), up to a constant."""
-    mu, phi, theta = unpack(u, p, q, with_mean) if seasonal is None else seasonal(u)
-    T, R = state_space(phi, theta)
-    w = np.where(observed, z - mu[:, None], 0.0)
-    pred, F, _, _ = kalman(w, observed, T, R, pure_ma=phi.shape[1] == 0)
+    """Negative log-likelihood per row with μ and σ² profiled out, up to a constant.
+
+    ``u`` holds only the unconstrained ARMA parameters (``p + q`` columns).
+    """
+    if seasonal is None:
+        _, phi, theta = unpack(u, p, q, with_mean=False)
+    else:
+        _, phi, theta = seasonal(u)
+    _, v, F, _, _ = profiled_filter(z, observed, phi, theta, with_mean)
     n = observed.sum(axis=1)
-    ssq = np.where(observed, (w - pred) ** 2 / F, 0.0).sum(axis=1)
+    ssq = np.where(observed, v * v / F, 0.0).sum(axis=1)
     logdet = np.where(observed, np.log(np.maximum(F, 1e-300)), 0.0).sum(axis=1)
-    sigma2 = np.maximum(ssq / n, 1e-300)
+    sigma2 = np.maximum(ssq / np.maximum(n, 1), 1e-300)
     out = 0.5 * (n * np.log(sigma2) + logdet)
     return np.where(np.isfinite(out), out, np.inf)
 
@@ -284,53 +382,55 @@ def fit_arma_batch(series: list[np.ndarray], p: int, q: int, max_iter: int = 400
     Keys: ``mean, ar, ma, sigma2, loglik, aic, n_obs, rss, converged, fitted`` where
     ``fitted`` are in-sample one-step predictions of ``z`` (the first equals the mean).
 
-    Models with an MA part can have several local optima (the ARMA(1,1) likelihood is flat
-    along φ ≈ −θ, and an over-differenced series has one at θ = −1). They are searched from
-    the Hannan–Rissanen start and from fixed starts on either side of the ridge, all as rows
-    of one batched search, and each series keeps its best optimum.
+    The mean and σ² are profiled out exactly, so the search runs over the ARMA
+    coefficients only. Models with an MA part can have several local optima (the ARMA(1,1)
+    likelihood is flat along φ ≈ −θ, and an over-differenced series has one at θ = −1), so
+    they are searched from the Hannan–Rissanen start and from fixed starts on either side
+    of the ridge, all as rows of one batched search; each series keeps its best optimum.
     """
     z, obs = pad(series)
     B = len(series)
-    d = 1 + p + q
-    n = np.maximum(obs.sum(1), 1)
-    mean = np.where(obs, z, 0).sum(1) / n
-    sd = np.sqrt(np.where(obs, (z - mean[:, None]) ** 2, 0).sum(1) / n)
-    starts = [start_values(series, p, q)]
+    d = p + q
+    if d == 0:
+        return summarise(z, obs, np.zeros((B, 0)), 0, 0, np.ones(B, dtype=bool))
+    starts = [start_values(series, p, q)[:, 1:]]
     if q:
         for r_ar, r_ma in ((0.5, 0.3), (-0.5, -0.3)):
             extra = starts[0].copy()
-            extra[:, 1 : 1 + p] = np.arctanh(r_ar)
-            extra[:, 1 + p :] = np.arctanh(r_ma)
+            extra[:, :p] = np.arctanh(r_ar)
+            extra[:, p:] = np.arctanh(r_ma)
             starts.append(extra)
     S = len(starts)
     owner = np.tile(np.arange(B), S)
     x0 = np.concatenate(starts, axis=0)
-    step = np.concatenate([np.maximum(0.5 * sd, 1e-4)[:, None], np.full((B, p + q), 0.4)], axis=1)[:, :d]
 
     def f(rows, X):
         series_rows = owner[rows]
         return concentrated_nll(z[series_rows], obs[series_rows], X, p, q)
 
-    x, fx, conv, _ = nelder_mead(f, x0, np.tile(step, (S, 1)), max_iter=max_iter)
+    x, fx, conv, _ = nelder_mead(f, x0, np.full_like(x0, 0.4), max_iter=max_iter)
     pick = np.argmin(fx.reshape(S, B), axis=0)
     idx = pick * B + np.arange(B)
     return summarise(z, obs, x[idx], p, q, conv[idx])
 
 
 def summarise(z, obs, u, p, q, conv, with_mean: bool = True, seasonal=None):
-    mu, phi, theta = unpack(u, p, q, with_mean) if seasonal is None else seasonal(u)
-    T, R = state_space(phi, theta)
-    w = np.where(obs, z - mu[:, None], 0.0)
-    pred, F, a_end, P_end = kalman(w, obs, T, R, pure_ma=phi.shape[1] == 0)
+    """Estimates, likelihood, fitted values and final state for the ARMA parameters ``u``."""
+    if seasonal is None:
+        _, phi, theta = unpack(u, p, q, with_mean=False)
+    else:
+        _, phi, theta = seasonal(u)
+    mu, v, F, state, T = profiled_filter(z, obs, phi, theta, with_mean)
     n = obs.sum(axis=1)
-    ssq = np.where(obs, (w - pred) ** 2 / F, 0.0).sum(axis=1)
+    ssq = np.where(obs, v * v / F, 0.0).sum(axis=1)
     logdet = np.where(obs, np.log(np.maximum(F, 1e-300)), 0.0).sum(axis=1)
     sigma2 = ssq / np.maximum(n, 1)
     with np.errstate(divide="ignore", invalid="ignore"):
         loglik = -0.5 * (n * (LOG_2PI + np.log(sigma2)) + logdet + n)
     k = phi.shape[1] + theta.shape[1] + (1 if with_mean else 0) + 1
-    fitted = pred + mu[:, None]
-    resid = np.where(obs, z - fitted, 0.0)
+    fitted = np.where(obs, z - v, 0.0)
+    resid = np.where(obs, v, 0.0)
+    ends = [int(obs[i].nonzero()[0].max()) + 1 if n[i] else 0 for i in range(len(n))]
     return {
         "mean": mu,
         "ar": phi,
@@ -341,9 +441,8 @@ def summarise(z, obs, u, p, q, conv, with_mean: bool = True, seasonal=None):
         "n_obs": n,
         "rss": (resid**2).sum(axis=1),
         "converged": conv,
-        "fitted": [fitted[i, : int(obs[i].nonzero()[0].max()) + 1] if n[i] else fitted[i, :0] for i in range(len(n))],
-        "state": a_end,
-        "state_cov": P_end,
+        "fitted": [fitted[i, : ends[i]] for i in range(len(n))],
+        "state": state,
         "T": T,
     }
 

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from vintage.functions.stats import adf_critical_value, adf_p_value
 from vintage.operators.arrays import ordered_arrays
+from vintage.session import ship_package
 
 MIN_LENGTH = 10
 ADF_COLUMNS = ["statistic", "p_value", "lags_used", "n_obs", "crit_1", "crit_5", "crit_10", "status"]
@@ -109,6 +110,7 @@ def _adf_udf(values: pd.Series) -> pd.DataFrame:
 def adf_test(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """ADF result per series: ``keys, statistic, p_value, lags_used, n_obs, crit_1, crit_5,
     crit_10, status`` (NULL numbers unless status is 'ok')."""
+    ship_package(df.sparkSession)
     arrays = ordered_arrays(df.where(F.col(value).isNotNull()), keys, time, value)
     res = arrays.select(*keys, _adf_udf("values").alias("_r")).select(*keys, "_r.*")
     ok = F.col("status") == "ok"
