@@ -102,19 +102,15 @@ def quality_summary(raw: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     """
     versions = raw.groupBy("payment_id", "loaded_at").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first(F.struct("account_id", "payment_usd", "payment_date")).alias("_r"),
+        F.first("account_id").alias("account_id"),
+        F.first("payment_usd").alias("payment_usd"),
+        F.first("payment_date").alias("payment_date"),
     )
     per_payment = versions.groupBy("payment_id").agg(
         F.sum("copies").alias("raw"),
         F.count(F.lit(1)).alias("versions"),
-        F.max_by(F.struct("_r", "loaded_at"), "loaded_at").alias("_cur"),
-    ).select(
-        "raw",
-        "versions",
-        F.col("_cur._r.account_id").alias("account_id"),
-        F.col("_cur._r.payment_usd").alias("payment_usd"),
-        F.col("_cur._r.payment_date").alias("payment_date"),
-        F.col("_cur.loaded_at").alias("loaded_at"),
+        *[F.max_by(c, "loaded_at").alias(c) for c in ("account_id", "payment_usd", "payment_date")],
+        F.max("loaded_at").alias("loaded_at"),
     )
 
     def n(cond: Column) -> Column:

@@ -13,7 +13,7 @@ from vintage.operators import accounts as acct
 from vintage.operators import arima, cohorts, ledger_checks
 from vintage.operators import series as ser
 from vintage.operators import stationarity as st
-from vintage.sources.ledger import current_ledger, ledger_as_of, read_ledger
+from vintage.sources.ledger import REPORT_COLUMNS, current_ledger, ledger_as_of, read_ledger
 from vintage.sources.tables import read_table, table_path, write_table
 
 # Load time of the past report that the as-of, restatement and drift jobs compare with.
@@ -25,9 +25,12 @@ def raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ledger(spark, posixpath.join(data_dir, "payment_ledger.parquet"))
 
 
-def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current ledger of ``data_dir``: one row per payment, its latest delivery."""
-    return current_ledger(raw_ledger(spark, data_dir))
+def ledger(spark: SparkSession, data_dir: str, full: bool = False) -> DataFrame:
+    """Current ledger of ``data_dir``: one row per payment, its latest delivery.
+
+    Without ``full`` the free-text memo is left unread, which is all that reports need.
+    """
+    return current_ledger(raw_ledger(spark, data_dir), None if full else REPORT_COLUMNS)
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, source: str, partition_by=None) -> DataFrame:
@@ -56,7 +59,7 @@ def cohort_ltv_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_ltv_as_of(spark: SparkSession, data_dir: str, cutoff: str = PAST_CUTOFF) -> DataFrame:
     """The cohort report as it stood at ``cutoff``: only rows loaded before it count."""
-    return cohorts.cohort_ltv(current_ledger(ledger_as_of(raw_ledger(spark, data_dir), cutoff)))
+    return cohorts.cohort_ltv(current_ledger(ledger_as_of(raw_ledger(spark, data_dir), cutoff), REPORT_COLUMNS))
 
 
 def cohort_restatement(as_of: DataFrame, now: DataFrame) -> DataFrame:
@@ -92,8 +95,8 @@ def cohort_restatement(as_of: DataFrame, now: DataFrame) -> DataFrame:
 def cohort_ltv_restatement(spark: SparkSession, data_dir: str, cutoff: str = PAST_CUTOFF) -> DataFrame:
     """How late rows and corrections changed each cohort-month's revenue since ``cutoff``."""
     raw = raw_ledger(spark, data_dir)
-    then = cohorts.cohort_activity(cohorts.account_facts(current_ledger(ledger_as_of(raw, cutoff))))
-    now = cohorts.cohort_activity(cohorts.account_facts(current_ledger(raw)))
+    then = cohorts.cohort_activity(cohorts.account_facts(current_ledger(ledger_as_of(raw, cutoff), REPORT_COLUMNS)))
+    now = cohorts.cohort_activity(cohorts.account_facts(current_ledger(raw, REPORT_COLUMNS)))
     return cohort_restatement(then, now)
 
 
@@ -164,7 +167,7 @@ def account_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_tier_drift(spark: SparkSession, data_dir: str, cutoff: str = PAST_CUTOFF) -> DataFrame:
     """Accounts whose tier changed because of rows loaded after ``cutoff``."""
     raw = raw_ledger(spark, data_dir)
-    return acct.tier_drift(current_ledger(ledger_as_of(raw, cutoff)), current_ledger(raw))
+    return acct.tier_drift(current_ledger(ledger_as_of(raw, cutoff), REPORT_COLUMNS), current_ledger(raw, REPORT_COLUMNS))
 
 
 def tier_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +177,7 @@ def tier_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current payments of the small tier's accounts."""
-    return acct.tier_payments(ledger(spark, data_dir), "small")
+    return acct.tier_payments(ledger(spark, data_dir, full=True), "small")
 
 
 def ledger_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +206,7 @@ def ledger_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``quality=clean`` partition is the clean table; ``quality=quarantine`` holds the
     failing rows with their reasons. Returns one row per quarantined payment and reason.
     """
-    validated = ledger_checks.validate(ledger(spark, data_dir))
+    validated = ledger_checks.validate(ledger(spark, data_dir, full=True))
     path = table_path(spark, "ledger_validated", data_dir)
     write_table(validated, path, partition_by=["quality"])
     quarantine = read_table(spark, path).where(F.col("quality") == "quarantine")
@@ -227,7 +230,7 @@ def revenue_series_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current ledger itself (all six columns)."""
-    return ledger(spark, data_dir)
+    return ledger(spark, data_dir, full=True)
 
 
 

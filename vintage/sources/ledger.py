@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,24 +32,46 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
+_FIXED_WIDTH = (
+    T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
+    T.DoubleType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType,
+)
+
+
 def latest_version(df: DataFrame, keys: list[str], version: str, columns: list[str]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``version``.
 
     Rows that tie on keys and version must be identical (a promise of the raw tables), so
-    the pick is deterministic. ``max_by`` over a struct is a single aggregation with map-side
-    partial aggregation, so exact re-deliveries collapse before the shuffle and no sort of the
-    raw rows is needed.
+    the pick is deterministic and can be made column by column. When every payload column
+    has a fixed-width type, ``max_by`` per column runs as a hash aggregation with map-side
+    partial aggregation (exact re-deliveries collapse before the shuffle, and no sort is
+    needed). Otherwise (e.g. free-text columns) one window sort per key is used, which
+    costs a single sort rather than the two of a sort-based aggregation.
     """
     payload = [c for c in columns if c not in keys]
-    picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*payload), F.col(version)).alias("_row")
-    )
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if all(isinstance(types[c], _FIXED_WIDTH) for c in payload):
+        aggs = [F.max_by(c, F.col(version)).alias(c) for c in payload if c != version]
+        if version in payload:
+            aggs.append(F.max(version).alias(version))
+        return df.groupBy(*keys).agg(*aggs).select(*columns)
+    w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+    ranked = df.select(*columns, F.row_number().over(w).alias("_rank"))
+    return ranked.where(F.col("_rank") == 1).select(*columns)
+
 
+# The columns that cohort and tier reports need: everything except the free-text memo.
+REPORT_COLUMNS = ["payment_id", "account_id", "payment_usd", "payment_date", "loaded_at"]
 
-def current_ledger(raw: DataFrame) -> DataFrame:
-    """Current ledger: per ``payment_id`` the delivery with the latest ``loaded_at``."""
-    return latest_version(raw, ["payment_id"], "loaded_at", LEDGER_COLUMNS)
+
+def current_ledger(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current ledger: per ``payment_id`` the delivery with the latest ``loaded_at``.
+
+    Pass ``columns`` (which must include ``payment_id`` and ``loaded_at``) to reduce only
+    the columns a job reads; the scan then skips the rest.
+    """
+    columns = list(columns or LEDGER_COLUMNS)
+    return latest_version(raw.select(*columns), ["payment_id"], "loaded_at", columns)
 
 
 def _as_timestamp(cutoff: str | dt.datetime | Column) -> Column:
