@@ -24,3 +24,19 @@ def months_since(later: Column | str, earlier: Column | str) -> Column:
 def month_label(c: Column | str) -> Column:
     """Format a date as ``yyyy-MM`` (capital MM: lower-case ``mm`` means minutes)."""
     return F.date_format(c, "yyyy-MM")
+
+
+def parse_month(c: Column | str) -> Column:
+    """Parse ``yyyy-MM`` text to the first day of that month (NULL when it does not parse)."""
+    return F.try_to_date(F.col(c) if isinstance(c, str) else c, "yyyy-MM")
+
+
+def age_parts(later: Column | str, earlier: Column | str) -> tuple[Column, Column]:
+    """Years and months of the calendar interval between two month starts.
+
+    Both parts carry the interval's sign (years are truncated toward zero), so
+    ``years * 12 + months`` is :func:`months_since`.
+    """
+    m = months_since(later, earlier)
+    years = F.when(m >= 0, F.floor(m / 12)).otherwise(F.ceil(m / 12)).cast("long")
+    return years, m - years * 12

@@ -93,3 +93,18 @@ def adf_critical_value(n_obs: Column | str, level: str) -> Column:
     n = _col(n_obs).cast("double")
     b0, b1, b2, b3 = ADF_CRITICAL[level]
     return F.lit(b0) + F.lit(b1) / n + F.lit(b2) / (n * n) + F.lit(b3) / (n * n * n)
+
+
+def exp_transform(c: Column | str) -> Column:
+    """Exponential, the inverse of the natural-log transform."""
+    return F.exp(_col(c).cast("double"))
+
+
+def adf_significance(stat: Column | str, n_obs: Column | str) -> dict[str, Column]:
+    """``p_value, crit_1, crit_5, crit_10`` for an ADF statistic with ``n_obs`` observations."""
+    return {
+        "p_value": adf_p_value(stat),
+        "crit_1": adf_critical_value(n_obs, "1%"),
+        "crit_5": adf_critical_value(n_obs, "5%"),
+        "crit_10": adf_critical_value(n_obs, "10%"),
+    }

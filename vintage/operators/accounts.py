@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintage.functions.money import average_monthly_pay
 from vintage.functions.tiers import DEFAULT_TIER_BOUNDS
-from vintage.operators.cohorts import account_facts, is_active
+from vintage.operators.cohorts import account_facts, accounts_in_tier, is_active, tier_transactions
 
 TIER_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -24,10 +25,7 @@ def account_profiles(ledger: DataFrame, bounds: tuple[float, float] = DEFAULT_TI
         F.first("total_usd").alias("total_usd"),
         F.first("month_count").alias("month_count"),
         F.first("tier").alias("tier"),
-    ).withColumn(
-        "avg_monthly_usd",
-        F.try_divide(F.col("total_usd").cast("double"), F.col("month_count").cast("double")),
-    )
+    ).withColumn("avg_monthly_usd", average_monthly_pay("total_usd", "month_count"))
 
 
 def account_first_months(ledger: DataFrame) -> DataFrame:
@@ -60,14 +58,9 @@ def tier_payments(
 ) -> DataFrame:
     """Current payments of the accounts in ``tier``, columns unchanged.
 
-    A left-semi join returns each payment once. The account side grows with the number of
-    accounts, so the join strategy is left to adaptive execution, which broadcasts it only
-    when its measured size is small and splits a skewed account's partition otherwise.
+    The tier uses each account's whole history; see :func:`tier_transactions` for the join.
     """
-    accounts = spend_profile(ledger, bounds).where(F.col("tier") == tier).select("account_id")
-    return ledger.where(F.col("account_id").isNotNull()).join(accounts, "account_id", "left_semi").select(
-        *ledger.columns
-    )
+    return tier_transactions(ledger, accounts_in_tier(spend_profile(ledger, bounds), tier))
 
 
 def spend_quantiles(

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from vintage.operators import arima_kernel as kern
 from vintage.operators.arrays import ordered_arrays
-from vintage.operators.series import back_transform, by_series, in_order
+from vintage.operators.series import back_transform, by_series, in_order, log_differences
 from vintage.session import ship_package
 
 # The three candidate orders compared on the log series, and the order grid for AIC search.
@@ -187,6 +187,16 @@ def fitted_values(fits: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     )
 
 
+def residual_sum_squares(fitted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum of squared residuals per series and order from :func:`fitted_values` output.
+
+    On the differenced log scale, the figure the candidate orders are ranked by; one hash
+    aggregation with map-side partial sums.
+    """
+    r = F.col("residual")
+    return fitted.groupBy(*keys, "p", "d", "q").agg(F.sum(r * r).alias("rss"))
+
+
 def compare_models(fits: DataFrame, keys: Sequence[str], criterion: str = "rss") -> DataFrame:
     """Rank fitted orders per series by ``criterion`` (lower is better; ties by p, d, q)."""
     w = by_series(keys).orderBy(F.col(criterion).asc_nulls_last(), "p", "d", "q")
@@ -292,3 +302,23 @@ def fit_airline(df: DataFrame, keys: Sequence[str], time: str, value: str, perio
                 yield out.where(out.notna(), None)
 
     return arrays.mapInPandas(run, schema)
+
+
+def arima_analysis(
+    panel: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    orders: Sequence[tuple[int, int, int]] = CANDIDATE_ORDERS,
+    criterion: str = "rss",
+    fits: DataFrame | None = None,
+) -> DataFrame:
+    """The whole analysis on a panel: log, difference, fit ``orders``, keep the best by
+    ``criterion`` and rebuild values in original units (see :func:`reconstruct`).
+
+    ``fits`` may pass fits of ``orders`` already computed (e.g. read back from a table).
+    """
+    if fits is None:
+        x = log_differences(panel, keys, time, value, "x")
+        fits = fit_arima(x, keys, time, "x", orders)
+    return reconstruct(panel, best_models(fits, keys, criterion), keys, time, value)

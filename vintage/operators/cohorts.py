@@ -134,6 +134,80 @@ def cohort_sizes(facts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def nonzero_months(account_months: DataFrame) -> DataFrame:
+    """Account-months whose total is neither zero nor NULL (the active months)."""
+    return account_months.where(is_active())
+
+
+def first_payment_month(account_months: DataFrame) -> DataFrame:
+    """Per account its earliest dated month with any row: ``account_id, first_payment_month``.
+
+    The month is taken before zero months are dropped; an account with only undated rows
+    gets NULL.
+    """
+    return account_months.groupBy("account_id").agg(F.min("payment_month").alias("first_payment_month"))
+
+
+def attach_cohort(account_months: DataFrame) -> DataFrame:
+    """Add each account's cohort (``first_payment_month``) to its account-months.
+
+    A window over the account replaces the join of the account-months with their own
+    minimum: the partition holds at most one row per month, so no account can skew it.
+    """
+    return account_months.withColumn(
+        "first_payment_month", F.min("payment_month").over(Window.partitionBy("account_id"))
+    )
+
+
+def attach_cohort_size(facts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Active account-months with their cohort's fixed size (``cohort_size_fixed``).
+
+    The size table has one row per cohort (and ``by`` value), so it is bounded by the
+    calendar span of the data and is broadcast; the large side is never shuffled for it.
+    """
+    sizes = cohort_sizes(facts, by)
+    return active_months(facts).join(F.broadcast(sizes), [*by, "first_payment_month"])
+
+
+def cumulative_revenue(revenue: Column | str = "revenue", by: tuple[str, ...] = ()) -> Column:
+    """Running sum of ``revenue`` within each cohort (and ``by``), months in order, NULL month last."""
+    c = F.col(revenue) if isinstance(revenue, str) else revenue
+    running = (
+        Window.partitionBy(*by, "first_payment_month")
+        .orderBy(F.col("payment_month").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return F.sum(c).over(running)
+
+
+def account_totals(ledger: DataFrame) -> DataFrame:
+    """Per non-null account: lifetime ``total_usd`` and ``month_count``, its distinct dated
+    months with any row (zero and NULL totals included)."""
+    return monthly_revenue(ledger).groupBy("account_id").agg(
+        F.sum("monthly_usd").alias("total_usd"),
+        F.count("payment_month").alias("month_count"),
+    )
+
+
+def accounts_in_tier(profiles: DataFrame, tier: str) -> DataFrame:
+    """Rows of an account table (with a ``tier`` column) in the spend tier ``tier``."""
+    return profiles.where(F.col("tier") == tier)
+
+
+def tier_transactions(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The ledger rows of the accounts listed in ``accounts`` (an ``account_id`` column).
+
+    A left-semi join returns each payment once and adds no columns. The account side grows
+    with the number of accounts, so the strategy is left to adaptive execution, which
+    broadcasts it only when its measured size is small and splits a skewed account's
+    partition otherwise.
+    """
+    keep = accounts.select("account_id")
+    return ledger.where(F.col("account_id").isNotNull()).join(keep, "account_id", "left_semi").select(
+        *ledger.columns
+    )
+
+
 def report_from_activity(activity: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Turn cohort-month activity into the report columns, with the running revenue.
 
@@ -141,9 +215,6 @@ def report_from_activity(activity: DataFrame, by: tuple[str, ...] = ()) -> DataF
     large the ledger grows. The month order puts the NULL month last.
     """
     cohort = Window.partitionBy(*by, "first_payment_month")
-    running = cohort.orderBy(F.col("payment_month").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     return activity.select(
         *by,
         month_label("first_payment_month").alias("first_payment_month"),
@@ -152,7 +223,7 @@ def report_from_activity(activity: DataFrame, by: tuple[str, ...] = ()) -> DataF
         F.sum("new_accounts").over(cohort).cast("long").alias("cohort_size_fixed"),
         F.col("active_accounts").cast("long").alias("cohort_size_changing"),
         round_money("revenue").alias("cohort_monthly_pay"),
-        round_money(F.sum("revenue").over(running)).alias("cumm_sum"),
+        round_money(cumulative_revenue("revenue", by)).alias("cumm_sum"),
     )
 
 

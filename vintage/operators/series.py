@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vintage.functions.stats import positive_log
+from vintage.functions.stats import exp_transform, positive_log
 
 
 def by_series(keys: Sequence[str]) -> WindowSpec:
@@ -97,8 +97,7 @@ def series_tail(df: DataFrame, keys: Sequence[str], time: str, n: int = 5) -> Da
 
 def running_total(df: DataFrame, keys: Sequence[str], time: str, value: str, out: str) -> DataFrame:
     """Sum of non-null values up to and including each row (0 while all are NULL)."""
-    w = in_order(keys, time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.select(*keys, time, F.coalesce(F.sum(value).over(w), F.lit(0)).cast("long").alias(out))
+    return df.select(*keys, time, F.coalesce(cumulative_sum(value, keys, time), F.lit(0)).cast("long").alias(out))
 
 
 def series_length(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -170,6 +169,48 @@ def revision_deltas(raw: DataFrame, keys: Sequence[str], time: str, value: str)
     )
 
 
+def cumulative_sum(value: Column | str, keys: Sequence[str], time: str) -> Column:
+    """Running sum of ``value`` within each series, in time order (NULLs add nothing)."""
+    c = F.col(value) if isinstance(value, str) else value
+    return F.sum(c).over(in_order(keys, time).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def anchor_first(value: Column | str, keys: Sequence[str], time: str) -> Column:
+    """The series' first observation of ``value`` (NULL if that is NULL), repeated on every row."""
+    c = F.col(value) if isinstance(value, str) else value
+    return F.first(c).over(in_order(keys, time).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _aligned(a: DataFrame, b: DataFrame, keys: Sequence[str], time: str, a_value: str, b_value: str) -> DataFrame:
+    left = a.select(*keys, time, F.col(a_value).alias("_a"))
+    right = b.select(*keys, time, F.col(b_value).alias("_b"))
+    return left.join(right, [*keys, time], "full_outer")
+
+
+def align_subtract(
+    a: DataFrame, b: DataFrame, keys: Sequence[str], time: str, a_value: str, b_value: str, out: str = "value"
+) -> DataFrame:
+    """``a - b`` matched on keys and time; a time present on one side only gives NULL.
+
+    The full outer join shuffles both sides on the series keys and time; each side has at
+    most one row per key and time, so the join emits at most one row per pair.
+    """
+    return _aligned(a, b, keys, time, a_value, b_value).select(*keys, time, (F.col("_a") - F.col("_b")).alias(out))
+
+
+def align_add(
+    a: DataFrame, b: DataFrame, keys: Sequence[str], time: str, a_value: str, b_value: str,
+    out: str = "value", fill: float = 0,
+) -> DataFrame:
+    """``a + b`` matched on keys and time, a missing side counted as ``fill``; NULL only when
+    both sides are missing."""
+    both_missing = F.col("_a").isNull() & F.col("_b").isNull()
+    total = F.coalesce(F.col("_a"), F.lit(fill)) + F.coalesce(F.col("_b"), F.lit(fill))
+    return _aligned(a, b, keys, time, a_value, b_value).select(
+        *keys, time, F.when(~both_missing, total).alias(out)
+    )
+
+
 def back_transform(df: DataFrame, keys: Sequence[str], time: str, value: str, fitted: str, out: str) -> DataFrame:
     """Undo a log-difference: ``exp(ln v_0 + sum of fitted differences up to t)``.
 
@@ -177,15 +218,13 @@ def back_transform(df: DataFrame, keys: Sequence[str], time: str, value: str, fi
     adds nothing), so ``out`` equals ``value`` at the first row. Errors accumulate; there is
     no bias correction.
     """
-    w = in_order(keys, time)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_first = F.row_number().over(w) == 1
+    is_first = F.row_number().over(in_order(keys, time)) == 1
     step = F.when(is_first, F.lit(0.0)).otherwise(F.coalesce(F.col(fitted), F.lit(0.0)))
-    anchor = F.first(positive_log(value)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    anchor = anchor_first(positive_log(value), keys, time)
     stepped = df.select("*", step.alias("_step"), anchor.alias("_anchor"))
     return stepped.select(
         *[c for c in df.columns],
-        F.exp(F.col("_anchor") + F.sum("_step").over(running)).alias(out),
+        exp_transform(F.col("_anchor") + cumulative_sum("_step", keys, time)).alias(out),
     )
 
 
@@ -214,9 +253,13 @@ def drift_reconstruction(df: DataFrame, keys: Sequence[str], time: str, value: s
 
 
 __all__ = [
+    "align_add",
+    "align_subtract",
+    "anchor_first",
     "as_series",
     "back_transform",
     "by_series",
+    "cumulative_sum",
     "detrend_table",
     "difference",
     "drift_reconstruction",

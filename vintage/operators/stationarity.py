@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vintage.functions.stats import adf_critical_value, adf_p_value
+from vintage.functions.stats import adf_significance
 from vintage.operators.arrays import ordered_arrays
 from vintage.session import ship_package
 
@@ -114,16 +114,10 @@ def adf_test(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataF
     arrays = ordered_arrays(df.where(F.col(value).isNotNull()), keys, time, value)
     res = arrays.select(*keys, _adf_udf("values").alias("_r")).select(*keys, "_r.*")
     ok = F.col("status") == "ok"
+    sig = {name: F.when(ok, c).alias(name) for name, c in adf_significance("statistic", "n_obs").items()}
     return res.select(
-        *keys,
-        "statistic",
-        F.when(ok, adf_p_value("statistic")).alias("p_value"),
-        "lags_used",
-        "n_obs",
-        F.when(ok, adf_critical_value("n_obs", "1%")).alias("crit_1"),
-        F.when(ok, adf_critical_value("n_obs", "5%")).alias("crit_5"),
-        F.when(ok, adf_critical_value("n_obs", "10%")).alias("crit_10"),
-        "status",
+        *keys, "statistic", sig["p_value"], "lags_used", "n_obs",
+        sig["crit_1"], sig["crit_5"], sig["crit_10"], "status",
     )
 
 

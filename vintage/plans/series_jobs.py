@@ -232,10 +232,8 @@ def series_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_arima_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log, difference, fit three orders, keep the lowest RSS, rebuild counts in original units."""
-    current = panel(spark, data_dir)
     fits = _candidate_fits(spark, data_dir, "series_candidate_fits")
-    best = arima.best_models(fits, KEYS, "rss")
-    return arima.reconstruct(current, best, KEYS, TIME, VALUE)
+    return arima.arima_analysis(panel(spark, data_dir), KEYS, TIME, VALUE, arima.CANDIDATE_ORDERS, "rss", fits)
 
 
 def series_order_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
