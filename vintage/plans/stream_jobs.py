@@ -10,11 +10,10 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vintage.operators import cohorts
 from vintage.plans.ledger_jobs import raw_ledger
 from vintage.sources.ledger import LEDGER_COLUMNS
 from vintage.sources.panel import COUNTS_COLUMNS
-from vintage.sources.tables import read_table, table_path
+from vintage.sources.tables import table_path
 from vintage.streaming import jobs
 from vintage.streaming.upsert import read_current
 
@@ -41,15 +40,15 @@ def ledger_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_ltv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream ledger deliveries, publishing the cohort report after every micro-batch."""
+    """Stream ledger deliveries, keeping account-months and the cohort report current after
+    every micro-batch."""
     root = _root(spark, "cohort_ltv_stream", data_dir)
-    report = posixpath.join(root, "report")
     q = jobs.stream_cohort_report(
-        spark, data_dir, posixpath.join(root, "payments"), report, posixpath.join(root, "checkpoint"),
+        spark, data_dir, posixpath.join(root, "state"), posixpath.join(root, "checkpoint"),
         glob="payment_ledger.parquet",
     )
     q.awaitTermination()
-    return cohorts.sort_report(read_table(spark, report))
+    return jobs.read_cohort_report(spark, posixpath.join(root, "state"))
 
 
 def series_panel_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,18 @@ from pyspark.sql.streaming import StreamingQuery
 from vintage.operators import cohorts
 from vintage.sources.csv_files import CSV_FILES_SCHEMA, csv_records, latest_files, rejected_records, series_from_records
 from vintage.sources.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA
+from vintage.sources.ledger import REPORT_COLUMNS as LEDGER_REPORT_COLUMNS
 from vintage.sources.panel import COUNTS_COLUMNS, COUNTS_SCHEMA
 from vintage.sources.tables import table_exists, write_table
-from vintage.streaming.upsert import merge_latest, read_current, read_groups, replace_groups
+from vintage.streaming.upsert import (
+    BUCKET,
+    merge_latest,
+    read_current,
+    read_groups,
+    replace_groups,
+    table_buckets,
+    with_bucket,
+)
 
 SERIES_COLUMNS = ["file_name", "month", "passengers"]
 REJECT_COLUMNS = ["file_name", "line_no", "line"]
@@ -46,7 +55,7 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     return writer.start()
 
 
-def ledger_upsert(spark: SparkSession, current_path: str, buckets: int = 16) -> Callable[[DataFrame, int], None]:
+def ledger_upsert(spark: SparkSession, current_path: str, buckets: int | None = None) -> Callable[[DataFrame, int], None]:
     """Micro-batch handler merging ledger deliveries into the current payments table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_latest(spark, batch, current_path, ["payment_id"], "loaded_at", LEDGER_COLUMNS, buckets=buckets)
@@ -59,22 +68,84 @@ def stream_current_ledger(spark: SparkSession, source: str, current_path: str, c
     return run_stream(stream, ledger_upsert(spark, current_path), checkpoint)
 
 
-def stream_cohort_report(
-    spark: SparkSession, source: str, current_path: str, report_path: str, checkpoint: str, glob=None, max_files=None
-) -> StreamingQuery:
-    """Merge each micro-batch into the current ledger, then publish the cohort report.
+ACCOUNT_MONTH_COLUMNS = ["account_id", "payment_month", "monthly_usd", "payments"]
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a table write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS"))
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def cohort_report_updater(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler keeping the cohort report current under ``root``.
+
+    State, all under ``root``: ``payments`` (current payments, bucketed by account),
+    ``account_months`` (account-month totals, same buckets), ``touched/batch=N`` (the
+    accounts batch N changes) and ``report``. Per batch:
+
+    1. The touched accounts (the batch's accounts and the accounts of the stored versions
+       it replaces, so a payment moved to another account updates both) are written under
+       the batch id before anything changes. A replayed batch reuses them.
+    2. The batch is merged into ``payments``; only the buckets of touched accounts, plus
+       those holding replaced versions, are rewritten.
+    3. The account-months of the touched accounts are recomputed from their buckets of
+       ``payments`` and replace their earlier rows.
+    4. The report is rebuilt from ``account_months`` (one row per account and month, far
+       fewer than payments), so late rows land in their own cohort and month.
 
-    The report is rebuilt from the current table after every batch, so late rows and
-    corrections land in their own cohort and month however late they arrive.
+    Every step is recomputed from stored state rather than applied as a delta, so replaying
+    a batch after a failure at any step gives the same tables: nothing is lost or counted
+    twice.
     """
-    merge = ledger_upsert(spark, current_path)
+    payments = posixpath.join(root, "payments")
+    account_months = posixpath.join(root, "account_months")
+    report = posixpath.join(root, "report")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge(batch, batch_id)
-        current = read_current(spark, current_path, LEDGER_COLUMNS)
-        write_table(cohorts.cohort_ltv(current), report_path)
+        rows = batch.select(*LEDGER_REPORT_COLUMNS)
+        touched_path = posixpath.join(root, "touched", f"batch={batch_id}")
+        if not committed(spark, touched_path):
+            accounts = rows.select("account_id")
+            if table_exists(spark, payments):
+                replaced = read_current(spark, payments, ["payment_id", "account_id"]).join(
+                    rows.select("payment_id").distinct(), "payment_id", "left_semi"
+                )
+                accounts = accounts.unionByName(replaced.select("account_id"))
+            accounts.where(F.col("account_id").isNotNull()).distinct().write.mode("overwrite").parquet(touched_path)
+        touched = spark.read.parquet(touched_path)
+        merge_latest(spark, rows, payments, ["payment_id"], "loaded_at", LEDGER_REPORT_COLUMNS, bucket_keys=["account_id"])
+        buckets = table_buckets(spark, payments)
+        in_buckets = with_bucket(touched, ["account_id"], buckets).select(BUCKET).distinct()
+        their_payments = (
+            spark.read.parquet(payments)
+            .join(F.broadcast(in_buckets), BUCKET, "left_semi")
+            .join(touched, "account_id", "left_semi")
+        )
+        replace_groups(
+            spark, cohorts.monthly_revenue(their_payments), account_months, ["account_id"],
+            ACCOUNT_MONTH_COLUMNS, groups=touched, buckets=buckets,
+        )
+        months = read_groups(spark, account_months, ["account_id"], ACCOUNT_MONTH_COLUMNS)
+        facts = cohorts.account_month_facts(months)
+        write_table(cohorts.report_from_activity(cohorts.cohort_activity(facts)), report)
 
-    return run_stream(file_stream(spark, source, LEDGER_SCHEMA, glob, max_files), handle, checkpoint)
+    return handle
+
+
+def read_cohort_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report published by :func:`cohort_report_updater`, sorted."""
+    return cohorts.sort_report(spark.read.parquet(posixpath.join(root, "report")))
+
+
+def stream_cohort_report(
+    spark: SparkSession, source: str, root: str, checkpoint: str, glob=None, max_files=None
+) -> StreamingQuery:
+    """Stream ledger files landing in ``source`` and publish the cohort report after every
+    micro-batch (state under ``root``, see :func:`cohort_report_updater`)."""
+    stream = file_stream(spark, source, LEDGER_SCHEMA, glob, max_files)
+    return run_stream(stream, cohort_report_updater(spark, root), checkpoint)
 
 
 def stream_panel(spark: SparkSession, source: str, panel_path: str, checkpoint: str, glob=None, max_files=None) -> StreamingQuery:

@@ -20,6 +20,65 @@ from vintage.sources.tables import table_exists
 BUCKET = "bucket"
 
 
+BUCKETS_SETTING = "vintage.table.buckets"
+DEFAULT_BUCKETS = 16
+_MARKER = "_buckets-"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def table_buckets(spark: SparkSession, path: str, buckets: int | None = None) -> int:
+    """Bucket count of the table at ``path``.
+
+    An existing table keeps the count it was created with (recorded in a hidden marker
+    file, which readers ignore), since a key must always hash to the same bucket. A new
+    table takes ``buckets``, else the session setting ``vintage.table.buckets``, else 16.
+    Size it so that a bucket stays a few GB at the expected table size.
+    """
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith(_MARKER):
+                return int(name[len(_MARKER):])
+    if buckets:
+        return int(buckets)
+    return int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+
+def _record_buckets(spark: SparkSession, path: str, buckets: int) -> None:
+    fs, hpath = _fs(spark, path)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, f"{_MARKER}{buckets}")
+    if not fs.exists(marker):
+        fs.create(marker, True).close()
+
+
+def _write_buckets(spark: SparkSession, merged: DataFrame, path: str, buckets: int) -> None:
+    """Overwrite the buckets present in ``merged``, leaving the others untouched.
+
+    The rebalance hint clusters rows by bucket but lets adaptive execution split a large
+    bucket over several tasks, so no bucket is written by a single oversized task.
+    """
+    (
+        merged.hint("rebalance", BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+    _record_buckets(spark, path, buckets)
+
+
+def _markers(touched: DataFrame, like: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One all-NULL row per bucket in ``touched``, typed like ``like``."""
+    types = {f.name: f.dataType for f in like.schema.fields}
+    return touched.select(*[F.lit(None).cast(types[c]).alias(c) for c in columns], BUCKET)
+
+
 def with_bucket(df: DataFrame, bucket_keys: Sequence[str], buckets: int) -> DataFrame:
     """Add the hash bucket of ``bucket_keys``."""
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*bucket_keys), F.lit(buckets)).cast("int"))
@@ -33,38 +92,53 @@ def merge_latest(
     version: str,
     columns: Sequence[str],
     bucket_keys: Sequence[str] | None = None,
-    buckets: int = 16,
+    buckets: int | None = None,
 ) -> None:
     """Merge ``incoming`` rows into the table at ``path``, keeping the latest version per key.
 
     Rows equal in keys and version must be identical. ``bucket_keys`` (default ``keys``)
     decide co-location; use a prefix of the keys (e.g. the series id) to keep related rows
-    in one bucket for cheap reads.
+    in one bucket for cheap reads. They may also be other columns (e.g. the account of a
+    payment), so that rows read together by those columns sit in few buckets.
     """
     bucket_keys = list(bucket_keys or keys)
+    buckets = table_buckets(spark, path, buckets)
     fresh = with_bucket(incoming.select(*columns), bucket_keys, buckets)
     if table_exists(spark, path):
-        touched = fresh.select(BUCKET).distinct()
+        touched = fresh.select(BUCKET)
+        movable = not set(bucket_keys) <= set(keys)
+        if movable:
+            # A new version may move a key to another bucket (e.g. a payment corrected to
+            # another account); the bucket of its stored version is rewritten as well. Only
+            # the key columns are scanned to find it.
+            moved = spark.read.parquet(path).select(*keys, BUCKET).join(
+                fresh.select(*keys).distinct(), list(keys), "left_semi"
+            )
+            touched = touched.unionByName(moved.select(BUCKET))
+        # At most ``buckets`` rows, so the broadcast is bounded by the bucket count.
+        touched = touched.distinct()
         stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+        stored = stored.where(F.col(keys[0]).isNotNull())
         both = stored.select(*columns, BUCKET).unionByName(fresh)
         merged = latest_version(both, list(keys), version, [*columns, BUCKET])
+        if movable:
+            # A bucket whose last row moved away must still be rewritten: one marker row
+            # (NULL keys) per touched bucket forces it; readers drop markers.
+            merged = merged.unionByName(_markers(touched, fresh, columns))
         # The write replaces the buckets it reads, so the result is materialised first in
         # the shared checkpoint folder, which also cuts the lineage.
         merged = merged.checkpoint(eager=True)
     else:
         merged = latest_version(fresh, list(keys), version, [*columns, BUCKET])
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    _write_buckets(spark, merged, path, buckets)
 
 
 def read_current(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a merged table without its bucket column."""
-    return spark.read.parquet(path).select(*columns)
+    """Read a merged table without its bucket column or marker rows.
+
+    ``columns`` starts with the first merge key, which is NULL only on markers.
+    """
+    return spark.read.parquet(path).where(F.col(columns[0]).isNotNull()).select(*columns)
 
 
 def replace_groups(
@@ -74,7 +148,7 @@ def replace_groups(
     group_keys: Sequence[str],
     columns: Sequence[str],
     groups: DataFrame | None = None,
-    buckets: int = 16,
+    buckets: int | None = None,
 ) -> None:
     """Replace, group by group, the stored rows of every group present in ``groups``.
 
@@ -83,6 +157,7 @@ def replace_groups(
     buckets are kept. Re-running with the same input changes nothing.
     """
     group_keys = list(group_keys)
+    buckets = table_buckets(spark, path, buckets)
     groups = (groups if groups is not None else rows).select(*group_keys).distinct()
     fresh = with_bucket(rows.select(*columns), group_keys, buckets)
     if table_exists(spark, path):
@@ -91,18 +166,10 @@ def replace_groups(
         kept = stored.join(groups, group_keys, "left_anti").select(*columns, BUCKET)
         # One marker row (NULL group key) per touched bucket makes the dynamic overwrite
         # rewrite a bucket even when all of its groups were emptied; readers drop markers.
-        types = dict((f.name, f.dataType) for f in fresh.schema.fields)
-        markers = touched.select(*[F.lit(None).cast(types[c]).alias(c) for c in columns], BUCKET)
-        merged = kept.unionByName(fresh).unionByName(markers).checkpoint(eager=True)
+        merged = kept.unionByName(fresh).unionByName(_markers(touched, fresh, columns)).checkpoint(eager=True)
     else:
         merged = fresh
-    (
-        merged.repartition(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    _write_buckets(spark, merged, path, buckets)
 
 
 def read_groups(spark: SparkSession, path: str, group_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
