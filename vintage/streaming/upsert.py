@@ -1,10 +1,11 @@
 """Upsert of versioned rows into a bucketed parquet table.
 
 The table is partitioned by ``bucket = pmod(xxhash64(bucket keys), buckets)``. A merge
-reads only the buckets that the incoming rows touch, keeps per key the row with the
-greatest version, and rewrites just those buckets (dynamic partition overwrite). Because
-"keep the greatest version" is idempotent and order-independent, re-running a batch changes
-nothing and a late, older delivery never replaces a newer row.
+splits the incoming rows into keys the table already holds and new keys. New keys are
+appended to their buckets. For known keys it reads only the buckets holding them, keeps per
+key the row with the greatest version, and rewrites just those buckets (dynamic partition
+overwrite). Because "keep the greatest version" is idempotent and order-independent,
+re-running a batch changes nothing and a late, older delivery never replaces a newer row.
 """
 
 from __future__ import annotations
@@ -101,36 +102,41 @@ def merge_latest(
     in one bucket for cheap reads. They may also be other columns (e.g. the account of a
     payment), so that rows read together by those columns sit in few buckets.
     """
+    keys = list(keys)
     bucket_keys = list(bucket_keys or keys)
     buckets = table_buckets(spark, path, buckets)
     fresh = with_bucket(incoming.select(*columns), bucket_keys, buckets)
-    if table_exists(spark, path):
-        touched = fresh.select(BUCKET)
-        movable = not set(bucket_keys) <= set(keys)
-        if movable:
-            # A new version may move a key to another bucket (e.g. a payment corrected to
-            # another account); the bucket of its stored version is rewritten as well. Only
-            # the key columns are scanned to find it.
-            moved = spark.read.parquet(path).select(*keys, BUCKET).join(
-                fresh.select(*keys).distinct(), list(keys), "left_semi"
-            )
-            touched = touched.unionByName(moved.select(BUCKET))
-        # At most ``buckets`` rows, so the broadcast is bounded by the bucket count.
-        touched = touched.distinct()
+    if not table_exists(spark, path):
+        _write_buckets(spark, latest_version(fresh, keys, version, [*columns, BUCKET]), path, buckets)
+        return
+    # Stored versions of the incoming keys, found by scanning only the key columns, and
+    # materialised because the buckets they come from may be rewritten below.
+    stored_keys = spark.read.parquet(path).select(*keys, BUCKET).where(F.col(keys[0]).isNotNull())
+    existing = stored_keys.join(fresh.select(*keys).distinct(), keys, "left_semi").checkpoint(eager=True)
+    known = existing.select(*keys)
+    updates = fresh.join(known, keys, "left_semi")
+    inserts = fresh.join(known, keys, "left_anti")
+    # Buckets holding a stored version, plus those its new version goes to (another bucket
+    # when the bucket keys are not merge keys, e.g. a payment corrected to another account).
+    # At most ``buckets`` rows, so the broadcast is bounded by the bucket count.
+    touched = existing.select(BUCKET).unionByName(updates.select(BUCKET)).distinct().checkpoint(eager=True)
+    if not touched.isEmpty():
         stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
         stored = stored.where(F.col(keys[0]).isNotNull())
-        both = stored.select(*columns, BUCKET).unionByName(fresh)
-        merged = latest_version(both, list(keys), version, [*columns, BUCKET])
-        if movable:
+        both = stored.select(*columns, BUCKET).unionByName(updates)
+        merged = latest_version(both, keys, version, [*columns, BUCKET])
+        if not set(bucket_keys) <= set(keys):
             # A bucket whose last row moved away must still be rewritten: one marker row
             # (NULL keys) per touched bucket forces it; readers drop markers.
             merged = merged.unionByName(_markers(touched, fresh, columns))
         # The write replaces the buckets it reads, so the result is materialised first in
         # the shared checkpoint folder, which also cuts the lineage.
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = latest_version(fresh, list(keys), version, [*columns, BUCKET])
-    _write_buckets(spark, merged, path, buckets)
+        _write_buckets(spark, merged.checkpoint(eager=True), path, buckets)
+    # Keys the table has never held are appended; no stored bucket is rewritten for them.
+    # If a replay finds them already written they count as updates, and the rewrite of
+    # their bucket collapses the copies, so a replayed batch leaves one row per key.
+    added = latest_version(inserts, keys, version, [*columns, BUCKET])
+    added.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
 
 
 def read_current(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
