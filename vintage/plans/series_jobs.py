@@ -158,16 +158,22 @@ def series_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One screening row per series, written as a table replaced on every run.
 
     The log-differences are written once and read back, so the correlogram and the ADF
-    test share one computation of the current panel.
+    test share one computation of the current panel; the correlogram (one row per series
+    and lag) and the ADF results are written too, so their several uses read them rather
+    than recompute them.
     """
     x_path = table_path(spark, "series_log_diffs", data_dir)
     write_table(log_diffs(spark, data_dir), x_path)
     x = read_table(spark, x_path)
-    cg = corr.correlogram(x, KEYS, TIME, "x", 20)
+    cg_path = table_path(spark, "series_diagnostic_correlogram", data_dir)
+    write_table(corr.correlogram(x, KEYS, TIME, "x", 20), cg_path)
+    cg = read_table(spark, cg_path)
     sizes = cg.groupBy(*KEYS).agg(F.first("n").cast("long").alias("n"))
     orders = corr.suggest_order(cg.where(F.col("n") >= 2), KEYS)
     peak = corr.seasonal_peak(cg, KEYS).select(*KEYS, F.col("lag").alias("seasonal_lag"))
-    adf = st.adf_test(x, KEYS, TIME, "x")
+    adf_path = table_path(spark, "series_diagnostic_adf", data_dir)
+    write_table(st.adf_test(x, KEYS, TIME, "x"), adf_path)
+    adf = read_table(spark, adf_path)
     verdict = st.stationarity_verdict(adf, KEYS).join(adf.select(*KEYS, "statistic"), KEYS)
     out = (
         sizes.join(verdict, KEYS, "left")
