@@ -25,6 +25,7 @@ from vintage.sources.panel import COUNTS_COLUMNS, COUNTS_SCHEMA
 from vintage.sources.tables import table_exists, write_table
 from vintage.streaming.upsert import (
     BUCKET,
+    compact_buckets,
     merge_latest,
     read_current,
     read_groups,
@@ -34,6 +35,8 @@ from vintage.streaming.upsert import (
 )
 
 SERIES_COLUMNS = ["file_name", "month", "passengers"]
+# Merges append files to buckets; a bucket holding more than this many is compacted.
+MAX_BUCKET_FILES = 32
 REJECT_COLUMNS = ["file_name", "line_no", "line"]
 FILE_COLUMNS = ["file_name", "file_id", "received_at"]
 
@@ -59,6 +62,7 @@ def ledger_upsert(spark: SparkSession, current_path: str, buckets: int | None =
     """Micro-batch handler merging ledger deliveries into the current payments table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_latest(spark, batch, current_path, ["payment_id"], "loaded_at", LEDGER_COLUMNS, buckets=buckets)
+        compact_buckets(spark, current_path, ["payment_id"], "loaded_at", LEDGER_COLUMNS, MAX_BUCKET_FILES)
     return handle
 
 
@@ -116,6 +120,7 @@ def cohort_report_updater(spark: SparkSession, root: str) -> Callable[[DataFrame
             accounts.where(F.col("account_id").isNotNull()).distinct().write.mode("overwrite").parquet(touched_path)
         touched = spark.read.parquet(touched_path)
         merge_latest(spark, rows, payments, ["payment_id"], "loaded_at", LEDGER_REPORT_COLUMNS, bucket_keys=["account_id"])
+        compact_buckets(spark, payments, ["payment_id"], "loaded_at", LEDGER_REPORT_COLUMNS, MAX_BUCKET_FILES)
         buckets = table_buckets(spark, payments)
         in_buckets = with_bucket(touched, ["account_id"], buckets).select(BUCKET).distinct()
         their_payments = (
@@ -152,6 +157,7 @@ def stream_panel(spark: SparkSession, source: str, panel_path: str, checkpoint:
     """Keep the current series panel (latest delivery per series and month) up to date."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_latest(spark, batch, panel_path, ["series_id", "month"], "loaded_at", COUNTS_COLUMNS, bucket_keys=["series_id"])
+        compact_buckets(spark, panel_path, ["series_id", "month"], "loaded_at", COUNTS_COLUMNS, MAX_BUCKET_FILES)
     return run_stream(file_stream(spark, source, COUNTS_SCHEMA, glob, max_files), handle, checkpoint)
 
 

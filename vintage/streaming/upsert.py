@@ -139,6 +139,45 @@ def merge_latest(
     added.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(path)
 
 
+def bucket_file_counts(spark: SparkSession, path: str) -> dict[int, int]:
+    """Number of data files in each bucket folder of the table at ``path``.
+
+    A listing of at most ``buckets`` folders, made where Spark lists files for any read.
+    """
+    fs, hpath = _fs(spark, path)
+    counts = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BUCKET}="):
+            files = [f for f in fs.listStatus(status.getPath()) if not f.getPath().getName().startswith(("_", "."))]
+            counts[int(name.split("=", 1)[1])] = len(files)
+    return counts
+
+
+def compact_buckets(
+    spark: SparkSession, path: str, keys: Sequence[str], version: str, columns: Sequence[str], max_files: int = 8
+) -> list[int]:
+    """Rewrite the buckets that hold more than ``max_files`` files into few files each.
+
+    Appends add files to a bucket on every merge; compaction keeps reads fast. Rows are
+    reduced to the latest version per key on the way (a no-op on a consistent table), so
+    compaction is safe to re-run. Returns the compacted bucket numbers.
+    """
+    if not table_exists(spark, path):
+        return []
+    keys = list(keys)
+    crowded = sorted(b for b, n in bucket_file_counts(spark, path).items() if n > max_files)
+    if not crowded:
+        return []
+    # One row per crowded bucket: bounded by the bucket count.
+    chosen = spark.createDataFrame([(b,) for b in crowded], f"{BUCKET} int")
+    stored = spark.read.parquet(path).join(F.broadcast(chosen), BUCKET, "left_semi")
+    stored = stored.where(F.col(keys[0]).isNotNull()).select(*columns, BUCKET)
+    merged = latest_version(stored, keys, version, [*columns, BUCKET]).checkpoint(eager=True)
+    _write_buckets(spark, merged, path, table_buckets(spark, path))
+    return crowded
+
+
 def read_current(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a merged table without its bucket column or marker rows.
 
