@@ -87,7 +87,7 @@ def cohort_report_updater(spark: SparkSession, root: str) -> Callable[[DataFrame
 
     State, all under ``root``: ``payments`` (current payments, bucketed by account),
     ``account_months`` (account-month totals, same buckets), ``touched/batch=N`` (the
-    accounts batch N changes) and ``report``. Per batch:
+    accounts batch N changes, removed once the batch is applied) and ``report``. Per batch:
 
     1. The touched accounts (the batch's accounts and the accounts of the stored versions
        it replaces, so a payment moved to another account updates both) are written under
@@ -110,7 +110,8 @@ def cohort_report_updater(spark: SparkSession, root: str) -> Callable[[DataFrame
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*LEDGER_REPORT_COLUMNS)
         touched_path = posixpath.join(root, "touched", f"batch={batch_id}")
-        if not committed(spark, touched_path):
+        made_here = not committed(spark, touched_path)
+        if made_here:
             accounts = rows.select("account_id")
             if table_exists(spark, payments):
                 replaced = read_current(spark, payments, ["payment_id", "account_id"]).join(
@@ -135,10 +136,21 @@ def cohort_report_updater(spark: SparkSession, root: str) -> Callable[[DataFrame
         months = read_groups(spark, account_months, ["account_id"], ACCOUNT_MONTH_COLUMNS)
         facts = cohorts.account_month_facts(months)
         write_table(cohorts.report_from_activity(cohorts.cohort_activity(facts)), report)
+        if made_here:
+            # The batch is fully applied, so a replay may recompute the touched accounts from
+            # the stored state; the list this call wrote is removed. A list left by an
+            # earlier, interrupted attempt is kept.
+            _remove(spark, touched_path)
 
     return handle
 
 
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def read_cohort_report(spark: SparkSession, root: str) -> DataFrame:
     """The report published by :func:`cohort_report_updater`, sorted."""
     return cohorts.sort_report(spark.read.parquet(posixpath.join(root, "report")))
