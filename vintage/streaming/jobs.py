@@ -123,10 +123,11 @@ def cohort_report_updater(spark: SparkSession, root: str) -> Callable[[DataFrame
         merge_latest(spark, rows, payments, ["payment_id"], "loaded_at", LEDGER_REPORT_COLUMNS, bucket_keys=["account_id"])
         compact_buckets(spark, payments, ["payment_id"], "loaded_at", LEDGER_REPORT_COLUMNS, MAX_BUCKET_FILES)
         buckets = table_buckets(spark, payments)
-        in_buckets = with_bucket(touched, ["account_id"], buckets).select(BUCKET).distinct()
+        # At most ``buckets`` numbers: they prune the bucket folders of the scan.
+        in_buckets = sorted(r[0] for r in with_bucket(touched, ["account_id"], buckets).select(BUCKET).distinct().collect())
         their_payments = (
             spark.read.parquet(payments)
-            .join(F.broadcast(in_buckets), BUCKET, "left_semi")
+            .where(F.col(BUCKET).isin(in_buckets))
             .join(touched, "account_id", "left_semi")
         )
         replace_groups(

@@ -74,6 +74,15 @@ def _write_buckets(spark: SparkSession, merged: DataFrame, path: str, buckets: i
     _record_buckets(spark, path, buckets)
 
 
+def _bucket_ids(buckets: DataFrame) -> list[int]:
+    """Distinct bucket numbers of a one-column frame (at most the bucket count of them)."""
+    return sorted(r[0] for r in buckets.distinct().collect())
+
+
+def _id_frame(spark: SparkSession, ids: list[int]) -> DataFrame:
+    return spark.createDataFrame([(i,) for i in ids], f"{BUCKET} int")
+
+
 def _markers(touched: DataFrame, like: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One all-NULL row per bucket in ``touched``, typed like ``like``."""
     types = {f.name: f.dataType for f in like.schema.fields}
@@ -118,10 +127,12 @@ def merge_latest(
     inserts = fresh.join(known, keys, "left_anti")
     # Buckets holding a stored version, plus those its new version goes to (another bucket
     # when the bucket keys are not merge keys, e.g. a payment corrected to another account).
-    # At most ``buckets`` rows, so the broadcast is bounded by the bucket count.
-    touched = existing.select(BUCKET).unionByName(updates.select(BUCKET)).distinct().checkpoint(eager=True)
-    if not touched.isEmpty():
-        stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+    # At most ``buckets`` numbers, so they are brought to the driver and prune the bucket
+    # folders of the scan when the plan is made.
+    touched_ids = _bucket_ids(existing.select(BUCKET).unionByName(updates.select(BUCKET)))
+    if touched_ids:
+        touched = _id_frame(spark, touched_ids)
+        stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched_ids))
         stored = stored.where(F.col(keys[0]).isNotNull())
         both = stored.select(*columns, BUCKET).unionByName(updates)
         merged = latest_version(both, keys, version, [*columns, BUCKET])
@@ -206,8 +217,9 @@ def replace_groups(
     groups = (groups if groups is not None else rows).select(*group_keys).distinct()
     fresh = with_bucket(rows.select(*columns), group_keys, buckets)
     if table_exists(spark, path):
-        touched = with_bucket(groups, group_keys, buckets).select(BUCKET).distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+        touched_ids = _bucket_ids(with_bucket(groups, group_keys, buckets).select(BUCKET))
+        touched = _id_frame(spark, touched_ids)
+        stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched_ids))
         kept = stored.join(groups, group_keys, "left_anti").select(*columns, BUCKET)
         # One marker row (NULL group key) per touched bucket makes the dynamic overwrite
         # rewrite a bucket even when all of its groups were emptied; readers drop markers.
