@@ -6,16 +6,46 @@ per document: counts, flags, and hashes of long results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.llm import decontaminate, exact_dedup
+from vintage.llm import bpe, decontaminate, exact_dedup, quality
+from vintage.session import ship_package
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out(doc_id: Column) -> Column:
+    """True for the fifth of all documents whose labels no model may learn from."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def train_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> quality.CompressionModel:
+    """The quality model of a folder, fitted to its labels outside the held-out fifth."""
+    labels = _table(spark, data_dir, "labels").filter(~held_out(F.col("doc_id")))
+    return quality.train(docs, labels)
+
+
+#: Scores from here on count as good.
+GOOD_SCORE = 0.3
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is good text, and the decision taken on it."""
+    ship_package(spark)
+    docs = _table(spark, data_dir, "documents")
+    scored = docs.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        quality.quality_score(F.col("text"), train_quality(spark, docs, data_dir)).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of exact copies, with a hash of the normalised text."""
     docs = _table(spark, data_dir, "documents")
@@ -35,3 +65,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "contaminated",
         "n_near",
     )
+
+
+def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of each document, with hashes of its token ids and of the text decoded from them."""
+    ship_package(spark)
+    ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return token_digests(bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks)
+
+
+def token_digests(encoded: DataFrame, ranks: bytes) -> DataFrame:
+    """``encoded`` documents with their ids and decoded bytes as hashes."""
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+    )
