@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.llm import bpe, decontaminate, exact_dedup, quality
+from vintage.llm import bpe, decontaminate, exact_dedup, personal_data, quality
 from vintage.session import ship_package
 
 
@@ -46,6 +46,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data of each kind every document holds, and where.
+
+    Spans are written ``kind:start:end``, joined by commas.
+    """
+    found = personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[of_kind(kind).alias(f"n_{kind}") for kind in (*personal_data.PATTERNS, "term")],
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of exact copies, with a hash of the normalised text."""
     docs = _table(spark, data_dir, "documents")
