@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.llm import bpe, decontaminate, exact_dedup, personal_data, quality
+from vintage.llm import bpe, decontaminate, exact_dedup, personal_data, quality, simhash
 from vintage.session import ship_package
 
 
@@ -103,3 +103,10 @@ def token_digests(encoded: DataFrame, ranks: bytes) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document and the group of near copies it belongs to."""
+    ship_package(spark)
+    found = simhash.near_copies(_table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
