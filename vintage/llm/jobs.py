@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.llm import bpe, decontaminate, exact_dedup, personal_data, quality, simhash
+from vintage.llm import bpe, decontaminate, exact_dedup, personal_data, quality, repeated_passages, simhash
 from vintage.session import ship_package
 
 
@@ -110,3 +110,10 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     found = simhash.near_copies(_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier one's, with a hash of the words kept."""
+    ship_package(spark)
+    left = repeated_passages.remove_repeats(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
