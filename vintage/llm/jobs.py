@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.llm import bpe, decontaminate, exact_dedup, personal_data, quality, repeated_passages, simhash
+from vintage.llm import (
+    bpe,
+    decontaminate,
+    exact_dedup,
+    personal_data,
+    quality,
+    repeated_lines,
+    repeated_passages,
+    simhash,
+    token_counts,
+    web_text,
+)
 from vintage.session import ship_package
 
 
@@ -88,10 +99,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def byte_ranks(tokenizer_dir: str | None = None) -> bytes:
+    """The byte-level vocabulary in ``tokenizer_dir``, by default the folder named by TOKENIZER_DIR."""
+    return bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of each document, with hashes of its token ids and of the text decoded from them."""
     ship_package(spark)
-    ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = byte_ranks(tokenizer_dir)
     return token_digests(bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks)
 
 
@@ -117,3 +133,24 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_package(spark)
     left = repeated_passages.remove_repeats(_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    ship_package(spark)
+    pages = _table(spark, data_dir, "pages")
+    texts = pages.select("page_id", "url", web_text.extract_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document repeat earlier groups of lines, with a hash of the text left."""
+    left = repeated_lines.remove_repeated_lines(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many vocabulary pieces each document takes, by greedy longest match."""
+    ship_package(spark)
+    docs = _table(spark, data_dir, "documents")
+    return docs.select("doc_id", token_counts.count_pieces(F.col("text"), byte_ranks(tokenizer_dir)).alias("n_tokens"))
