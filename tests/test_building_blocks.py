@@ -19,7 +19,6 @@ from vintage.functions import (
     month_start,
     parse_month,
 )
-from vintage.operators import arima
 from vintage.operators import cohorts as co
 from vintage.operators import series as ser
 
@@ -165,32 +164,3 @@ def test_cumulative_sum_and_anchor_first(spark):
         "k", "t", ser.cumulative_sum("v", ["k"], "t").alias("c"), ser.anchor_first("v", ["k"], "t").alias("f")
     ).collect()}
     assert got == {("a", 1): (None, None), ("a", 2): (2.0, None), ("a", 3): (3.0, None), ("b", 1): (4.0, 4.0), ("b", 2): (9.0, 4.0)}
-
-
-def test_residual_sum_squares(spark):
-    fitted = spark.createDataFrame(
-        [("s", 2, 1, 0, 0.5), ("s", 2, 1, 0, -1.5), ("s", 0, 1, 1, 2.0), ("t", 2, 1, 0, None)],
-        "series_id string, p int, d int, q int, residual double",
-    )
-    got = {(r.series_id, r.p, r.q): r.rss for r in arima.residual_sum_squares(fitted, ["series_id"]).collect()}
-    assert got == {("s", 2, 0): 2.5, ("s", 0, 1): 4.0, ("t", 2, 0): None}
-
-
-def test_arima_analysis_on_a_small_panel(spark):
-    rng = np.random.default_rng(7)
-    rows = []
-    for sid in ("a", "b"):
-        level = np.log(100.0) + np.cumsum(0.02 + 0.05 * rng.normal(size=60))
-        for i, lv in enumerate(level):
-            rows.append((sid, D(1950 + i // 12, i % 12 + 1, 1), float(np.round(np.exp(lv)))))
-    rows.append(("c", D(1950, 1, 1), 5.0))  # too short to fit: no rows
-    panel = spark.createDataFrame(rows, "series_id string, month date, passengers double").withColumn(
-        "month", month_start("month")
-    )
-    out = arima.arima_analysis(panel, ["series_id"], "month", "passengers").cache()
-    assert {r.series_id for r in out.select("series_id").distinct().collect()} == {"a", "b"}
-    assert out.count() == 120
-    first = out.where(F.col("month") == D(1950, 1, 1)).collect()
-    assert all(r.predicted == pytest.approx(r.actual) for r in first)
-    orders = {(r.series_id, r.p, r.d, r.q) for r in out.select("series_id", "p", "d", "q").distinct().collect()}
-    assert len(orders) == 2 and all((p, d, q) in arima.CANDIDATE_ORDERS for _, p, d, q in orders)

@@ -1,14 +1,14 @@
 """Published figures of the classic airline-passenger series: the unit-root test on its
-log-differences, the AR(2) residual sum of squares, and the ARMA(1,1) likelihood maximum."""
+log-differences and its least-squares autoregressions."""
 
 import datetime as dt
 
 import numpy as np
 import pytest
 
-from vintage.operators import arima_kernel
 from vintage.operators import series as ser
 from vintage.operators import stationarity as st
+from vintage.operators.regression import compare_autoregressions, fitted_values, residual_sum_of_squares
 
 # Monthly international airline passengers (thousands), 1949-01 to 1960-12, in month order
 # (Box and Jenkins, series G).
@@ -39,27 +39,17 @@ def test_adf_on_log_differences_of_the_airline_series(spark):
     assert (r.lags_used, r.n_obs) == (14, 128)
 
 
-def log_differences_of_airline():
-    return np.diff(np.log(np.asarray(AIRLINE, dtype=float)))
-
-
-def test_ar2_residual_sum_of_squares_of_the_airline_series():
-    res = arima_kernel.fit_arma_batch([log_differences_of_airline()], 2, 0)
-    assert float(res["rss"][0]) == pytest.approx(1.5023, abs=1e-4)
-
-
-def test_arma11_fit_is_the_likelihood_maximum_not_a_local_one():
-    # The ARMA(1,1) likelihood of this series has a second, lower optimum (RSS near 1.46);
-    # the fit must reach at least the best likelihood found on a grid of both coefficients.
-    z = log_differences_of_airline()
-    res = arima_kernel.fit_arma_batch([z], 1, 1)
-    zz, obs = arima_kernel.pad([z])
-    best = res["loglik"][0]
-    grid = np.linspace(-0.95, 0.95, 20)
-    u = np.array([[np.arctanh(a), np.arctanh(b)] for a in grid for b in grid])
-    nll = arima_kernel.concentrated_nll(np.repeat(zz, len(u), axis=0), np.repeat(obs, len(u), axis=0), u, 1, 1)
-    # The profiled negative log-likelihood drops the constants of the full log-likelihood.
-    n = len(z)
-    fitted_nll = -best - 0.5 * n * (np.log(2 * np.pi) + 1)
-    assert fitted_nll <= nll.min() + 1e-9
-    assert float(res["rss"][0]) < 1.45
+def test_ar2_residual_sum_of_squares_of_the_airline_series(spark):
+    rows = [("air", dt.date(1949 + i // 12, i % 12 + 1, 1), float(v)) for i, v in enumerate(AIRLINE)]
+    df = spark.createDataFrame(rows, "series_id string, month date, passengers double")
+    x = ser.log_difference_rows(df, ["series_id"], "month", "passengers")
+    models = compare_autoregressions(x, ["series_id"], "month", "x")
+    got = {r.p: r for r in models.collect()}
+    z = np.diff(np.log(np.asarray(AIRLINE, dtype=float)))
+    for p in range(3):
+        design = np.column_stack([np.ones(len(z) - 2), *[z[2 - k : len(z) - k] for k in range(1, p + 1)]])
+        beta, rss, *_ = np.linalg.lstsq(design, z[2:], rcond=None)
+        assert got[p].const == pytest.approx(beta[0]) and got[p].rss == pytest.approx(float(rss[0]))
+    fitted = fitted_values(x, models.where("p = 2"), ["series_id"], "month", "x")
+    (total,) = residual_sum_of_squares(x, fitted, ["series_id"], "month", "x").collect()
+    assert total.rss == pytest.approx(got[2].rss)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 
 def ordered_arrays(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """One row per series: ``keys, times, values`` with values cast to double, in time order."""
-    packed = df.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(time).alias("t"), F.col(value).cast("double").alias("v")))).alias("_a")
-    )
+    """One row per series: ``keys, times, values`` with values cast to double, in time order.
+
+    NULL values are skipped; a series without any value has empty arrays.
+    """
+    point = F.struct(F.col(time).alias("t"), F.col(value).cast("double").alias("v"))
+    packed = df.groupBy(*keys).agg(F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), point))).alias("_a"))
     return packed.select(*keys, F.col("_a.t").alias("times"), F.col("_a.v").alias("values"))

@@ -255,3 +255,102 @@ def cohort_ltv_by_tier(
         return sort_report(report_from_activity(cohort_activity(facts)))
     by = ("tier",)
     return sort_report(report_from_activity(cohort_activity(facts, by), by), by)
+
+
+def monthly_movements(account_months: DataFrame) -> DataFrame:
+    """Per calendar month the accounts that are new, retained, returned and lapsed, with their money.
+
+    An account is active in a month with a non-zero total. ``lapsed_usd`` and the subtrahend of
+    ``retained_change_usd`` are totals of the month before. Months without an active account are
+    listed between the first and the last active one.
+    """
+    acct = Window.partitionBy("account_id").orderBy("payment_month")
+    usd = F.col("monthly_usd")
+    active = account_months.where(is_active() & F.col("payment_month").isNotNull()).select(
+        F.col("payment_month").alias("month"),
+        usd.alias("usd"),
+        F.lag("payment_month").over(acct).alias("last_month"),
+        F.lag("monthly_usd").over(acct).alias("last_usd"),
+        F.lead("payment_month").over(acct).alias("next_month"),
+    )
+    kind = (
+        F.when(F.col("last_month").isNull(), "new")
+        .when(F.col("last_month") == F.add_months("month", -1), "retained")
+        .otherwise("returned")
+    )
+    after = F.add_months("month", 1)
+    moves = active.select(
+        F.explode(
+            F.array(
+                F.struct("month", kind.alias("kind"), F.col("usd"), F.col("last_usd").alias("last_usd")),
+                F.when(
+                    ~F.col("next_month").eqNullSafe(after),
+                    F.struct(after.alias("month"), F.lit("lapsed").alias("kind"), F.col("usd"), F.col("last_usd").alias("last_usd")),
+                ),
+            )
+        ).alias("m")
+    ).select("m.*")
+
+    def accounts(name: str) -> Column:
+        return F.count(F.when(F.col("kind") == name, 1))
+
+    def money(condition: Column, amount: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0)).cast("decimal(38,6)")
+
+    now = F.col("kind") != "lapsed"
+    retained = F.col("kind") == "retained"
+    sums = moves.where(F.col("month").isNotNull()).groupBy("month").agg(
+        F.count(F.when(now, 1)).alias("active_accounts"),
+        *[accounts(name).alias(f"{name}_accounts") for name in ("new", "retained", "returned", "lapsed")],
+        money(now, F.col("usd")).alias("revenue"),
+        money(F.col("kind") == "new", F.col("usd")).alias("new_usd"),
+        money(F.col("kind") == "returned", F.col("usd")).alias("returned_usd"),
+        (money(retained, F.col("usd")) - money(retained, F.col("last_usd"))).cast("decimal(38,6)").alias("retained_change_usd"),
+        money(F.col("kind") == "lapsed", F.col("usd")).alias("lapsed_usd"),
+    )
+    span = active.agg(F.min("month").alias("a"), F.max("month").alias("b")).where(F.col("a").isNotNull())
+    calendar = span.select(F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month"))
+    return calendar.join(sums, "month", "left").na.fill(0)
+
+
+def ltv_curve(activity: DataFrame) -> DataFrame:
+    """Retention and lifetime value per months since first payment, from :func:`cohort_activity`.
+
+    Each age pools the cohorts that have reached it by the last payment month; a cohort without a
+    payment at an age counts with no active accounts.
+    """
+    cohort = Window.partitionBy("first_payment_month")
+    sized = activity.withColumn("accounts", F.sum("new_accounts").over(cohort)).where(F.col("payment_month").isNotNull())
+    age = F.months_between("payment_month", "first_payment_month").cast("long")
+    # One row per cohort and per cohort and month: bounded by the calendar.
+    last = sized.agg(F.max("payment_month").alias("last"))
+    cohorts = sized.groupBy("first_payment_month").agg(F.first("accounts").alias("accounts")).join(F.broadcast(last))
+    ages = cohorts.select(
+        "first_payment_month",
+        "accounts",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.months_between("last", "first_payment_month").cast("long"))).alias("age"),
+    )
+    seen = sized.select("first_payment_month", age.alias("age"), "active_accounts", "revenue")
+    filled = ages.join(seen, ["first_payment_month", "age"], "left")
+    to_date = F.sum("revenue").over(cohort.orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pooled = (
+        filled.withColumn("to_date", to_date)
+        .groupBy("age")
+        .agg(
+            F.count("*").alias("cohorts"),
+            F.sum("accounts").alias("accounts"),
+            F.coalesce(F.sum("active_accounts"), F.lit(0)).alias("active_accounts"),
+            F.coalesce(F.sum("to_date"), F.lit(0)).cast("decimal(38,6)").alias("revenue_to_date"),
+        )
+    )
+    return pooled.select(
+        F.col("age").alias("months_since_first"),
+        F.floor(F.col("age") / 12).cast("int").alias("age_years"),
+        (F.col("age") % 12).cast("int").alias("age_months"),
+        "cohorts",
+        "accounts",
+        "active_accounts",
+        (F.col("active_accounts") / F.col("accounts")).alias("retention"),
+        "revenue_to_date",
+        (F.col("revenue_to_date").cast("double") / F.col("accounts")).alias("ltv"),
+    )

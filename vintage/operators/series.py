@@ -83,6 +83,12 @@ def log_differences(df: DataFrame, keys: Sequence[str], time: str, value: str, o
     return table.where(F.col("log_diff").isNotNull()).select(*keys, time, F.col("log_diff").alias(out))
 
 
+def log_difference_rows(df: DataFrame, keys: Sequence[str], time: str, value: str, out: str = "x") -> DataFrame:
+    """Like :func:`log_differences`, but with the rows whose difference is NULL, so that series
+    without any difference stay visible."""
+    return detrend_table(df, keys, time, value).select(*keys, time, F.col("log_diff").alias(out))
+
+
 def series_head(df: DataFrame, keys: Sequence[str], time: str, n: int = 5) -> DataFrame:
     """First ``n`` rows of every series with their ``position`` 1..n."""
     pos = F.row_number().over(in_order(keys, time))
@@ -266,6 +272,7 @@ __all__ = [
     "drop_missing",
     "in_order",
     "lagged",
+    "log_difference_rows",
     "log_differences",
     "log_transform",
     "panel_profile",

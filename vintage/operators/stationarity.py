@@ -109,9 +109,11 @@ def _adf_udf(values: pd.Series) -> pd.DataFrame:
 
 def adf_test(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """ADF result per series: ``keys, statistic, p_value, lags_used, n_obs, crit_1, crit_5,
-    crit_10, status`` (NULL numbers unless status is 'ok')."""
+    crit_10, status`` (NULL numbers unless status is 'ok').
+
+    NULL values are skipped. Every series of ``df`` gets a row, also one without any value."""
     ship_package(df.sparkSession)
-    arrays = ordered_arrays(df.where(F.col(value).isNotNull()), keys, time, value)
+    arrays = ordered_arrays(df, keys, time, value)
     res = arrays.select(*keys, _adf_udf("values").alias("_r")).select(*keys, "_r.*")
     ok = F.col("status") == "ok"
     sig = {name: F.when(ok, c).alias(name) for name, c in adf_significance("statistic", "n_obs").items()}
@@ -129,10 +131,13 @@ def adf_report(adf: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ok.unpivot(list(keys), list(ADF_LABELS.values()), "label", "value")
 
 
-def stationarity_verdict(adf: DataFrame, keys: Sequence[str], alpha: float = 0.05) -> DataFrame:
-    """Stationary when the p-value is below ``alpha``; NULL unless the test ran ('ok')."""
+def stationarity_verdict(adf: DataFrame, keys: Sequence[str], alpha: float = 0.05, keep: Sequence[str] = ()) -> DataFrame:
+    """Stationary when the p-value is below ``alpha``; NULL unless the test ran ('ok').
+
+    ``keep`` names further columns of ``adf`` to carry along."""
     return adf.select(
         *keys,
+        *keep,
         "p_value",
         "status",
         F.when(F.col("status") == "ok", F.col("p_value") < alpha).alias("stationary"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vintage.functions.dates import month_label
 from vintage.functions.money import round_money
 from vintage.operators import accounts as acct
-from vintage.operators import arima, cohorts, ledger_checks
+from vintage.operators import cohorts, ledger_checks
 from vintage.operators import series as ser
 from vintage.operators import stationarity as st
 from vintage.sources.ledger import REPORT_COLUMNS, current_ledger, ledger_as_of, read_ledger
@@ -236,17 +236,15 @@ def ledger_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_series_adf(spark: SparkSession, data_dir: str) -> DataFrame:
     """ADF test of each tier's log-differenced monthly revenue."""
-    x = ser.log_differences(revenue_series_panel(spark, data_dir), ["tier"], "month", "revenue", "x")
+    x = ser.log_difference_rows(revenue_series_panel(spark, data_dir), ["tier"], "month", "revenue")
     return st.adf_test(x, ["tier"], "month", "x")
 
 
-def revenue_series_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the three candidate ARIMA orders to each tier's log revenue; rebuild revenue from
-    the lowest-RSS fit: ``tier, month, actual, predicted, p, d, q``."""
-    path = table_path(spark, "revenue_series_panel", data_dir)
-    write_table(revenue_series_panel(spark, data_dir), path)
-    panel = read_table(spark, path).withColumn("revenue", F.col("revenue").cast("double"))
-    x = ser.log_differences(panel, ["tier"], "month", "revenue", "x")
-    fits = arima.fit_arima(x, ["tier"], "month", "x", arima.CANDIDATE_ORDERS)
-    best = arima.best_models(fits, ["tier"], "rss")
-    return arima.reconstruct(panel, best, ["tier"], "month", "revenue")
+def account_monthly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's paying accounts and revenue by new, returned, retained and lapsed accounts."""
+    return cohorts.monthly_movements(cohorts.monthly_revenue(ledger(spark, data_dir)))
+
+
+def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and lifetime value by months since first payment, over all cohorts old enough."""
+    return cohorts.ltv_curve(cohorts.cohort_activity(cohorts.account_facts(ledger(spark, data_dir))))

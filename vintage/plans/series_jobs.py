@@ -7,14 +7,12 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintage.operators import arima
 from vintage.operators import correlation as corr
 from vintage.operators import series as ser
 from vintage.operators import stationarity as st
-from vintage.operators.regression import ar2_least_squares
-from vintage.sources.panel import COUNTS_COLUMNS, current_panel, read_monthly_counts
+from vintage.operators.regression import ar2_least_squares, compare_autoregressions
+from vintage.sources.panel import current_panel, read_monthly_counts
 from vintage.sources.tables import read_table, table_path, write_table
-from vintage.streaming.upsert import merge_latest, read_current
 
 KEYS = ["series_id"]
 TIME = "month"
@@ -36,19 +34,14 @@ def log_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ser.log_differences(panel(spark, data_dir), KEYS, TIME, VALUE, "x")
 
 
-def series_panel_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the deliveries into the current panel table and return it.
+def log_diff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-differences ``x`` with their NULLs, so that every series has rows."""
+    return ser.log_difference_rows(panel(spark, data_dir), KEYS, TIME, VALUE)
 
-    The panel is bucketed by ``series_id`` so a series is read from one bucket; the merge
-    keeps the latest delivery per series and month, so older deliveries never overwrite
-    newer ones and rerunning it changes nothing.
-    """
-    path = table_path(spark, "series_panel_current", data_dir)
-    merge_latest(
-        spark, raw_counts(spark, data_dir), path, ["series_id", "month"], "loaded_at",
-        COUNTS_COLUMNS, bucket_keys=["series_id"],
-    )
-    return read_current(spark, path, COUNTS_COLUMNS)
+
+def series_panel_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current count per series and month."""
+    return panel(spark, data_dir)
 
 
 def series_log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +132,7 @@ def series_seasonal_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.adf_test(log_diffs(spark, data_dir), KEYS, TIME, "x")
+    return st.adf_test(log_diff_rows(spark, data_dir), KEYS, TIME, "x")
 
 
 def series_adf_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +144,12 @@ def series_stationarity_verdict(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def series_ar_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ar2_least_squares(log_diffs(spark, data_dir), KEYS, TIME, "x")
+    return ar2_least_squares(log_diff_rows(spark, data_dir), KEYS, TIME, "x")
+
+
+def series_regression_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift, AR(1) and AR(2) least-squares models of each series' log-differences, ranked by AIC."""
+    return compare_autoregressions(log_diff_rows(spark, data_dir), KEYS, TIME, "x")
 
 
 def series_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,8 +171,7 @@ def series_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     peak = corr.seasonal_peak(cg, KEYS).select(*KEYS, F.col("lag").alias("seasonal_lag"))
     adf_path = table_path(spark, "series_diagnostic_adf", data_dir)
     write_table(st.adf_test(x, KEYS, TIME, "x"), adf_path)
-    adf = read_table(spark, adf_path)
-    verdict = st.stationarity_verdict(adf, KEYS).join(adf.select(*KEYS, "statistic"), KEYS)
+    verdict = st.stationarity_verdict(read_table(spark, adf_path), KEYS, keep=["statistic"])
     out = (
         sizes.join(verdict, KEYS, "left")
         .join(orders, KEYS, "left")
@@ -184,78 +181,3 @@ def series_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(spark, "series_diagnostics", data_dir)
     write_table(out, path)
     return read_table(spark, path)
-
-
-def _fits(spark: SparkSession, data_dir: str, orders, horizon: int = 0, p=None) -> DataFrame:
-    current = p if p is not None else panel(spark, data_dir)
-    x = ser.log_differences(current, KEYS, TIME, VALUE, "x")
-    last = None
-    if horizon:
-        last = last_observation(current)
-    return arima.fit_arima(x, KEYS, TIME, "x", orders, horizon, last)
-
-
-def last_observation(current: DataFrame) -> DataFrame:
-    """Per series the last month with a positive count and its log: ``last_level, last_time``."""
-    positive = current.where(F.col(VALUE) > 0)
-    return positive.groupBy(*KEYS).agg(
-        F.log(F.max_by(VALUE, TIME).cast("double")).alias("last_level"),
-        F.max(TIME).alias("last_time"),
-    )
-
-
-def series_fit_ar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ARIMA(2,1,0) with a constant on each series' log counts, exact likelihood."""
-    return arima.model_table(_fits(spark, data_dir, [(2, 1, 0)]), KEYS)
-
-
-def series_fit_ma(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ARIMA(0,1,1) with a constant on each series' log counts, exact likelihood."""
-    return arima.model_table(_fits(spark, data_dir, [(0, 1, 1)]), KEYS)
-
-
-def series_fit_arima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ARIMA(1,1,1) with a constant on each series' log counts, exact likelihood."""
-    return arima.model_table(_fits(spark, data_dir, [(1, 1, 1)]), KEYS)
-
-
-def _candidate_fits(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """All three candidate fits, written once and read back (they feed several outputs)."""
-    path = table_path(spark, name, data_dir)
-    write_table(_fits(spark, data_dir, arima.CANDIDATE_ORDERS), path)
-    return read_table(spark, path)
-
-
-def series_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In-sample fitted log-differences and residuals of the three candidate orders."""
-    return arima.fitted_values(_fits(spark, data_dir, arima.CANDIDATE_ORDERS), KEYS, TIME)
-
-
-def series_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three candidate orders per series ranked by residual sum of squares."""
-    return arima.compare_models(_fits(spark, data_dir, arima.CANDIDATE_ORDERS), KEYS, "rss")
-
-
-def series_arima_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log, difference, fit three orders, keep the lowest RSS, rebuild counts in original units."""
-    fits = _candidate_fits(spark, data_dir, "series_candidate_fits")
-    return arima.arima_analysis(panel(spark, data_dir), KEYS, TIME, VALUE, arima.CANDIDATE_ORDERS, "rss", fits)
-
-
-def series_order_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ARIMA(p,1,q) for p, q in 0..2 per series; the order with the lowest AIC."""
-    fits = _fits(spark, data_dir, arima.GRID_ORDERS)
-    return arima.model_table(arima.best_models(fits, KEYS, "aic"), KEYS)
-
-
-def series_forecast(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
-    """Next ``horizon`` months per series with 95% intervals, from the lowest-RSS candidate."""
-    current = panel(spark, data_dir)
-    fits = _fits(spark, data_dir, arima.CANDIDATE_ORDERS, horizon, current)
-    best = arima.best_models(fits, KEYS, "rss")
-    return arima.forecasts(best, KEYS, TIME, last_observation(current).select(*KEYS, "last_time"))
-
-
-def seasonal_arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The airline model, seasonal ARIMA(0,1,1)×(0,1,1)_12, on each series' log counts."""
-    return arima.fit_airline(panel(spark, data_dir), KEYS, TIME, VALUE, 12)

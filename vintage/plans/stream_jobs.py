@@ -1,7 +1,8 @@
-"""Registered incremental jobs: merges and streams over the tables of a folder.
+"""Incremental jobs: merges and streams over the tables of a folder.
 
 Each job keeps its tables and checkpoint under the shared folder, keyed to the input
-folder, runs until all available input is consumed, and returns the maintained table.
+folder, runs until all available input is consumed, and returns the maintained table. Run again,
+it takes in only what has arrived since.
 """
 
 from __future__ import annotations
@@ -11,58 +12,46 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from vintage.plans.ledger_jobs import raw_ledger
-from vintage.sources.ledger import LEDGER_COLUMNS
-from vintage.sources.panel import COUNTS_COLUMNS
+from vintage.sources.ledger import LEDGER_SCHEMA
+from vintage.sources.panel import COUNTS_SCHEMA
 from vintage.sources.tables import table_path
 from vintage.streaming import jobs
-from vintage.streaming.upsert import read_current
-
-
-def _root(spark: SparkSession, name: str, data_dir: str) -> str:
-    return table_path(spark, name, data_dir)
 
 
 def ledger_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge ledger deliveries year by year of load time into the payments table."""
-    root = _root(spark, "ledger_current_merge", data_dir)
-    current = posixpath.join(root, "payments")
-    jobs.merge_in_batches(spark, raw_ledger(spark, data_dir), current, posixpath.join(root, "commits"))
-    return read_current(spark, current, LEDGER_COLUMNS)
+    root = table_path(spark, "ledger_current_merge", data_dir)
+    jobs.merge_in_batches(spark, raw_ledger(spark, data_dir), root)
+    return jobs.read_payments(spark, posixpath.join(root, "payments"))
 
 
 def ledger_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ledger deliveries of ``data_dir`` into the current payments table."""
-    root = _root(spark, "ledger_stream_current", data_dir)
-    current = posixpath.join(root, "payments")
-    q = jobs.stream_current_ledger(spark, data_dir, current, posixpath.join(root, "checkpoint"), glob="payment_ledger.parquet")
-    q.awaitTermination()
-    return read_current(spark, current, LEDGER_COLUMNS)
+    root = table_path(spark, "ledger_stream_current", data_dir)
+    log, checkpoint = posixpath.join(root, "payments"), posixpath.join(root, "checkpoint")
+    jobs.stream_log(spark, f"{data_dir}/payment_ledger.parquet", LEDGER_SCHEMA, log, checkpoint).awaitTermination()
+    return jobs.read_payments(spark, log)
 
 
 def cohort_ltv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream ledger deliveries, keeping account-months and the cohort report current after
-    every micro-batch."""
-    root = _root(spark, "cohort_ltv_stream", data_dir)
-    q = jobs.stream_cohort_report(
-        spark, data_dir, posixpath.join(root, "state"), posixpath.join(root, "checkpoint"),
-        glob="payment_ledger.parquet",
-    )
-    q.awaitTermination()
-    return jobs.read_cohort_report(spark, posixpath.join(root, "state"))
+    """Stream ledger deliveries and report cohorts over all of them."""
+    root = table_path(spark, "cohort_ltv_stream", data_dir)
+    state, checkpoint = posixpath.join(root, "state"), posixpath.join(root, "checkpoint")
+    jobs.stream_cohort_report(spark, f"{data_dir}/payment_ledger.parquet", state, checkpoint).awaitTermination()
+    return jobs.read_cohort_report(spark, state)
 
 
 def series_panel_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream monthly count deliveries into the current series panel."""
-    root = _root(spark, "series_panel_stream", data_dir)
-    panel = posixpath.join(root, "panel")
-    q = jobs.stream_panel(spark, data_dir, panel, posixpath.join(root, "checkpoint"), glob="monthly_counts.parquet")
-    q.awaitTermination()
-    return read_current(spark, panel, COUNTS_COLUMNS)
+    root = table_path(spark, "series_panel_stream", data_dir)
+    log, checkpoint = posixpath.join(root, "panel"), posixpath.join(root, "checkpoint")
+    jobs.stream_log(spark, f"{data_dir}/monthly_counts.parquet", COUNTS_SCHEMA, log, checkpoint).awaitTermination()
+    return jobs.read_panel(spark, log)
 
 
 def series_csv_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream delivered CSV files into the typed series table."""
-    root = _root(spark, "series_csv_stream", data_dir)
-    q = jobs.stream_csv_files(spark, data_dir, root, posixpath.join(root, "checkpoint"), glob="series_csv_files.parquet")
-    q.awaitTermination()
+    root = table_path(spark, "series_csv_stream", data_dir)
+    source, checkpoint = f"{data_dir}/series_csv_files.parquet", posixpath.join(root, "checkpoint")
+    jobs.stream_csv_files(spark, source, root, checkpoint).awaitTermination()
     return jobs.read_csv_series(spark, root)

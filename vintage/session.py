@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files go when the DataFrame they belong to does.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

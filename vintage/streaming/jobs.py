@@ -1,11 +1,9 @@
 """Streaming and batch-incremental maintenance of current tables and the cohort report.
 
-Deliveries are read with the file source of Structured Streaming. Each micro-batch is
-merged into a bucketed parquet table with :mod:`vintage.streaming.upsert`; the merge is
-idempotent, so when a batch is replayed after a failure (the checkpoint records progress
-only after the sink commits) nothing is lost or counted twice. Lateness never drops a row:
-there is no watermark, because the merge keeps the latest version per key whatever order
-rows arrive in, and its state lives in the table rather than in the state store.
+Deliveries are read with the file source of Structured Streaming and appended to a
+:mod:`vintage.streaming.delivery_log`. A batch that is repeated after a failure is recognised by its
+number, so nothing is lost or counted twice. There is no watermark: a late row finds its place when
+the log is read.
 """
 
 from __future__ import annotations
@@ -15,223 +13,184 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from vintage.functions.dates import month_start
 from vintage.operators import cohorts
 from vintage.sources.csv_files import CSV_FILES_SCHEMA, csv_records, latest_files, rejected_records, series_from_records
-from vintage.sources.ledger import LEDGER_COLUMNS, LEDGER_SCHEMA
-from vintage.sources.ledger import REPORT_COLUMNS as LEDGER_REPORT_COLUMNS
-from vintage.sources.panel import COUNTS_COLUMNS, COUNTS_SCHEMA
-from vintage.sources.tables import table_exists, write_table
-from vintage.streaming.upsert import (
-    BUCKET,
-    compact_buckets,
-    merge_latest,
-    read_current,
-    read_groups,
-    replace_groups,
-    table_buckets,
-    with_bucket,
+from vintage.sources.ledger import LEDGER_SCHEMA, REPORT_COLUMNS, latest_version
+from vintage.sources.panel import COUNTS_SCHEMA
+from vintage.streaming.delivery_log import append, next_number, read_current, read_log
+
+PAYMENT_SCHEMA = T.StructType([f for f in LEDGER_SCHEMA if f.name in REPORT_COLUMNS])
+CHANGE_SCHEMA = (
+    T.StructType()
+    .add("account_id", "long")
+    .add("payment_month", "date")
+    .add("usd", "decimal(38,6)")
+    .add("amounts", "long")
+    .add("payments", "long")
 )
+FILE_SCHEMA = T.StructType().add("file_name", "string").add("file_id", "long").add("received_at", "timestamp_ntz")
+SERIES_SCHEMA = T.StructType().add("file_name", "string").add("month", "date").add("passengers", "long").add("file_id", "long")
+REJECT_SCHEMA = T.StructType().add("file_name", "string").add("line_no", "integer").add("line", "string").add("file_id", "long")
+PERIOD_SCHEMA = T.StructType().add("period", "timestamp_ntz").add("n", "long")
 
-SERIES_COLUMNS = ["file_name", "month", "passengers"]
-# Merges append files to buckets; a bucket holding more than this many is compacted.
-MAX_BUCKET_FILES = 32
-REJECT_COLUMNS = ["file_name", "line_no", "line"]
-FILE_COLUMNS = ["file_name", "file_id", "received_at"]
 
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``source``: a folder or pattern that files land in, or one file.
 
-def file_stream(spark: SparkSession, source: str, schema, glob: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Stream parquet files landing in folder ``source`` (optionally only names matching ``glob``)."""
+    Raises FileNotFoundError when nothing is there.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = list(fs.globStatus(path) or [])
+    if not found:
+        raise FileNotFoundError(source)
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    if found[0].isDirectory():
+        return reader.parquet(source)
+    folder, _, name = source.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def run_stream(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     """Start ``handler`` on every micro-batch, with progress kept in ``checkpoint``."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def ledger_upsert(spark: SparkSession, current_path: str, buckets: int | None = None) -> Callable[[DataFrame, int], None]:
-    """Micro-batch handler merging ledger deliveries into the current payments table."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch, current_path, ["payment_id"], "loaded_at", LEDGER_COLUMNS, buckets=buckets)
-        compact_buckets(spark, current_path, ["payment_id"], "loaded_at", LEDGER_COLUMNS, MAX_BUCKET_FILES)
-    return handle
-
-
-def stream_current_ledger(spark: SparkSession, source: str, current_path: str, checkpoint: str, glob=None, max_files=None) -> StreamingQuery:
-    """Keep the current payments table up to date from ledger files landing in ``source``."""
-    stream = file_stream(spark, source, LEDGER_SCHEMA, glob, max_files)
-    return run_stream(stream, ledger_upsert(spark, current_path), checkpoint)
-
-
-ACCOUNT_MONTH_COLUMNS = ["account_id", "payment_month", "monthly_usd", "payments"]
-
-
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a table write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(posixpath.join(path, "_SUCCESS"))
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def stream_log(
+    spark: SparkSession, source: str, schema: T.StructType, log: str, checkpoint: str, max_files: int | None = None
+) -> StreamingQuery:
+    """Append the deliveries landing in ``source`` to the log at ``log``."""
+    return run_stream(file_stream(spark, source, schema, max_files), lambda batch, n: append(spark, batch, log, n), checkpoint)
 
 
 def cohort_report_updater(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
-    """Micro-batch handler keeping the cohort report current under ``root``.
-
-    State, all under ``root``: ``payments`` (current payments, bucketed by account),
-    ``account_months`` (account-month totals, same buckets), ``touched/batch=N`` (the
-    accounts batch N changes, removed once the batch is applied) and ``report``. Per batch:
-
-    1. The touched accounts (the batch's accounts and the accounts of the stored versions
-       it replaces, so a payment moved to another account updates both) are written under
-       the batch id before anything changes. A replayed batch reuses them.
-    2. The batch is merged into ``payments``; only the buckets of touched accounts, plus
-       those holding replaced versions, are rewritten.
-    3. The account-months of the touched accounts are recomputed from their buckets of
-       ``payments`` and replace their earlier rows.
-    4. The report is rebuilt from ``account_months`` (one row per account and month, far
-       fewer than payments), so late rows land in their own cohort and month.
-
-    Every step is recomputed from stored state rather than applied as a delta, so replaying
-    a batch after a failure at any step gives the same tables: nothing is lost or counted
-    twice.
+    """Micro-batch handler keeping what the cohort report needs under ``root``.
+
+    ``payments`` logs the deliveries. ``changes`` logs what each batch adds to or takes from the
+    account-months, found by comparing the batch's payments before and after it; a payment moved to
+    another account or month changes both. The report adds the changes up.
     """
-    payments = posixpath.join(root, "payments")
-    account_months = posixpath.join(root, "account_months")
-    report = posixpath.join(root, "report")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*LEDGER_REPORT_COLUMNS)
-        touched_path = posixpath.join(root, "touched", f"batch={batch_id}")
-        made_here = not committed(spark, touched_path)
-        if made_here:
-            accounts = rows.select("account_id")
-            if table_exists(spark, payments):
-                replaced = read_current(spark, payments, ["payment_id", "account_id"]).join(
-                    rows.select("payment_id").distinct(), "payment_id", "left_semi"
-                )
-                accounts = accounts.unionByName(replaced.select("account_id"))
-            accounts.where(F.col("account_id").isNotNull()).distinct().write.mode("overwrite").parquet(touched_path)
-        touched = spark.read.parquet(touched_path)
-        merge_latest(spark, rows, payments, ["payment_id"], "loaded_at", LEDGER_REPORT_COLUMNS, bucket_keys=["account_id"])
-        compact_buckets(spark, payments, ["payment_id"], "loaded_at", LEDGER_REPORT_COLUMNS, MAX_BUCKET_FILES)
-        buckets = table_buckets(spark, payments)
-        # At most ``buckets`` numbers: they prune the bucket folders of the scan.
-        in_buckets = sorted(r[0] for r in with_bucket(touched, ["account_id"], buckets).select(BUCKET).distinct().collect())
-        their_payments = (
-            spark.read.parquet(payments)
-            .where(F.col(BUCKET).isin(in_buckets))
-            .join(touched, "account_id", "left_semi")
+    payments, changes = posixpath.join(root, "payments"), posixpath.join(root, "changes")
+
+    def handle(batch: DataFrame, number: int) -> None:
+        rows = batch.select(*REPORT_COLUMNS)
+        append(spark, rows, payments, number)
+        known = read_log(spark, payments, PAYMENT_SCHEMA, before=number).join(
+            rows.select("payment_id").distinct(), "payment_id", "left_semi"
         )
-        replace_groups(
-            spark, cohorts.monthly_revenue(their_payments), account_months, ["account_id"],
-            ACCOUNT_MONTH_COLUMNS, groups=touched, buckets=buckets,
+        before = latest_version(known, ["payment_id"], "loaded_at", REPORT_COLUMNS)
+        after = latest_version(before.unionByName(rows), ["payment_id"], "loaded_at", REPORT_COLUMNS)
+        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        usd = F.when(F.col("sign") > 0, F.col("payment_usd")).otherwise(-F.col("payment_usd"))
+        change = (
+            signed.where(F.col("account_id").isNotNull())
+            .groupBy("account_id", month_start("payment_date").alias("payment_month"))
+            .agg(
+                F.coalesce(F.sum(usd), F.lit(0)).cast("decimal(38,6)").alias("usd"),
+                F.coalesce(F.sum(F.when(F.col("payment_usd").isNotNull(), F.col("sign"))), F.lit(0)).alias("amounts"),
+                F.sum("sign").alias("payments"),
+            )
+            .where("usd != 0 or amounts != 0 or payments != 0")
         )
-        months = read_groups(spark, account_months, ["account_id"], ACCOUNT_MONTH_COLUMNS)
-        facts = cohorts.account_month_facts(months)
-        write_table(cohorts.report_from_activity(cohorts.cohort_activity(facts)), report)
-        if made_here:
-            # The batch is fully applied, so a replay may recompute the touched accounts from
-            # the stored state; the list this call wrote is removed. A list left by an
-            # earlier, interrupted attempt is kept.
-            _remove(spark, touched_path)
+        append(spark, change, changes, number)
 
     return handle
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def read_cohort_report(spark: SparkSession, root: str) -> DataFrame:
-    """The report published by :func:`cohort_report_updater`, sorted."""
-    return cohorts.sort_report(spark.read.parquet(posixpath.join(root, "report")))
+    """The report over everything :func:`cohort_report_updater` has taken in, sorted."""
+    sums = (
+        read_log(spark, posixpath.join(root, "changes"), CHANGE_SCHEMA)
+        .groupBy("account_id", "payment_month")
+        .agg(F.sum("usd").alias("usd"), F.sum("amounts").alias("amounts"), F.sum("payments").alias("payments"))
+        .where("payments > 0")
+    )
+    months = sums.select("account_id", "payment_month", F.when(F.col("amounts") > 0, F.col("usd")).alias("monthly_usd"), "payments")
+    activity = cohorts.cohort_activity(cohorts.account_month_facts(months))
+    return cohorts.sort_report(cohorts.report_from_activity(activity))
 
 
 def stream_cohort_report(
-    spark: SparkSession, source: str, root: str, checkpoint: str, glob=None, max_files=None
+    spark: SparkSession, source: str, root: str, checkpoint: str, max_files: int | None = None
 ) -> StreamingQuery:
-    """Stream ledger files landing in ``source`` and publish the cohort report after every
-    micro-batch (state under ``root``, see :func:`cohort_report_updater`)."""
-    stream = file_stream(spark, source, LEDGER_SCHEMA, glob, max_files)
-    return run_stream(stream, cohort_report_updater(spark, root), checkpoint)
+    """Stream ledger files landing in ``source`` into the state of the cohort report."""
+    return run_stream(file_stream(spark, source, LEDGER_SCHEMA, max_files), cohort_report_updater(spark, root), checkpoint)
 
 
-def stream_panel(spark: SparkSession, source: str, panel_path: str, checkpoint: str, glob=None, max_files=None) -> StreamingQuery:
-    """Keep the current series panel (latest delivery per series and month) up to date."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch, panel_path, ["series_id", "month"], "loaded_at", COUNTS_COLUMNS, bucket_keys=["series_id"])
-        compact_buckets(spark, panel_path, ["series_id", "month"], "loaded_at", COUNTS_COLUMNS, MAX_BUCKET_FILES)
-    return run_stream(file_stream(spark, source, COUNTS_SCHEMA, glob, max_files), handle, checkpoint)
+def ingest_csv_files(spark: SparkSession, files: DataFrame, root: str, number: int | None = None) -> None:
+    """Parse delivered CSV files and log their series, rejected records and arrival.
 
+    Each body is read once. Which of several files with one name counts is decided on reading.
+    """
+    number = next_number(spark, posixpath.join(root, "files")) if number is None else number
+    latest = latest_files(files).checkpoint()
+    records = csv_records(latest)
+    ids = latest.select("file_name", "file_id")
+    append(spark, series_from_records(records).join(ids, "file_name"), posixpath.join(root, "series"), number)
+    append(spark, rejected_records(records).join(ids, "file_name"), posixpath.join(root, "rejects"), number)
+    append(spark, latest.select(*FILE_SCHEMA.names), posixpath.join(root, "files"), number)
 
-def ingest_csv_files(spark: SparkSession, files: DataFrame, root: str) -> None:
-    """Merge delivered CSV files into the file registry, typed series and reject tables.
 
-    The registry keeps the latest file per name. Only files that are the registry's
-    current version (and not already ingested) are parsed; their series and rejects
-    replace those of the earlier file with the same name.
-    """
-    registry = posixpath.join(root, "files")
-    latest = latest_files(files).withColumn("version", F.struct("received_at", "file_id"))
-    merge_latest(spark, latest, registry, ["file_name"], "version", [*FILE_COLUMNS, "version"])
-    current = read_current(spark, registry, FILE_COLUMNS)
-    winners = latest.join(current, ["file_name", "file_id"], "left_semi").select("file_name", "body")
-    records = csv_records(winners).checkpoint(eager=True)
-    names = winners.select("file_name")
-    replace_groups(spark, series_from_records(records), posixpath.join(root, "series"), ["file_name"], SERIES_COLUMNS, names)
-    replace_groups(spark, rejected_records(records), posixpath.join(root, "rejects"), ["file_name"], REJECT_COLUMNS, names)
+def _of_latest_files(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    files = read_log(spark, posixpath.join(root, "files"), FILE_SCHEMA)
+    latest = files.groupBy("file_name").agg(F.max_by("file_id", F.struct("received_at", "file_id")).alias("file_id"))
+    rows = read_log(spark, posixpath.join(root, table), schema).distinct()
+    return rows.join(latest, ["file_name", "file_id"], "left_semi").drop("file_id")
 
 
 def read_csv_series(spark: SparkSession, root: str) -> DataFrame:
-    """The typed series table maintained by :func:`ingest_csv_files`."""
-    path = posixpath.join(root, "series")
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], "file_name string, month date, passengers bigint")
-    return read_groups(spark, path, ["file_name"], SERIES_COLUMNS)
+    """The series of the latest file of each name."""
+    return _of_latest_files(spark, root, "series", SERIES_SCHEMA)
 
 
-def stream_csv_files(spark: SparkSession, source: str, root: str, checkpoint: str, glob=None, max_files=None) -> StreamingQuery:
+def read_csv_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The malformed records of the latest file of each name."""
+    return _of_latest_files(spark, root, "rejects", REJECT_SCHEMA)
+
+
+def stream_csv_files(spark: SparkSession, source: str, root: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
     """Ingest delivered CSV files continuously as they land."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_csv_files(spark, batch, root)
-    return run_stream(file_stream(spark, source, CSV_FILES_SCHEMA, glob, max_files), handle, checkpoint)
-
-
-def merge_in_batches(
-    spark: SparkSession,
-    raw: DataFrame,
-    current_path: str,
-    commits_path: str,
-    period: str = "year",
-) -> list[str]:
-    """Merge raw ledger deliveries into the payments table in ``loaded_at`` order, one
-    ``period`` of load time per batch, resuming after the last committed batch.
-
-    A batch is committed (one row appended to ``commits_path``) only after its merge is
-    written; a batch re-run after a stop merges the same rows again, which changes nothing.
-    Returns the batch keys merged by this call.
+    stream = file_stream(spark, source, CSV_FILES_SCHEMA, max_files)
+    return run_stream(stream, lambda batch, n: ingest_csv_files(spark, batch, root, n), checkpoint)
+
+
+def merge_in_batches(spark: SparkSession, raw: DataFrame, root: str, period: str = "year") -> list[str]:
+    """Add raw ledger deliveries to the payments log, one ``period`` of load time per batch.
+
+    How many rows a period had is noted after its batch is written; a period that has grown since
+    is added again, which changes nothing for the rows already there. Returns the periods added.
     """
-    key = F.date_format(F.date_trunc(period, "loaded_at"), "yyyy-MM-dd")
-    # The batch keys are bounded by the calendar span of load times, not by the data.
-    keys = sorted(r[0] for r in raw.select(key.alias("k")).distinct().collect())
-    done = set()
-    if table_exists(spark, commits_path):
-        done = {r[0] for r in spark.read.parquet(commits_path).collect()}
-    merged = []
-    for k in keys:
-        if k in done:
+    log, notes = posixpath.join(root, "payments"), posixpath.join(root, "periods")
+    start = F.date_trunc(period, "loaded_at").cast("timestamp_ntz").alias("period")
+    noted = {r["period"]: r["n"] for r in read_log(spark, notes, PERIOD_SCHEMA).groupBy("period").agg(F.max("n").alias("n")).collect()}
+    added = []
+    # As many rows as the calendar has periods.
+    for row in raw.groupBy(start).agg(F.count("*").alias("n")).orderBy("period").collect():
+        if noted.get(row["period"]) == row["n"]:
             continue
-        merge_latest(spark, raw.where(key == k), current_path, ["payment_id"], "loaded_at", LEDGER_COLUMNS)
-        spark.createDataFrame([(k,)], "batch string").write.mode("append").parquet(commits_path)
-        merged.append(k)
-    return merged
+        first = F.lit(row["period"])
+        end = first + F.expr(f"interval 1 {period}")
+        append(spark, raw.where((F.col("loaded_at") >= first) & (F.col("loaded_at") < end)), log, next_number(spark, log))
+        append(spark, spark.createDataFrame([tuple(row)], PERIOD_SCHEMA).coalesce(1), notes, next_number(spark, notes))
+        added.append(row["period"].date().isoformat())
+    return added
+
+
+def read_payments(spark: SparkSession, log: str) -> DataFrame:
+    """The current row of every payment in the log."""
+    return read_current(spark, log, LEDGER_SCHEMA, ["payment_id"], "loaded_at")
+
+
+def read_panel(spark: SparkSession, log: str) -> DataFrame:
+    """The current count of every series and month in the log."""
+    return read_current(spark, log, COUNTS_SCHEMA, ["series_id", "month"], "loaded_at")
