@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +94,7 @@ def encode(
     def ids_of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series([encode_text(t, ranks) for t in batch], dtype=object)
+            pa.default_memory_pool().release_unused()  # encoding and decoding workers run side by side
 
     @F.pandas_udf("array<string>")
     def parts_of(texts: pd.Series) -> pd.Series:
@@ -132,5 +134,6 @@ def decode(token_ids: Column, ranks: bytes) -> Column:
                 [None if x is None else b"".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in batch],
                 dtype=object,
             )
+            pa.default_memory_pool().release_unused()
 
     return bytes_of(token_ids)
