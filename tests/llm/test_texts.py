@@ -114,16 +114,17 @@ def test_encoding_round_trip(make_docs, ranks):
     rows = [*enumerate(TEXTS), (4, TEXTS[4])]
     reference = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.parse_ranks(ranks), special_tokens={})
     for part_chars in (100, 100_000):
-        encoded = bpe.encode(make_docs(rows), ranks, part_chars=part_chars)
+        encoded = bpe.encode(make_docs(rows), ranks, part_chars=part_chars, with_decoded=True)
         got = encoded.select("*", bpe.decode(F.col("token_ids"), ranks).alias("bytes")).collect()
         assert len(got) == len(rows)
         for r in got:
             text = TEXTS[r.doc_id] or ""
             ids = [int.from_bytes(r.token_ids[k : k + 4], "little") for k in range(0, len(r.token_ids), 4)]
-            assert ids == reference.encode_ordinary(text) and r.n_tokens == len(ids) and bytes(r.bytes) == text.encode()
+            assert ids == reference.encode_ordinary(text) and r.n_tokens == len(ids) and bytes(r.bytes) == bytes(r.decoded) == text.encode()
     gap = " " * 1_500_000 + "x"
     assert len(bpe.encode_text(gap, ranks)) > 4
     assert bpe.encode(make_docs([]), ranks).count() == 0
+    assert bpe.encode(make_docs(rows), ranks).columns == ["doc_id", "n_tokens", "token_ids"]
 
 
 def test_piece_counts_equal_greedy_matching():

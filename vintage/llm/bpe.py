@@ -80,44 +80,71 @@ def cut_text(text: str, part_chars: int) -> list[str]:
     return [*parts, text[start:]]
 
 
+def decode_ids(token_ids: bytes, ranks: bytes) -> bytes:
+    """The raw bytes of one document's token ids."""
+    import numpy as np
+
+    return b"".join(map(_pieces(ranks).__getitem__, np.frombuffer(token_ids, "<u4").tolist()))
+
+
 def encode(
-    docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", part_chars: int = PART_CHARS
+    docs: DataFrame,
+    ranks: bytes,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    part_chars: int = PART_CHARS,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """One row per document: id, n_tokens and token_ids (binary).
 
-    A null or empty text has no tokens. Rows that repeat an id are encoded each.
+    ``with_decoded`` adds the bytes that the ids decode to as column decoded. The ids are then
+    decoded by the Python workers that made them, which takes half the workers of a later
+    :func:`decode`. A null or empty text has no tokens. Rows that repeat an id are encoded each.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     is_long = F.length("text") > part_chars
+    results = ["token_ids", "decoded"] if with_decoded else ["token_ids"]
 
-    @F.pandas_udf("binary")
-    def ids_of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf(", ".join(f"{name} binary" for name in results))
+    def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.Series([encode_text(t, ranks) for t in batch], dtype=object)
-            pa.default_memory_pool().release_unused()  # encoding and decoding workers run side by side
+            columns = {"token_ids": [encode_text(t, ranks) for t in batch]}
+            if with_decoded:
+                columns["decoded"] = [decode_ids(ids, ranks) for ids in columns["token_ids"]]
+            yield pd.DataFrame(columns, dtype=object)
+            pa.default_memory_pool().release_unused()  # several workers share an executor's memory
 
     @F.pandas_udf("array<string>")
     def parts_of(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: cut_text(t, part_chars))
 
-    whole = rows.filter(~is_long).select("id", ids_of("text").alias("token_ids"))
+    whole = rows.filter(~is_long).select("id", encoded("text").alias("result"))
     parts = (
         rows.filter(is_long)
         .select("id", F.xxhash64("text").alias("hash"), F.posexplode(parts_of("text")).alias("part", "text"))
         .repartition("id", "part")
-        .select("id", "hash", "part", ids_of("text").alias("token_ids"))
+        .select("id", "hash", "part", encoded("text").alias("result"))
     )
     # Rows that repeat an id and its text bring the same parts several times.
     joined = (
         parts.groupBy("id", "hash")
         .agg(
-            F.array_sort(F.collect_set(F.struct("part", F.hex("token_ids").alias("ids")))).alias("parts"),
+            F.array_sort(
+                F.collect_set(F.struct("part", *[F.hex(f"result.{name}").alias(name) for name in results]))
+            ).alias("parts"),
             F.count(F.when(F.col("part") == 0, 1)).cast("int").alias("copies"),
         )
-        .select("id", F.explode(F.array_repeat(F.unhex(F.array_join("parts.ids", "")), F.col("copies"))).alias("token_ids"))
+        .select(
+            "id",
+            F.struct(*[F.unhex(F.array_join(f"parts.{name}", "")).alias(name) for name in results]).alias("result"),
+            "copies",
+        )
+        .select("id", F.explode(F.array_repeat("result", F.col("copies"))).alias("result"))
     )
-    return whole.unionByName(joined).select(
-        F.col("id").alias(id_col), (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids"
+    return (
+        whole.unionByName(joined)
+        .select("id", "result.*")
+        .select(F.col("id").alias(id_col), (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), *results)
     )
 
 
@@ -126,14 +153,8 @@ def decode(token_ids: Column, ranks: bytes) -> Column:
 
     @F.pandas_udf("binary")
     def bytes_of(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import numpy as np
-
-        pieces = _pieces(ranks)
         for batch in ids:
-            yield pd.Series(
-                [None if x is None else b"".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in batch],
-                dtype=object,
-            )
+            yield pd.Series([None if x is None else decode_ids(x, ranks) for x in batch], dtype=object)
             pa.default_memory_pool().release_unused()
 
     return bytes_of(token_ids)

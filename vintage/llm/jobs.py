@@ -107,17 +107,12 @@ def byte_ranks(tokenizer_dir: str | None = None) -> bytes:
 def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count of each document, with hashes of its token ids and of the text decoded from them."""
     ship_package(spark)
-    ranks = byte_ranks(tokenizer_dir)
-    return token_digests(bpe.encode(_table(spark, data_dir, "documents"), ranks), ranks)
-
-
-def token_digests(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """``encoded`` documents with their ids and decoded bytes as hashes."""
+    encoded = bpe.encode(_table(spark, data_dir, "documents"), byte_ranks(tokenizer_dir), with_decoded=True)
     return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
