@@ -84,8 +84,13 @@ def spend_quantiles(
     )
 
 
-def tier_drift(then_ledger: DataFrame, now_ledger: DataFrame, bounds=DEFAULT_TIER_BOUNDS) -> DataFrame:
-    """Accounts present in both ledgers whose spend tier differs: ``tier_then, tier_now``."""
-    then = spend_profile(then_ledger, bounds).select("account_id", F.col("tier").alias("tier_then"))
-    now = spend_profile(now_ledger, bounds).select("account_id", F.col("tier").alias("tier_now"))
-    return then.join(now, "account_id").where(F.col("tier_then") != F.col("tier_now"))
+def tier_drift(versions: DataFrame, bounds: tuple[float, float] = DEFAULT_TIER_BOUNDS) -> DataFrame:
+    """Accounts present in both ledgers whose spend tier differs: ``tier_then, tier_now``.
+
+    ``versions`` holds the earlier and the present ledger, told apart by ``is_now``.
+    """
+    tiers = account_facts(versions, bounds, ("is_now",)).groupBy("account_id").agg(
+        F.max(F.when(~F.col("is_now"), F.col("tier"))).alias("tier_then"),
+        F.max(F.when(F.col("is_now"), F.col("tier"))).alias("tier_now"),
+    )
+    return tiers.where(F.col("tier_then") != F.col("tier_now"))

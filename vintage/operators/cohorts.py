@@ -39,8 +39,8 @@ REPORT_COLUMNS = [
 ]
 
 
-def monthly_revenue(ledger: DataFrame) -> DataFrame:
-    """Account-months: ``account_id, payment_month, monthly_usd, payments``.
+def monthly_revenue(ledger: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Account-months: ``by, account_id, payment_month, monthly_usd, payments``.
 
     NULL accounts are dropped; undated rows form a NULL ``payment_month``. ``monthly_usd``
     is an exact decimal sum. Partial aggregation collapses a busy account's many payments
@@ -48,7 +48,7 @@ def monthly_revenue(ledger: DataFrame) -> DataFrame:
     """
     return (
         ledger.where(F.col("account_id").isNotNull())
-        .groupBy("account_id", month_start("payment_date").alias("payment_month"))
+        .groupBy(*by, "account_id", month_start("payment_date").alias("payment_month"))
         .agg(
             F.sum("payment_usd").alias("monthly_usd"),
             F.count(F.lit(1)).alias("payments"),
@@ -63,16 +63,16 @@ def is_active(monthly_usd: Column | str = "monthly_usd") -> Column:
 
 
 def account_month_facts(
-    account_months: DataFrame, bounds: tuple[float, float] = DEFAULT_TIER_BOUNDS
+    account_months: DataFrame, bounds: tuple[float, float] = DEFAULT_TIER_BOUNDS, by: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Add account-level facts to every account-month with one window over the account.
+    """Add account-level facts to every account-month with one window over the account (and ``by``).
 
     Adds ``first_payment_month`` (cohort), ``first_active_month``, ``total_usd``,
     ``month_count`` (distinct dated months with any row), ``tier``, ``active`` and
     ``first_active`` (true on exactly one active row of each ever-active account: its
     earliest dated active month, else its active NULL month).
     """
-    acct = Window.partitionBy("account_id")
+    acct = Window.partitionBy("account_id", *by)
     active = is_active()
     first_active_dated = F.min(F.when(active, F.col("payment_month"))).over(acct)
     facts = account_months.select(
@@ -96,9 +96,14 @@ def account_month_facts(
     )
 
 
-def account_facts(ledger: DataFrame, bounds: tuple[float, float] = DEFAULT_TIER_BOUNDS) -> DataFrame:
-    """Account-months of a current ledger with their account facts (see above)."""
-    return account_month_facts(monthly_revenue(ledger), bounds)
+def account_facts(
+    ledger: DataFrame, bounds: tuple[float, float] = DEFAULT_TIER_BOUNDS, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Account-months of a current ledger with their account facts (see above).
+
+    ``by`` names columns that tell several ledgers in one table apart.
+    """
+    return account_month_facts(monthly_revenue(ledger, by), bounds, by)
 
 
 def active_months(facts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from vintage.operators import accounts as acct
 from vintage.operators import cohorts, ledger_checks
 from vintage.operators import series as ser
 from vintage.operators import stationarity as st
-from vintage.sources.ledger import REPORT_COLUMNS, current_ledger, ledger_as_of, read_ledger
+from vintage.sources.ledger import REPORT_COLUMNS, current_ledger, ledger_as_of, ledger_then_and_now, read_ledger
 from vintage.sources.tables import read_table, table_path, write_table
 
 # Load time of the past report that the as-of, restatement and drift jobs compare with.
@@ -62,42 +62,31 @@ def cohort_ltv_as_of(spark: SparkSession, data_dir: str, cutoff: str = PAST_CUTO
     return cohorts.cohort_ltv(current_ledger(ledger_as_of(raw_ledger(spark, data_dir), cutoff), REPORT_COLUMNS))
 
 
-def cohort_restatement(as_of: DataFrame, now: DataFrame) -> DataFrame:
-    """Cohort-months whose unrounded revenue changed between two cohort activity tables.
+def cohort_restatement(versions: DataFrame) -> DataFrame:
+    """Cohort-months whose unrounded revenue differs between an earlier and the present ledger.
 
-    Both sides hold one row per cohort and month, so the full outer join is small. The NULL
-    month is a key value like any other, hence the null-safe join condition.
+    ``versions`` holds both, told apart by ``is_now``. A cohort-month that only one of them has
+    counts as 0 in the other.
     """
-    a = as_of.select(
-        month_label("first_payment_month").alias("c"),
-        month_label("payment_month").alias("m"),
-        F.col("revenue").alias("pay_as_of"),
+    activity = cohorts.cohort_activity(cohorts.account_facts(versions, by=("is_now",)), ("is_now",))
+    months = activity.groupBy("first_payment_month", "payment_month").agg(
+        F.max(F.when(~F.col("is_now"), F.col("revenue"))).alias("then"),
+        F.max(F.when(F.col("is_now"), F.col("revenue"))).alias("now"),
     )
-    b = now.select(
-        month_label("first_payment_month").alias("c2"),
-        month_label("payment_month").alias("m2"),
-        F.col("revenue").alias("pay_now"),
-    )
-    joined = a.join(b, a.c.eqNullSafe(b.c2) & a.m.eqNullSafe(b.m2), "full_outer")
     zero = F.lit(0).cast("decimal(38,6)")
-    pay_as_of = F.coalesce("pay_as_of", zero)
-    pay_now = F.coalesce("pay_now", zero)
-    both = F.col("pay_as_of").isNotNull() & F.col("pay_now").isNotNull()
-    return joined.where(~both | (F.col("pay_as_of") != F.col("pay_now"))).select(
-        F.coalesce("c", "c2").alias("first_payment_month"),
-        F.when(F.col("c").isNotNull(), F.col("m")).otherwise(F.col("m2")).alias("payment_month"),
-        round_money(pay_as_of).alias("pay_as_of"),
-        round_money(pay_now).alias("pay_now"),
-        round_money(pay_now - pay_as_of).alias("change"),
+    then, now = F.coalesce("then", zero), F.coalesce("now", zero)
+    return months.where(~F.col("then").eqNullSafe(F.col("now"))).select(
+        month_label("first_payment_month").alias("first_payment_month"),
+        month_label("payment_month").alias("payment_month"),
+        round_money(then).alias("pay_as_of"),
+        round_money(now).alias("pay_now"),
+        round_money(now - then).alias("change"),
     )
 
 
 def cohort_ltv_restatement(spark: SparkSession, data_dir: str, cutoff: str = PAST_CUTOFF) -> DataFrame:
     """How late rows and corrections changed each cohort-month's revenue since ``cutoff``."""
-    raw = raw_ledger(spark, data_dir)
-    then = cohorts.cohort_activity(cohorts.account_facts(current_ledger(ledger_as_of(raw, cutoff), REPORT_COLUMNS)))
-    now = cohorts.cohort_activity(cohorts.account_facts(current_ledger(raw, REPORT_COLUMNS)))
-    return cohort_restatement(then, now)
+    return cohort_restatement(ledger_then_and_now(raw_ledger(spark, data_dir), cutoff))
 
 
 def cohort_tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +155,7 @@ def account_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_tier_drift(spark: SparkSession, data_dir: str, cutoff: str = PAST_CUTOFF) -> DataFrame:
     """Accounts whose tier changed because of rows loaded after ``cutoff``."""
-    raw = raw_ledger(spark, data_dir)
-    return acct.tier_drift(current_ledger(ledger_as_of(raw, cutoff), REPORT_COLUMNS), current_ledger(raw, REPORT_COLUMNS))
+    return acct.tier_drift(ledger_then_and_now(raw_ledger(spark, data_dir), cutoff))
 
 
 def tier_account_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +221,6 @@ def ledger_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger(spark, data_dir, full=True)
 
 
-
 def revenue_series_adf(spark: SparkSession, data_dir: str) -> DataFrame:
     """ADF test of each tier's log-differenced monthly revenue."""
     x = ser.log_difference_rows(revenue_series_panel(spark, data_dir), ["tier"], "month", "revenue")

@@ -128,7 +128,7 @@ def series_order_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_seasonal_peak(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corr.seasonal_peak(log_diff_correlogram(spark, data_dir), KEYS)
+    return corr.seasonal_peak(corr.correlogram(log_diffs(spark, data_dir), KEYS, TIME, "x", 20, with_pacf=False), KEYS)
 
 
 def series_adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,28 +155,21 @@ def series_regression_comparison(spark: SparkSession, data_dir: str) -> DataFram
 def series_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One screening row per series, written as a table replaced on every run.
 
-    The log-differences are written once and read back, so the correlogram and the ADF
-    test share one computation of the current panel; the correlogram (one row per series
-    and lag) and the ADF results are written too, so their several uses read them rather
-    than recompute them.
+    The log-differences are written once and read back, so that the correlogram and the ADF
+    test share one computation of the current panel.
     """
     x_path = table_path(spark, "series_log_diffs", data_dir)
     write_table(log_diffs(spark, data_dir), x_path)
     x = read_table(spark, x_path)
-    cg_path = table_path(spark, "series_diagnostic_correlogram", data_dir)
-    write_table(corr.correlogram(x, KEYS, TIME, "x", 20), cg_path)
-    cg = read_table(spark, cg_path)
-    sizes = cg.groupBy(*KEYS).agg(F.first("n").cast("long").alias("n"))
-    orders = corr.suggest_order(cg.where(F.col("n") >= 2), KEYS)
-    peak = corr.seasonal_peak(cg, KEYS).select(*KEYS, F.col("lag").alias("seasonal_lag"))
-    adf_path = table_path(spark, "series_diagnostic_adf", data_dir)
-    write_table(st.adf_test(x, KEYS, TIME, "x"), adf_path)
-    verdict = st.stationarity_verdict(read_table(spark, adf_path), KEYS, keep=["statistic"])
-    out = (
-        sizes.join(verdict, KEYS, "left")
-        .join(orders, KEYS, "left")
-        .join(peak, KEYS, "left")
-        .select(*KEYS, "n", "statistic", "p_value", "status", "stationary", "p", "q", "seasonal_lag")
+    shapes = corr.correlogram(x, KEYS, TIME, "x", 20).groupBy(*KEYS).agg(
+        F.first("n").cast("long").alias("n"),
+        corr.significant_run("pacf_significant").alias("p"),
+        corr.significant_run("acf_significant").alias("q"),
+        corr.highest_peak()["lag"].alias("seasonal_lag"),
+    )
+    verdict = st.stationarity_verdict(st.adf_test(x, KEYS, TIME, "x"), KEYS, keep=["statistic"])
+    out = shapes.join(verdict, KEYS, "left").select(
+        *KEYS, "n", "statistic", "p_value", "status", "stationary", "p", "q", "seasonal_lag"
     )
     path = table_path(spark, "series_diagnostics", data_dir)
     write_table(out, path)

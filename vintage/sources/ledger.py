@@ -90,6 +90,27 @@ def ledger_as_of(raw: DataFrame, cutoff: str | dt.datetime | Column) -> DataFram
     return raw.where(F.col("loaded_at") < _as_timestamp(cutoff))
 
 
+def ledger_then_and_now(raw: DataFrame, cutoff: str | dt.datetime | Column) -> DataFrame:
+    """The ledger as it stood at ``cutoff`` and the current one, from a single scan.
+
+    Columns: ``payment_id, is_now, account_id, payment_usd, payment_date``. A payment has a row
+    with ``is_now`` true and, if it had arrived before the cutoff, one with ``is_now`` false.
+    """
+    columns = ["account_id", "payment_usd", "payment_date"]
+    arrived = F.when(F.col("loaded_at") < _as_timestamp(cutoff), F.col("loaded_at"))
+    both = raw.groupBy("payment_id").agg(
+        *[F.max_by(c, "loaded_at").alias(f"{c}_now") for c in columns],
+        *[F.max_by(c, arrived).alias(f"{c}_then") for c in columns],
+        F.min(arrived).isNotNull().alias("had_arrived"),
+    )
+
+    def version(name: str) -> Column:
+        return F.struct(F.lit(name == "now").alias("is_now"), *[F.col(f"{c}_{name}").alias(c) for c in columns])
+
+    versions = F.when(F.col("had_arrived"), F.array(version("now"), version("then"))).otherwise(F.array(version("now")))
+    return both.select("payment_id", F.inline(versions))
+
+
 def scan_transactions(
     df: DataFrame,
     account: str = "account_id",
