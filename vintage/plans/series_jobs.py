@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintage.operators import correlation as corr
+from vintage.operators import seasonal
 from vintage.operators import series as ser
 from vintage.operators import stationarity as st
 from vintage.operators.regression import ar2_least_squares, compare_autoregressions
@@ -152,6 +153,25 @@ def series_regression_comparison(spark: SparkSession, data_dir: str) -> DataFram
     return compare_autoregressions(log_diff_rows(spark, data_dir), KEYS, TIME, "x")
 
 
+def series_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend, yearly cycle, seasonally adjusted counts and remainder of every series."""
+    return seasonal.decompose(panel(spark, data_dir), KEYS, TIME, VALUE)
+
+
+def series_forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next 12 months of every series, with intervals, from a seasonal model."""
+    return seasonal.seasonal_forecasts(panel(spark, data_dir), KEYS, TIME, VALUE)
+
+
+def series_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of seasonal and two simple forecasts over every series' last 12 months.
+
+    The panel is used by both the forecasts and the counts they are held against, so it is
+    checkpointed.
+    """
+    return seasonal.backtest(panel(spark, data_dir).checkpoint(), KEYS, TIME, VALUE)
+
+
 def series_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One screening row per series, written as a table replaced on every run.
 
