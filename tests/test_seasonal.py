@@ -107,11 +107,22 @@ def test_forecasts(panel):
 
 
 def test_published_airline_forecast():
-    mean, error = seasonal.forecast_year(np.log(AIRLINE))
+    model = seasonal.fit_model(np.log(AIRLINE))
+    mean, error = model.mean, model.error
+    assert [model.ma, model.seasonal_ma] == pytest.approx([-0.4018, -0.5569], abs=2e-3)
+    assert model.sigma2 == pytest.approx(0.001348, abs=2e-6) and model.n_used == 144
     assert mean[:3] == pytest.approx([6.110186, 6.053775, 6.171715], abs=2e-4)
     assert error[:3] == pytest.approx([0.036716, 0.042783, 0.048091], abs=2e-4)
 
 
+def test_one_model_per_series(panel):
+    series, df = panel
+    got = {r.series_id: r for r in seasonal.seasonal_models(df, KEYS, "month", "passengers").collect()}
+    assert set(got) == set(series)
+    assert got["air"].n_used == 144 and got["gaps"].n_used == 138 and -1 <= got["gaps"].ma <= 1
+    assert got["short"].ma is None and got["short"].status == "too_short" and got["short"].next_month == month(35)
+
+
 def test_backtest(panel):
     series, df = panel
     got = {r.series_id: r for r in seasonal.backtest(df, KEYS, "month", "passengers").collect()}
@@ -126,7 +137,7 @@ def test_backtest(panel):
         past = {k: v for k, v in values.items() if k <= cut and v}
         first, last = min(past), max(past)
         scored = [k for k in values if k > cut and values[k] and values.get(k - 12)]
-        mean, _ = seasonal.forecast_year(np.array([math.log(past.get(k, math.nan)) for k in range(cut + 1)]))
+        mean = seasonal.fit_model(np.array([math.log(past.get(k, math.nan)) for k in range(cut + 1)])).mean
         drift = lambda k: past[last] * (past[last] / past[first]) ** ((k - last) / (last - first))
         off = lambda forecast: sum(abs(forecast(k) - values[k]) / values[k] for k in scored) / len(scored)
         r = got[name]

@@ -158,6 +158,12 @@ def series_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFra
     return seasonal.decompose(panel(spark, data_dir), KEYS, TIME, VALUE)
 
 
+def seasonal_arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients and shock variance of every series' seasonal model."""
+    models = seasonal.seasonal_models(panel(spark, data_dir), KEYS, TIME, VALUE)
+    return models.select(*KEYS, "ma", "seasonal_ma", "sigma2", "n_used", "status")
+
+
 def series_forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 12 months of every series, with intervals, from a seasonal model."""
     return seasonal.seasonal_forecasts(panel(spark, data_dir), KEYS, TIME, VALUE)
