@@ -106,11 +106,32 @@ def test_repeated_lines(make_docs):
     rows = [(1, "own\n" + block), (2, block + "\nother\nmore"), (3, None), (4, "one line"), (5, "one line"), (6, "\n\n\n\n")]
     got = {r.doc_id: r for r in repeated_lines.remove_repeated_lines(make_docs(rows)).collect()}
     assert got[1].n_removed == 0 and got[1].text == rows[0][1]
-    assert got[2].n_removed >= 25 and got[2].text.endswith("other\nmore")
+    assert got[2].n_removed == 40 and got[2].text == "other\nmore"
     assert got[2].n_lines - got[2].n_removed == got[2].text.count("\n") + 1
     assert [got[i].n_removed for i in (3, 4, 5, 6)] == [0] * 4 and got[6].text == "\n\n\n\n"
 
 
+def test_every_repeated_group_of_lines_goes(make_docs):
+    rng = random.Random(12)
+    lines = [f"row {i}" for i in range(60)]
+    rows = [(1, "a\na\na\na\na"), (2, "b\n\nc"), (3, "x\nb\n\nc\ny"), (4, "b\nc"), (5, "b\n\nz")]
+    for i in range(6, 60):
+        start, n = rng.randrange(58), rng.randint(1, 5)
+        rows.append((i, "\n".join([f"own {i}", *lines[start : start + n], f"more {i}"])))
+    first, want = {}, {}
+    for i, text in rows:
+        all_lines = text.split("\n")
+        filled = [k for k, line in enumerate(all_lines) if line]
+        gone = set()
+        for a, b in zip(filled, filled[1:]):
+            doc, end = first.setdefault(tuple(all_lines[a : b + 1]), (i, b))
+            if doc < i or a > end:
+                gone |= set(range(a, b + 1))
+        want[i] = (len(gone), "\n".join(line for k, line in enumerate(all_lines) if k not in gone))
+    assert want[1] == (3, "a\na") and want[3] == (3, "x\ny") and want[4][0] == want[5][0] == 0
+    assert {r.doc_id: (r.n_removed, r.text) for r in repeated_lines.remove_repeated_lines(make_docs(rows)).collect()} == want
+
+
 def test_empty_tables(make_docs):
     none = make_docs([])
     for operator in (
