@@ -160,6 +160,14 @@ LONG = "A sentence of the article that goes on for a while, with commas and more
             f"<form><p>Mail</p></form></div><div class='comments'><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div><aside>{LONG}</aside>",
             f"T\n\n{LONG.strip()}\n\n{LONG.strip()}",
         ),
+        *(
+            (f"<div class='ad'>Buy</div>{start}<h1>T</h1><p>{LONG}</p><div class='sidebar'><p>Side</p></div><p>{LONG}</p>{end}", f"T\n\n{LONG.strip()}\n\n{LONG.strip()}")
+            for start, end in [
+                ("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='site has-sidebar'><article>", "</article></div>"),
+                ("<div class='elementor-widget'><div>", "</div></div>"), ("<form id=f>", "</form>"), ("<div class='post comments-open'>", "</div>"),
+            ]
+        ),
+        (f"<div class='ad'>{LONG}</div><article><h1>T</h1><p>Short.</p></article>", "T\n\nShort."),
         ("<div>" * 3000 + "deep" + "</div>" * 3000, "deep"),
         ("a < b <3 <!-- no --> c </x> <p title='>'>d", "a < b <3 c\n\nd"),
     ],

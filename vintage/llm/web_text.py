@@ -1,6 +1,7 @@
 """The main text of web pages, by composite text density.
 
-A page is read into a tree. Scripts, forms, menus and the like are cut off first. Every node
+A page is read into a tree. Scripts, menus and the like are cut off first, then forms and what its
+name says is no article, unless the article is in there. Every node
 then gets a density: its characters per tag, lowered by the part of them that is link text. The
 node whose children's densities add up to the most holds the article. On the way from it to the
 page's body the smallest density is the threshold: inside the article, boxes below it that are
@@ -27,7 +28,7 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 #: Their content is text whatever it looks like.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 #: Elements that never belong to an article.
-_CUT = _RAW | {"head", "template", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "object", "canvas"}
+_CUT = _RAW | {"head", "template", "nav", "footer", "aside", "button", "select", "menu", "dialog", "svg", "object", "canvas"}
 _BLOCK = {
     "address", "article", "blockquote", "body", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol", "p", "pre", "section",
@@ -43,6 +44,8 @@ _ASIDE = re.compile(
     r"newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Of these, what readers wrote: it can be longer than the article.
+_TALK = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?=$|[\s_-])", re.IGNORECASE)
 
 
 @dataclass(eq=False)
@@ -55,6 +58,7 @@ class Node:
     link_chars: int = 0
     link_tags: int = 0
     density: float = 0.0
+    doubt: str = ""  # "aside" or "talk" if the element's name, or being a form, speaks against it
 
 
 def parse(page: str) -> Node:
@@ -92,12 +96,14 @@ def parse(page: str) -> Node:
                 here.children.append(Node(tag, here))
             continue
         named = " ".join("".join(x) for x in _NAMED.findall(found["attrs"]))
-        cut = tag in _CUT or (tag not in {"html", "body", "article", "main"} and bool(_ASIDE.search(named)))
+        cut = tag in _CUT
         if tag in _RAW:
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.IGNORECASE).search(page, at)
             at = close.end() if close else len(page)
             continue
         child = Node(tag + "-" * cut, here)
+        if tag == "form" or (tag not in {"html", "body"} and _ASIDE.search(named)):
+            child.doubt = "talk" if _TALK.search(named) else "aside"
         if not skip and not cut:
             here.children.append(child)
         skip += cut
@@ -136,6 +142,40 @@ def measure(root: Node) -> None:
             node.density = node.chars / max(node.tags, 1) * max(log(max(weight, 1.0)) / log(max(base, e)), 0.0)
 
 
+def cut_asides(root: Node) -> None:
+    """Cut off the elements in doubt, but not those around the article.
+
+    An element is around it if it holds most of the text in article and main elements, or most of
+    the page's text outside links together with a main heading. On pages without article and main
+    elements most of the text is enough. Readers' comments can be that much too, so they go first,
+    and without a heading stay only with nearly all of the text.
+    """
+    for doubt in ("talk", "aside"):
+        nodes = _in_order(root)
+        if not any(n.doubt == doubt for n in nodes):
+            continue
+        measure(root)
+        told: dict[Node, int] = {}
+        titled: dict[Node, bool] = {}
+        for node in reversed(nodes):
+            inner = [c for c in node.children if isinstance(c, Node)]
+            is_story = node.tag in ("article", "main") and not node.doubt
+            told[node] = node.chars - node.link_chars if is_story else sum(told[c] for c in inner)
+            titled[node] = node.tag == "h1" or any(titled[c] for c in inner)
+        text = root.chars - root.link_chars
+
+        def is_around(node: Node) -> bool:
+            own = node.chars - node.link_chars
+            alone = not told[root] and (doubt == "aside" or 10 * own > 9 * text)
+            return 2 * told[node] > told[root] or (2 * own > text and (titled[node] or alone))
+
+        for node in nodes:
+            node.children = [
+                c for c in node.children
+                if isinstance(c, str) or c.doubt != doubt or c.tag in ("article", "main") or is_around(c)
+            ]
+
+
 def _blocks(top: Node, threshold: float) -> list[str]:
     out: list[str] = []
     line: list[str] = []
@@ -171,6 +211,7 @@ def main_text(page: str) -> str:
     White space within a block is one space. A page without text gives an empty string.
     """
     root = parse(page)
+    cut_asides(root)
     measure(root)
     best = max(_in_order(root), key=lambda n: sum(c.density for c in n.children if isinstance(c, Node)))
     marked = [n for n in _in_order(root) if n.tag in ("article", "main") and 2 * n.chars > root.chars]
