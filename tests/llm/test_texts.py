@@ -75,6 +75,21 @@ def test_terms_that_occur_beside_one_address_only_are_sanitised(make_docs):
     assert got[20] == rows[20][1]
 
 
+def test_terms_in_a_fixed_phrase_are_sanitised(make_docs):
+    # Made-up names and addresses.
+    rng = random.Random(5)
+    text = lambda n: [f"w{rng.randint(0, 3000)}" for _ in range(n)]
+    rows = [(i, " ".join([*text(40), "Contact Zorbak at ann@example.org for details", *text(40)])) for i in range(30)]
+    base = [*text(100), "quibble bob@example.org", *text(100)]
+    for i in range(100, 200):  # near copies: each has one word of its own
+        at = rng.randrange(100)
+        rows.append((i, " ".join([*base[:at], f"own{i}", *base[at + 1 :]])))
+    rows += [(i, " ".join(["contact at for details", *text(60)])) for i in range(300, 700)]
+    got = {r.doc_id: r.text for r in personal_data.sanitise(make_docs(rows)).collect()}
+    assert all("Contact  at [EMAIL] for details" in got[i] for i in range(30))
+    assert all("quibble [EMAIL]" in got[i] for i in range(100, 200))
+
+
 def test_benchmark_leaks(make_docs, spark):
     rng = random.Random(3)
     text = lambda n: " ".join(rng.choices([f"t{i}" for i in range(900)], k=n))

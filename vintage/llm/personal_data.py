@@ -11,8 +11,9 @@ Two steps find what to sanitise:
    occurs nowhere else, 0 when it tells nothing. Terms above ``generalise_at`` are replaced by a
    label and those above ``remove_at`` removed, wherever they occur.
 
-A term needs the evidence of several different surroundings. Copies of one text repeat the same
-surroundings, so these are counted by their entropy, not by their number.
+A term needs the evidence of several different texts, be the phrase around the entity always the
+same. Copies and near copies count as one text: they agree in at least one of three min-hashes over
+their runs of three words.
 """
 
 from __future__ import annotations
@@ -106,26 +107,29 @@ def _surroundings(text: Column, span: Column) -> Column:
     return F.struct(_terms(left).alias("left"), _terms(right).alias("right"))
 
 
+def _sketch(runs: Column) -> Column:
+    """Three min-hashes of the hashed word runs of a text."""
+    least = [F.array_min(F.transform(runs, lambda run, salt=salt: F.xxhash64(run, F.lit(salt)))) for salt in range(3)]
+    return F.struct(*[value.alias(name) for name, value in zip("abc", least)])
+
+
 def revealing_terms(
-    found: DataFrame, contexts: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.97, surroundings: float = 4.0
+    found: DataFrame, contexts: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.97, different_texts: int = 4
 ) -> DataFrame:
     """(term, action) of the words that disclose an entity; ``action`` is generalise or remove.
 
-    ``contexts`` has one row per entity occurrence: (entity, words). ``surroundings`` is how many
-    equally frequent surroundings the evidence must amount to.
+    ``contexts`` has one row per entity occurrence: (id, entity, words, sketch). The evidence must
+    come from ``different_texts`` texts at least.
     """
-    beside = contexts.select(
-        "entity",
-        F.get("words.left", F.size("words.left") - 1).alias("before"),
-        F.get("words.right", F.lit(0)).alias("after"),
-        F.explode(F.array_distinct(F.concat("words.left", "words.right"))).alias("term"),
-    )
-    repeated = beside.groupBy("entity", "term", "before", "after").agg(F.count("*").alias("n"))
-    n = F.sum("n")
+    beside = contexts.select("entity", "sketch.*", F.explode(F.array_distinct(F.concat("words.left", "words.right"))).alias("term"))
+    n = F.sum("n").alias("n")
     pairs = (
-        repeated.groupBy("entity", "term")
-        .agg(n.alias("n_beside"), F.pow(F.lit(2.0), F.log2(n) - F.sum(F.col("n") * F.log2("n")) / n).alias("surroundings"))
-        .filter(F.col("surroundings") >= surroundings - 1e-9)
+        beside.groupBy("entity", "term", "a", "b", "c").agg(F.count("*").alias("n"))
+        # Of the texts that agree in one hash, one stays to be compared by the next.
+        .groupBy("entity", "term", "a").agg(F.min(F.struct("b", "c")).alias("text"), n)
+        .groupBy("entity", "term", "text.b").agg(F.min("text.c").alias("c"), n)
+        .groupBy("entity", "term").agg(F.count_distinct("c").alias("texts"), F.sum("n").alias("n_beside"))
+        .filter(F.col("texts") >= different_texts)
         .checkpoint()
     )
     small = pairs.count() <= BROADCAST_TERMS
@@ -184,7 +188,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     personal data has an empty list.
     """
     found = find_entities(docs, id_col, text_col)
-    narrow = found.select(
+    # Columns of their own, so that a text is split once and not once per word.
+    has_any = F.size("entities") > 0
+    found = found.withColumn("hashes", F.when(has_any, F.transform(F.split(F.lower("text"), _GAPS, -1), lambda w: F.xxhash64(w))))
+    runs = F.transform("hashes", lambda h, at: F.xxhash64(h, F.get("hashes", at + 1), F.get("hashes", at + 2)))
+    narrow = found.withColumn("runs", runs).select(
         "id",
         "text_hash",
         "entities",
@@ -192,8 +200,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             "entities",
             lambda s: F.struct(F.xxhash64(s["kind"], s["value"]).alias("entity"), _surroundings(F.col("text"), s).alias("words")),
         ).alias("contexts"),
+        _sketch(F.col("runs")).alias("sketch"),
     ).checkpoint()
-    contexts = narrow.select("id", F.explode("contexts").alias("c")).select("id", "c.entity", "c.words")
+    contexts = narrow.select("id", "sketch", F.explode("contexts").alias("c")).select("id", "c.entity", "c.words", "sketch")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     terms = revealing_terms(texts, contexts, **thresholds).checkpoint()
