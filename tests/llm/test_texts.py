@@ -183,6 +183,7 @@ LONG = "A sentence of the article that goes on for a while, with commas and more
             ]
         ),
         (f"<div class='ad'>{LONG}</div><article><h1>T</h1><p>Short.</p></article>", "T\n\nShort."),
+        (f"<body><article><h1>T</h1><p>{LONG}</p><p>{LONG}</p></article><p>{LONG}</p><p>(c)</p></body>", "\n\n".join(["T", *[LONG.strip()] * 3])),
         ("<div>" * 3000 + "deep" + "</div>" * 3000, "deep"),
         ("a < b <3 <!-- no --> c </x> <p title='>'>d", "a < b <3 c\n\nd"),
     ],

@@ -4,8 +4,9 @@ A page is read into a tree. Scripts, menus and the like are cut off first, then
 name says is no article, unless the article is in there. Every node
 then gets a density: its characters per tag, lowered by the part of them that is link text. The
 node whose children's densities add up to the most holds the article. On the way from it to the
-page's body the smallest density is the threshold: inside the article, boxes below it that are
-mostly links go as well.
+page's body the smallest density is the threshold: what lies beside the way and reaches it belongs
+to the article too, and inside the article, boxes below it that are mostly links go. An article or
+main element around the found node only widens the choice.
 """
 
 from __future__ import annotations
@@ -176,7 +177,14 @@ def cut_asides(root: Node) -> None:
             ]
 
 
-def _blocks(top: Node, threshold: float) -> list[str]:
+def _blocks(top: Node, article: Node, threshold: float, way: set[Node]) -> list[str]:
+    """The text blocks of ``top``; of the nodes on the ``way`` to the article only dense parts."""
+
+    def is_dense(part: Node | str) -> bool:
+        if isinstance(part, str):
+            return len(part.strip()) >= threshold
+        return part.density >= threshold and 2 * part.link_chars <= part.chars
+
     out: list[str] = []
     line: list[str] = []
 
@@ -192,7 +200,7 @@ def _blocks(top: Node, threshold: float) -> list[str]:
             end()
         elif isinstance(item, str):
             line.append(item)
-        elif item.tag in _BOX and item is not top and item.density < threshold and 2 * item.link_chars > item.chars:
+        elif item.tag in _BOX and item is not top and item not in way and item.density < threshold and 2 * item.link_chars > item.chars:
             end()
         else:
             if item.tag in _BLOCK:
@@ -200,7 +208,10 @@ def _blocks(top: Node, threshold: float) -> list[str]:
                 stack.append(None)
             elif item.tag in ("br", "td", "th"):
                 line.append(" ")
-            stack.extend(reversed(item.children))
+            parts = item.children
+            if item in way:
+                parts = [c for c in parts if c in way or c is article or is_dense(c)]
+            stack.extend(reversed(parts))
     end()
     return out
 
@@ -214,17 +225,21 @@ def main_text(page: str) -> str:
     cut_asides(root)
     measure(root)
     best = max(_in_order(root), key=lambda n: sum(c.density for c in n.children if isinstance(c, Node)))
-    marked = [n for n in _in_order(root) if n.tag in ("article", "main") and 2 * n.chars > root.chars]
-    if marked:  # the page says where its article is, and most of the text is there
-        best = max(marked, key=lambda n: (n.tag == "article", n.chars))
-    elif best.tag not in _BLOCK or best.tag == "p":
-        while best.parent is not None and (best.tag not in _BLOCK or best.tag == "p"):
-            best = best.parent
-    threshold, node = best.density, best
-    while node.parent is not None and node.tag != "body":
+    while best.parent is not None and (best.tag not in _BLOCK or best.tag == "p"):
+        best = best.parent
+    node = best
+    while node.parent is not None:
         node = node.parent
-        threshold = min(threshold, node.density)
-    return "\n\n".join(_blocks(best, threshold))
+        if node.tag in ("article", "main") and 2 * node.chars > root.chars:
+            best = node  # the page says where its article is, and most of the text is there
+            if node.tag == "article":
+                break
+    threshold, top, way = best.density, best, set()
+    while top.parent is not None and top.tag != "body":
+        top = top.parent
+        way.add(top)
+        threshold = min(threshold, top.density)
+    return "\n\n".join(_blocks(top, best, threshold, way))
 
 
 def extract_text(html: Column) -> Column:
