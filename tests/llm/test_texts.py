@@ -118,6 +118,9 @@ def test_benchmark_leaks(make_docs, spark):
         assert (r.n_words, r.n_hit, r["items"], r.contaminated) == want[r.doc_id], r
     near = decontaminate.find_matches(make_docs([(1, " ".join([*cut[:7], "odd", *cut[7:12]]))]), benchmark).collect()
     assert {(r["item"], r["kind"]) for r in near} <= {(0, "near")}
+    short = items[6].split()
+    near = decontaminate.find_matches(make_docs([(1, " ".join([*short[:6], "changed", *short[7:]]))]), benchmark.filter("item_id = 6")).collect()
+    assert [(r["item"], r["kind"]) for r in near] == [(6, "near")]
     assert decontaminate.contamination(make_docs([]), benchmark).count() == 0
     assert not any(r.contaminated for r in decontaminate.contamination(make_docs(rows), benchmark.limit(0)).collect())
 

@@ -4,7 +4,7 @@ A *window* is a run of ``width`` consecutive words of a benchmark item (an item
 words is one window). The search goes from rare to certain:
 
 1. count how often every benchmark word occurs in the documents;
-2. for each window take its two rarest words, and index only those: one posting
+2. for each window take the two rarest of its words that do occur, and index only those: one posting
    (word, document, position) per occurrence;
 3. shift postings by the word's place in the item. Two rare words of an item that agree on the
    shift point to a phrase; two that nearly agree, to a *proximity* match;
@@ -55,7 +55,7 @@ def benchmark_items(benchmark: DataFrame, id_col: str = "item_id", text_col: str
 def rarest_words(docs: DataFrame, items: DataFrame, width: int, small: bool) -> DataFrame:
     """The index terms: (word, item, place, item_size), the two rarest words of every window.
 
-    Windows holding a word that no document has cannot occur and give no terms.
+    Words that no document has are passed over: their window can't occur as a phrase, but nearly.
     """
     hint = F.broadcast if small else (lambda side: side)
     placed = items.select(
@@ -83,7 +83,8 @@ def rarest_words(docs: DataFrame, items: DataFrame, width: int, small: bool) ->
     by_count = F.array_sort(F.transform("window", lambda x: F.struct(x["n"].alias("n"), x["place"].alias("place"), x["word"].alias("word"))))
     return (
         windows.select("item", "item_size", by_count.alias("window"))
-        .filter(F.col("window")[0]["n"] > 0)
+        .withColumn("window", F.filter("window", lambda x: x["n"] > 0))
+        .filter(F.size("window") >= F.least("item_size", F.lit(2)))
         .select("item", "item_size", F.explode(F.slice("window", 1, 2)).alias("x"))
         .select("x.word", "item", "x.place", "item_size")
         .distinct()
