@@ -3,8 +3,9 @@
 Short texts are encoded where they are read. Texts longer than ``part_chars`` are cut into parts
 that are dealt out over the cluster and encoded side by side, then put together again. A cut may
 only fall where the split pattern always ends a match, whatever precedes it: between a printable
-character and the white space after it. Each part is therefore looked up in an overlap with the
-next one, up to the first such place, and its ids equal those of the uncut text.
+character and the space or line feed after it. Each part therefore reaches up to the first such
+place, nothing overlaps, and the ids equal those of the uncut text. What has no such place stays in
+one part, however long it is.
 
 Token ids are kept as bytes, four per id, little-endian.
 """
