@@ -7,6 +7,8 @@ per document: counts, flags, and hashes of long results.
 from __future__ import annotations
 
 import os
+import posixpath
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,11 @@ from vintage.llm import (
     repeated_passages,
     simhash,
     token_counts,
+    warc,
     web_text,
 )
 from vintage.session import ship_package
+from vintage.sources.tables import shared_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -149,3 +153,20 @@ def piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     ship_package(spark)
     docs = _table(spark, data_dir, "documents")
     return docs.select("doc_id", token_counts.count_pieces(F.col("text"), byte_ranks(tokenizer_dir)).alias("n_tokens"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as it reads back from WARC archives written to the shared folder."""
+    ship_package(spark)
+    folder = posixpath.join(shared_dir(spark), "vintage", "archives", uuid4().hex)
+    pages = _table(spark, data_dir, "pages")
+    warc.write_archive(pages, folder)
+    id_type = pages.schema["page_id"].dataType
+    return warc.captures(warc.read_records(spark, folder)).select(
+        warc.page_id(F.col("record_id")).cast(id_type).alias("page_id"),
+        F.col("payload_bytes").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        F.col("type").alias("record_type"),
+        warc.page_id(F.col("refers_to")).cast(id_type).alias("refers_to"),
+        F.size("concurrent").alias("n_concurrent"),
+    )
