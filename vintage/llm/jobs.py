@@ -21,7 +21,9 @@ from vintage.llm import (
     quality,
     repeated_lines,
     repeated_passages,
+    search,
     simhash,
+    token_alignment,
     token_counts,
     warc,
     web_text,
@@ -170,3 +172,26 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         warc.page_id(F.col("refers_to")).cast(id_type).alias("refers_to"),
         F.size("concurrent").alias("n_concurrent"),
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    ship_package(spark)
+    return search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, with a hash of the groups."""
+    ship_package(spark)
+    docs = _table(spark, data_dir, "documents")
+    found = token_alignment.align(docs, token_alignment.read_tokenizers(tokenizer_dir)).select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "n_groups",
+        F.when(F.col("aligned"), F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+        "pairs",
+        "times",
+    )
+    counted = token_alignment.with_link_counts(found)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

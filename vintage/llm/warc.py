@@ -24,8 +24,9 @@ LEAST_REVISIT_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID_PREFIX = "urn:page:"
 _END = "\r\n\r\n"
-#: Where one record ends and the next begins, unless a payload holds these bytes too.
-_BETWEEN = f"{_END}WARC/"
+#: What every record begins with. Archives are cut here; a header or payload may hold it too. Spark's line
+#: reader can miss a separator whose beginning occurs in it again, such as one that starts with line ends.
+_BEGIN = "WARC/"
 _COLUMNS = {
     "record_id": "string",
     "type": "string",
@@ -163,30 +164,34 @@ def _row(headers: dict[str, list[str]], block: bytes) -> dict:
 
 
 def joined_records(pieces: Iterator[tuple[int, bytes]]) -> Iterator[dict]:
-    """The records of archives that were cut at every :data:`_BETWEEN`.
+    """The records of archives that were cut at every :data:`_BEGIN`.
 
-    ``pieces`` are (file, bytes) in the order of the files. A payload may hold the same bytes, so a
-    record takes pieces until it has the length that its header states. One that a file ends within is
-    returned as far as it goes.
+    ``pieces`` are (file, bytes) in the order of the files. As headers and payloads may hold the same
+    bytes, a record takes pieces until it has the length that its header states. One that a file ends within
+    is returned as far as it goes.
     """
-    file, held, missing = None, [], 0
-    for source, piece in pieces:
-        if held and source == file and missing > 0:
-            held.append(_BETWEEN.encode() + piece)
-            missing -= len(held[-1])
-            continue
-        if held:
-            yield _finished(held)
-        file, held = source, [piece]
-        _, block, length = parse_record(piece)
-        missing = length - len(block)
-    if held:
-        yield _finished(held)
+    end = _END.encode()
+    # How much of the block is still to come; None within the header.
+    file, held, missing = None, [], None
 
+    def finished() -> Iterator[dict]:
+        record = b"".join(held)
+        if end in record:
+            headers, block, length = parse_record(record)
+            yield _row(headers, block[:length])
 
-def _finished(held: list[bytes]) -> dict:
-    headers, block, length = parse_record(b"".join(held))
-    return _row(headers, block[:length])
+    for source, piece in pieces:
+        if source == file and (missing is None or missing > 0):
+            held.append(_BEGIN.encode() + piece)
+        else:
+            yield from finished()
+            file, held, missing = source, [piece], None
+        if missing is not None:
+            missing -= len(held[-1])
+        elif end in (record := b"".join(held)):
+            _, block, length = parse_record(record)
+            missing = length - len(block)
+    yield from finished()
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -215,7 +220,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    pieces = spark.read.option("lineSep", _BETWEEN).text(path)
+    pieces = spark.read.option("lineSep", _BEGIN).text(path)
     pieces = pieces.select(F.xxhash64(F.input_file_name()).alias("file"), F.col("value").cast("binary").alias("piece"))
     return pieces.mapInArrow(records, ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items()))
 
