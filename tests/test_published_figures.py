@@ -6,6 +6,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from vintage.operators import arima
 from vintage.operators import series as ser
 from vintage.operators import stationarity as st
 from vintage.operators.regression import compare_autoregressions, fitted_values, residual_sum_of_squares
@@ -53,3 +54,13 @@ def test_ar2_residual_sum_of_squares_of_the_airline_series(spark):
     fitted = fitted_values(x, models.where("p = 2"), ["series_id"], "month", "x")
     (total,) = residual_sum_of_squares(x, fitted, ["series_id"], "month", "x").collect()
     assert total.rss == pytest.approx(got[2].rss)
+
+
+def test_arima_models_of_the_airline_series(spark):
+    rows = [("air", dt.date(1949 + i // 12, i % 12 + 1, 1), float(v)) for i, v in enumerate(AIRLINE)]
+    df = spark.createDataFrame(rows, "series_id string, month date, passengers double")
+    got = {(r.p, r.d, r.q): r for r in arima.arima_models(df, ["series_id"], "month", "passengers").collect()}
+    assert got[2, 1, 0].rss == pytest.approx(1.502, abs=1e-3)
+    best = got[1, 1, 1]
+    assert best["rank"] == 1 and best.rss == pytest.approx(1.45, abs=0.01)
+    assert best.ar[0] == pytest.approx(-0.58, abs=0.01) and best.ma[0] == pytest.approx(0.85, abs=0.01)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vintage.functions.stats import exp_transform, positive_log
+from vintage.operators.long_series import running_totals
 
 
 def by_series(keys: Sequence[str]) -> WindowSpec:
@@ -29,7 +30,12 @@ def in_order(keys: Sequence[str], time: str) -> WindowSpec:
 
 
 def as_series(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Select a panel's key, time and value columns and add its 1-based ``position``."""
+    """Select a panel's key, time and value columns and add its 1-based ``position``.
+
+    Without ``keys`` all rows are one series, which is numbered by many tasks.
+    """
+    if not keys:
+        return running_totals(df.select(time, value), [F.col(time)], value).drop("total")
     return df.select(*keys, time, value, F.row_number().over(in_order(keys, time)).alias("position"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vintage.functions.dates import month_label
 from vintage.functions.money import round_money
 from vintage.operators import accounts as acct
-from vintage.operators import cohorts, ledger_checks
+from vintage.operators import arima, cohorts, ledger_checks, long_series
 from vintage.operators import series as ser
 from vintage.operators import stationarity as st
 from vintage.sources.ledger import REPORT_COLUMNS, current_ledger, ledger_as_of, ledger_then_and_now, read_ledger
@@ -235,3 +235,16 @@ def account_monthly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and lifetime value by months since first payment, over all cohorts old enough."""
     return cohorts.ltv_curve(cohorts.cohort_activity(cohorts.account_facts(ledger(spark, data_dir))))
+
+
+def revenue_series_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tier's monthly revenue rebuilt from the ARIMA model that fits its logs best."""
+    return arima.arima_reconstruction(revenue_series_panel(spark, data_dir), ["tier"], "month", "revenue")
+
+
+def ledger_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current payment numbered in date order, with the company's revenue up to and including it."""
+    payments = ledger(spark, data_dir).select("payment_id", "account_id", "payment_date", "payment_usd")
+    order = [F.col("payment_date").asc_nulls_last(), F.col("payment_id").asc()]
+    numbered = long_series.running_totals(payments, order, "payment_usd", total="running_usd")
+    return numbered.select("position", *payments.columns, F.col("running_usd").cast("decimal(38,6)").alias("running_usd"))

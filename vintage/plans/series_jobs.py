@@ -7,8 +7,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vintage.operators import arima, seasonal
 from vintage.operators import correlation as corr
-from vintage.operators import seasonal
 from vintage.operators import series as ser
 from vintage.operators import stationarity as st
 from vintage.operators.regression import ar2_least_squares, compare_autoregressions
@@ -153,6 +153,21 @@ def series_regression_comparison(spark: SparkSession, data_dir: str) -> DataFram
     return compare_autoregressions(log_diff_rows(spark, data_dir), KEYS, TIME, "x")
 
 
+def series_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three ARIMA models of every series with their coefficients, ranked by residual sum of squares."""
+    return arima.arima_models(panel(spark, data_dir), KEYS, TIME, VALUE)
+
+
+def series_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and fitted log-differences of every month under each of the three ARIMA models."""
+    return arima.fit_table(panel(spark, data_dir), KEYS, TIME, VALUE)
+
+
+def series_arima_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every series rebuilt from its best ARIMA model, in original units."""
+    return arima.arima_reconstruction(panel(spark, data_dir), KEYS, TIME, VALUE)
+
+
 def series_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, yearly cycle, seasonally adjusted counts and remainder of every series."""
     return seasonal.decompose(panel(spark, data_dir), KEYS, TIME, VALUE)
