@@ -14,6 +14,7 @@ from vintage.operators import stationarity as st
 from vintage.operators.regression import ar2_least_squares, compare_autoregressions
 from vintage.sources.panel import current_panel, read_monthly_counts
 from vintage.sources.tables import read_table, table_path, write_table
+from vintage.streaming.jobs import merge_panel, read_panel
 
 KEYS = ["series_id"]
 TIME = "month"
@@ -41,8 +42,10 @@ def log_diff_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_panel_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current count per series and month."""
-    return panel(spark, data_dir)
+    """Merge the delivered counts into the panel table and return it: one current count per series and month."""
+    log = table_path(spark, "series_panel_current", data_dir)
+    merge_panel(spark, raw_counts(spark, data_dir), log)
+    return read_panel(spark, log)
 
 
 def series_log_transform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,24 +38,6 @@ def table_path(spark: SparkSession, name: str, source: str | None = None) -> str
     return posixpath.join(*parts)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder holding table data (a data file or partition folder).
-
-    Dynamic partition overwrites leave no ``_SUCCESS`` marker, so the check looks for any
-    entry that is not hidden (hidden names start with ``_`` or ``.``).
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            return True
-    return False
-
-
 def write_table(
     df: DataFrame,
     path: str,

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,8 +22,8 @@ from vintage.functions.dates import month_start
 from vintage.operators import cohorts
 from vintage.sources.csv_files import CSV_FILES_SCHEMA, csv_records, latest_files, rejected_records, series_from_records
 from vintage.sources.ledger import LEDGER_SCHEMA, REPORT_COLUMNS, latest_version
-from vintage.sources.panel import COUNTS_SCHEMA
-from vintage.streaming.delivery_log import append, next_number, read_current, read_log
+from vintage.sources.panel import COUNTS_SCHEMA, current_panel
+from vintage.streaming.delivery_log import append, next_number, read_batch, read_current, read_log, write_snapshot
 
 PAYMENT_SCHEMA = T.StructType([f for f in LEDGER_SCHEMA if f.name in REPORT_COLUMNS])
 CHANGE_SCHEMA = (
@@ -35,6 +37,10 @@ CHANGE_SCHEMA = (
 FILE_SCHEMA = T.StructType().add("file_name", "string").add("file_id", "long").add("received_at", "timestamp_ntz")
 SERIES_SCHEMA = T.StructType().add("file_name", "string").add("month", "date").add("passengers", "long").add("file_id", "long")
 REJECT_SCHEMA = T.StructType().add("file_name", "string").add("line_no", "integer").add("line", "string").add("file_id", "long")
+#: The changes are added up in a snapshot after so many batches.
+SNAPSHOT_EVERY = 10
+#: Folders that the series of a panel table are dealt over.
+PANEL_BUCKETS = 64
 PERIOD_SCHEMA = T.StructType().add("period", "timestamp_ntz").add("n", "long")
 
 
@@ -73,20 +79,48 @@ def stream_log(
     return run_stream(file_stream(spark, source, schema, max_files), lambda batch, n: append(spark, batch, log, n), checkpoint)
 
 
+def near_ids(rows: DataFrame, column: str, slots: int = 64) -> Column:
+    """A condition that holds for all ids in ``rows`` and few others: at most ``slots`` ranges.
+
+    Ids that are given out in order arrive close together, so the condition lets a reader skip most files of a
+    log by their smallest and greatest id.
+    """
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.lit(False)
+    width = (high - low) // slots + 1
+    taken = sorted(r[0] for r in rows.select(F.floor((F.col(column) - low) / width)).distinct().collect() if r[0] is not None)
+    starts = [s for s in taken if s - 1 not in taken]
+    ends = [s for s in taken if s + 1 not in taken]
+    ranges = [F.col(column).between(low + s * width, low + (e + 1) * width - 1) for s, e in zip(starts, ends, strict=True)]
+    return reduce(or_, ranges)
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("account_id", "payment_month").agg(
+        F.sum("usd").cast("decimal(38,6)").alias("usd"), F.sum("amounts").alias("amounts"), F.sum("payments").alias("payments")
+    )
+
+
 def cohort_report_updater(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
-    """Micro-batch handler keeping what the cohort report needs under ``root``.
+    """Micro-batch handler that keeps the cohort report under ``root`` up to date.
 
     ``payments`` logs the deliveries. ``changes`` logs what each batch adds to or takes from the
     account-months, found by comparing the batch's payments before and after it; a payment moved to
-    another account or month changes both. The report adds the changes up.
+    another account or month changes both. After each batch the changes are added up and the report is
+    published as the latest batch of ``reports``.
     """
-    payments, changes = posixpath.join(root, "payments"), posixpath.join(root, "changes")
+    payments, changes, reports = (posixpath.join(root, name) for name in ("payments", "changes", "reports"))
 
     def handle(batch: DataFrame, number: int) -> None:
-        rows = batch.select(*REPORT_COLUMNS)
-        append(spark, rows, payments, number)
-        known = read_log(spark, payments, PAYMENT_SCHEMA, before=number).join(
-            rows.select("payment_id").distinct(), "payment_id", "left_semi"
+        # Sorted, so that each file holds a narrow range of ids.
+        arrived = batch.select(*REPORT_COLUMNS).repartitionByRange("payment_id").sortWithinPartitions("payment_id")
+        append(spark, arrived, payments, number)
+        rows = read_batch(spark, payments, number)
+        known = (
+            read_log(spark, payments, PAYMENT_SCHEMA, before=number)
+            .where(near_ids(rows, "payment_id"))
+            .join(rows.select("payment_id").distinct(), "payment_id", "left_semi")
         )
         before = latest_version(known, ["payment_id"], "loaded_at", REPORT_COLUMNS)
         after = latest_version(before.unionByName(rows), ["payment_id"], "loaded_at", REPORT_COLUMNS)
@@ -103,21 +137,22 @@ def cohort_report_updater(spark: SparkSession, root: str) -> Callable[[DataFrame
             .where("usd != 0 or amounts != 0 or payments != 0")
         )
         append(spark, change, changes, number)
+        append(spark, _report(read_log(spark, changes, CHANGE_SCHEMA, before=number + 1)), reports, number)
+        if number % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+            write_snapshot(_summed(read_log(spark, changes, CHANGE_SCHEMA, before=number + 1)), changes, number)
 
     return handle
 
 
-def read_cohort_report(spark: SparkSession, root: str) -> DataFrame:
-    """The report over everything :func:`cohort_report_updater` has taken in, sorted."""
-    sums = (
-        read_log(spark, posixpath.join(root, "changes"), CHANGE_SCHEMA)
-        .groupBy("account_id", "payment_month")
-        .agg(F.sum("usd").alias("usd"), F.sum("amounts").alias("amounts"), F.sum("payments").alias("payments"))
-        .where("payments > 0")
-    )
+def _report(changes: DataFrame) -> DataFrame:
+    sums = _summed(changes).where("payments > 0")
     months = sums.select("account_id", "payment_month", F.when(F.col("amounts") > 0, F.col("usd")).alias("monthly_usd"), "payments")
-    activity = cohorts.cohort_activity(cohorts.account_month_facts(months))
-    return cohorts.sort_report(cohorts.report_from_activity(activity))
+    return cohorts.report_from_activity(cohorts.cohort_activity(cohorts.account_month_facts(months)))
+
+
+def read_cohort_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report that :func:`cohort_report_updater` published last, sorted."""
+    return cohorts.sort_report(read_batch(spark, posixpath.join(root, "reports")))
 
 
 def stream_cohort_report(
@@ -130,10 +165,14 @@ def stream_cohort_report(
 def ingest_csv_files(spark: SparkSession, files: DataFrame, root: str, number: int | None = None) -> None:
     """Parse delivered CSV files and log their series, rejected records and arrival.
 
-    Each body is read once. Which of several files with one name counts is decided on reading.
+    Files whose id is logged already are passed over, so that ingesting them again stores nothing. Each new
+    body is read once. Which of several files with one name counts is decided on reading.
     """
     number = next_number(spark, posixpath.join(root, "files")) if number is None else number
-    latest = latest_files(files).checkpoint()
+    known = read_log(spark, posixpath.join(root, "files"), FILE_SCHEMA).select("file_id").distinct()
+    latest = latest_files(files.join(known, "file_id", "left_anti").select(*files.columns)).checkpoint()
+    if latest.isEmpty():
+        return
     records = csv_records(latest)
     ids = latest.select("file_name", "file_id")
     append(spark, series_from_records(records).join(ids, "file_name"), posixpath.join(root, "series"), number)
@@ -167,8 +206,8 @@ def stream_csv_files(spark: SparkSession, source: str, root: str, checkpoint: st
 def merge_in_batches(spark: SparkSession, raw: DataFrame, root: str, period: str = "year") -> list[str]:
     """Add raw ledger deliveries to the payments log, one ``period`` of load time per batch.
 
-    How many rows a period had is noted after its batch is written; a period that has grown since
-    is added again, which changes nothing for the rows already there. Returns the periods added.
+    How many rows a period had is noted after its batch is written. Of a period that has grown since,
+    only the deliveries that the log lacks are added. Returns the periods added.
     """
     log, notes = posixpath.join(root, "payments"), posixpath.join(root, "periods")
     start = F.date_trunc(period, "loaded_at").cast("timestamp_ntz").alias("period")
@@ -180,7 +219,12 @@ def merge_in_batches(spark: SparkSession, raw: DataFrame, root: str, period: str
             continue
         first = F.lit(row["period"])
         end = first + F.expr(f"interval 1 {period}")
-        append(spark, raw.where((F.col("loaded_at") >= first) & (F.col("loaded_at") < end)), log, next_number(spark, log))
+        inside = (F.col("loaded_at") >= first) & (F.col("loaded_at") < end)
+        new = raw.where(inside)
+        if row["period"] in noted:
+            stored = read_log(spark, log, LEDGER_SCHEMA).where(inside).select("payment_id", "loaded_at")
+            new = new.join(stored, ["payment_id", "loaded_at"], "left_anti").select(*raw.columns)
+        append(spark, new, log, next_number(spark, log))
         append(spark, spark.createDataFrame([tuple(row)], PERIOD_SCHEMA).coalesce(1), notes, next_number(spark, notes))
         added.append(row["period"].date().isoformat())
     return added
@@ -194,3 +238,25 @@ def read_payments(spark: SparkSession, log: str) -> DataFrame:
 def read_panel(spark: SparkSession, log: str) -> DataFrame:
     """The current count of every series and month in the log."""
     return read_current(spark, log, COUNTS_SCHEMA, ["series_id", "month"], "loaded_at")
+
+
+def merge_panel(spark: SparkSession, raw: DataFrame, log: str) -> int:
+    """Merge monthly count deliveries into the panel table at ``log``; returns how many counts are new.
+
+    Only counts that are newer than the table's are stored, so an old delivery that comes late changes nothing.
+    The table is partitioned by a hash of the series, which a reader of one series can filter on as ``bucket``.
+    """
+    key = ["series_id", "month"]
+    stored = read_panel(spark, log).select(*key, F.col("loaded_at").alias("stored_at"))
+    newer = F.col("stored_at").isNull() | (F.col("loaded_at") > F.col("stored_at"))
+    new = current_panel(raw).join(stored, key, "left").where(newer).select(*COUNTS_SCHEMA.names).checkpoint()
+    n = new.count()
+    if n:
+        dealt = new.withColumn("bucket", panel_bucket(F.col("series_id"))).repartition("bucket").sortWithinPartitions(*key)
+        append(spark, dealt, log, next_number(spark, log), partition_by=["bucket"])
+    return n
+
+
+def panel_bucket(series: Column) -> Column:
+    """The partition of the panel table that holds ``series``."""
+    return F.pmod(F.xxhash64(series), F.lit(PANEL_BUCKETS)).cast("int")
