@@ -18,6 +18,8 @@ their runs of three words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +37,13 @@ PATTERNS = {
 #: A word, for terms: letters and digits.
 _GAPS = r"[^\p{L}\p{N}]+"
 _BYTE = r"0*([0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+#: How far from an entity a word may stand, in characters, to count as beside it.
 CONTEXT_CHARS = 80
+#: Fewest letters of a revealing term. Shorter words are mostly particles.
+LEAST_LETTERS = 3
 BROADCAST_TERMS = 100_000
+_BLOCK = 256
+_CHUNK_CHARS = 4096
 _SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
@@ -51,29 +58,71 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once: in a lambda, an expression is computed for every element."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """All running results of ``combine`` over an array: ``[a, a·b, a·b·c, …]``.
+
+    An array that grows in a fold is copied for every element, so it is done in blocks, then over blocks.
+    """
+
+    def run(part: Column) -> Column:
+        grown = lambda done, x: F.concat(done, F.array(F.coalesce(combine(F.get(done, F.size(done) - 1), x), x)))
+        return F.aggregate(part, F.array().cast("array<int>"), grown)
+
+    def joined(blocks: Column) -> Column:
+        def moved(totals: Column) -> Column:
+            return F.transform(
+                blocks, lambda block, i: F.transform(block, lambda x: F.coalesce(combine(F.get(totals, i - 1), x), x))
+            )
+
+        return F.flatten(_with(run(F.transform(blocks, lambda block: F.element_at(block, -1))), moved))
+
+    def cut(x: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(x) - 1) / _BLOCK).cast("int")), lambda i: run(F.slice(x, i * _BLOCK + 1, _BLOCK)))
+
+    return _with(values, lambda x: F.when(F.size(x) > 0, _with(cut(x), joined)).otherwise(x))
+
+
+def _added(a: Column, b: Column) -> Column:
+    return a + b
+
+
+def _later(a: Column, b: Column) -> Column:
+    return F.when(a.isNotNull(), F.greatest(a, b))
+
+
+def _earlier(a: Column, b: Column) -> Column:
+    return F.when(a.isNotNull(), F.least(a, b))
+
+
+def _chunks(text: Column) -> Column:
+    """``text`` in pieces, for :func:`_between`: reading at a place far into a text passes over all before it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), F.lit(0))
+
+
+def _between(chunks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` up to ``end`` of the text that ``chunks`` were cut from."""
+    first = F.floor(start / _CHUNK_CHARS).cast("int")
+    several = F.slice(chunks, first + 1, F.floor(end / _CHUNK_CHARS).cast("int") - first + 1)
+    return F.substr(F.array_join(several, ""), start % _CHUNK_CHARS + 1, end - start)
+
+
 def _located(text: Column, pattern: Column, matches: Column, kind: str) -> Column:
     """Where the ``matches`` of ``pattern`` lie in ``text``: what is between them tells."""
-    gaps = F.transform(F.split(text, pattern, -1), lambda g: F.length(g))
-    numbered = F.transform(matches, lambda value, i: F.struct(F.get(gaps, i).alias("gap"), value.alias("value")))
-    placed = F.aggregate(
-        numbered,
-        F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")),
-        lambda acc, m: F.struct(
-            (acc["at"] + m["gap"] + F.length(m["value"])).alias("at"),
-            F.concat(
-                acc["spans"],
-                F.array(
-                    F.struct(
-                        F.lit(kind).alias("kind"),
-                        (acc["at"] + m["gap"]).alias("start"),
-                        (acc["at"] + m["gap"] + F.length(m["value"])).alias("end"),
-                        m["value"].alias("value"),
-                    )
-                ),
-            ).cast(_SPAN).alias("spans"),
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+    ends = _scan(F.zip_with(gaps, matches, lambda gap, value: F.length(gap) + F.length(value)), _added)
+    placed = F.zip_with(
+        matches,
+        ends,
+        lambda value, end: F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
         ),
-    )["spans"]
-    return F.when(F.size(matches) > 0, placed).otherwise(F.array().cast(_SPAN))
+    )
+    return F.when(F.size(matches) > 0, placed.cast(_SPAN)).otherwise(F.array().cast(_SPAN))
 
 
 def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -94,17 +143,17 @@ def find_entities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return rows.select("id", F.xxhash64("text").alias("text_hash"), "text", F.concat(*spans).alias("entities"))
 
 
-def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), _GAPS, -1), lambda w: F.length(w) >= 3)
+def _terms(text: Column, least_letters: int) -> Column:
+    return F.filter(F.split(F.lower(text), _GAPS, -1), lambda w: F.length(w) >= least_letters)
 
 
-def _surroundings(text: Column, span: Column) -> Column:
+def _surroundings(chunks: Column, span: Column, context_chars: int, least_letters: int) -> Column:
     """The words beside ``span``; those cut off at the far ends are left out."""
-    left = F.substr(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
-    left = F.when(span["start"] > CONTEXT_CHARS, F.regexp_replace(left, r"^\S*", "")).otherwise(left)
-    right = F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
-    right = F.when(F.length(right) == CONTEXT_CHARS, F.regexp_replace(right, r"\S*$", "")).otherwise(right)
-    return F.struct(_terms(left).alias("left"), _terms(right).alias("right"))
+    left = _between(chunks, F.greatest(span["start"] - context_chars, F.lit(0)), span["start"])
+    left = F.when(span["start"] > context_chars, F.regexp_replace(left, r"^\S*", "")).otherwise(left)
+    right = _between(chunks, span["end"], span["end"] + context_chars)
+    right = F.when(F.length(right) == context_chars, F.regexp_replace(right, r"\S*$", "")).otherwise(right)
+    return F.struct(_terms(left, least_letters).alias("left"), _terms(right, least_letters).alias("right"))
 
 
 def _sketch(runs: Column) -> Column:
@@ -114,7 +163,12 @@ def _sketch(runs: Column) -> Column:
 
 
 def revealing_terms(
-    found: DataFrame, contexts: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.97, different_texts: int = 4
+    found: DataFrame,
+    contexts: DataFrame,
+    generalise_at: float = 0.9,
+    remove_at: float = 0.97,
+    different_texts: int = 4,
+    least_letters: int = LEAST_LETTERS,
 ) -> DataFrame:
     """(term, action) of the words that disclose an entity; ``action`` is generalise or remove.
 
@@ -135,7 +189,7 @@ def revealing_terms(
     small = pairs.count() <= BROADCAST_TERMS
     wanted = pairs.select("term").distinct()
     totals = (
-        found.select(F.explode(_terms(F.col("text"))).alias("term"))
+        found.select(F.explode(_terms(F.col("text"), least_letters)).alias("term"))
         .join(F.broadcast(wanted) if small else wanted, "term", "left_semi")
         .groupBy("term")
         .agg(F.count("*").alias("n_term"))
@@ -155,10 +209,10 @@ def revealing_terms(
     )
 
 
-def _term_spans(found: DataFrame, terms: DataFrame, small: bool) -> DataFrame:
+def _term_spans(found: DataFrame, terms: DataFrame, small: bool, least_letters: int) -> DataFrame:
     """(id, text_hash, terms): the spans of revealing terms in the documents that have any."""
     holders = (
-        found.select("id", "text_hash", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+        found.select("id", "text_hash", F.explode(F.array_distinct(_terms(F.col("text"), least_letters))).alias("term"))
         .join(F.broadcast(terms) if small else terms, "term")
         .groupBy("id", "text_hash", "action")
         .agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("any_of"))
@@ -180,17 +234,44 @@ def _term_spans(found: DataFrame, terms: DataFrame, small: bool) -> DataFrame:
     return spans.groupBy("id", "text_hash").agg(F.flatten(F.collect_list(acted)).alias("terms"))
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **thresholds: float) -> DataFrame:
+def _outside(entities: Column, terms: Column) -> Column:
+    """The ``terms`` that overlap none of the ``entities``, by start."""
+    far = F.lit(2**31 - 1)
+    is_term = lambda s: s["kind"] == "term"
+    in_order = F.array_sort(F.concat(entities, terms), lambda a, b: a["start"] - b["start"])
+
+    def kept(spans: Column) -> Column:
+        before = _scan(F.transform(spans, lambda s: F.when(is_term(s), 0).otherwise(s["end"])), _later)
+        after = F.reverse(_scan(F.reverse(F.transform(spans, lambda s: F.when(is_term(s), far).otherwise(s["start"]))), _earlier))
+        room = F.zip_with(before, after, lambda b, a: F.struct(b.alias("from"), a.alias("to")))
+        free = lambda s, r: F.when(is_term(s) & (r["from"] <= s["start"]) & (r["to"] >= s["end"]), s)
+        return F.filter(F.zip_with(spans, room, free), lambda s: s.isNotNull())
+
+    return F.when(F.size(terms) > 0, _with(in_order, kept)).otherwise(F.array().cast(_SPAN))
+
+
+def find_personal_data(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    context_chars: int = CONTEXT_CHARS,
+    least_letters: int = LEAST_LETTERS,
+    **thresholds: float,
+) -> DataFrame:
     """One row per document: id, text_hash and spans (kind, start, end, value).
 
     Entities come first, by kind and start, then revealing terms (kind ``term``; their value is
     the action, ``generalise`` or ``remove``) outside the entities, by start. A document without
     personal data has an empty list.
+
+    A revealing term has ``least_letters`` letters or more, and stands at most ``context_chars`` characters from
+    the entities it gives away; it is then found wherever it occurs. ``thresholds`` are those of
+    :func:`revealing_terms`.
     """
     found = find_entities(docs, id_col, text_col)
     # Columns of their own, so that a text is split once and not once per word.
     has_any = F.size("entities") > 0
-    found = found.withColumn("hashes", F.when(has_any, F.transform(F.split(F.lower("text"), _GAPS, -1), lambda w: F.xxhash64(w))))
+    found = found.withColumn("chunks", F.when(has_any, _chunks(F.col("text")))).withColumn("hashes", F.when(has_any, F.transform(F.split(F.lower("text"), _GAPS, -1), lambda w: F.xxhash64(w))))
     runs = F.transform("hashes", lambda h, at: F.xxhash64(h, F.get("hashes", at + 1), F.get("hashes", at + 2)))
     narrow = found.withColumn("runs", runs).select(
         "id",
@@ -198,22 +279,21 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "entities",
         F.transform(
             "entities",
-            lambda s: F.struct(F.xxhash64(s["kind"], s["value"]).alias("entity"), _surroundings(F.col("text"), s).alias("words")),
+            lambda s: F.struct(
+                F.xxhash64(s["kind"], s["value"]).alias("entity"),
+                _surroundings(F.col("chunks"), s, context_chars, least_letters).alias("words"),
+            ),
         ).alias("contexts"),
         _sketch(F.col("runs")).alias("sketch"),
     ).checkpoint()
     contexts = narrow.select("id", "sketch", F.explode("contexts").alias("c")).select("id", "c.entity", "c.words", "sketch")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    terms = revealing_terms(texts, contexts, **thresholds).checkpoint()
-    term_spans = _term_spans(texts, terms, terms.count() <= BROADCAST_TERMS)
-    outside = F.filter(
-        F.coalesce("terms", F.array().cast(_SPAN)),
-        lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])),
-    )
-    by_start = F.array_sort(outside, lambda a, b: a["start"] - b["start"])
+    terms = revealing_terms(texts, contexts, least_letters=least_letters, **thresholds).checkpoint()
+    term_spans = _term_spans(texts, terms, terms.count() <= BROADCAST_TERMS, least_letters)
+    outside = _outside(F.col("entities"), F.coalesce("terms", F.array().cast(_SPAN)))
     return narrow.join(term_spans, ["id", "text_hash"], "left").select(
-        F.col("id").alias(id_col), "text_hash", F.concat("entities", by_start).alias("spans")
+        F.col("id").alias(id_col), "text_hash", F.concat(F.col("entities"), outside).alias("spans")
     )
 
 
@@ -222,17 +302,21 @@ def redact(text: Column, spans: Column) -> Column:
     ``[EMAIL]``, removed terms nothing. Of overlapping spans the first one's label stands for all."""
     ordered = F.array_sort(spans, lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
     label = lambda s: F.when(s["value"].eqNullSafe("remove") & (s["kind"] == "term"), "").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-    return F.aggregate(
-        ordered,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["out"])
-            .otherwise(F.concat(acc["out"], F.substr(text, acc["at"] + 1, s["start"] - acc["at"]), label(s)))
-            .alias("out"),
-        ),
-        lambda acc: F.concat(acc["out"], F.substr(text, acc["at"] + 1, F.length(text))),
+
+    def pieces(x: Column) -> Column:
+        """What is left before each span, with the span's label, and the rest of the text."""
+        at = lambda i: F.coalesce(F.get(x["ends"], i - 1), F.lit(0))
+        before = F.transform(
+            x["spans"],
+            lambda s, i: F.when(s["start"] < at(i), "").otherwise(F.concat(_between(x["chunks"], at(i), s["start"]), label(s))),
+        )
+        last = F.coalesce(F.element_at(x["ends"], -1), F.lit(0))
+        return F.concat(F.array_join(before, ""), _between(x["chunks"], last, F.length(text)))
+
+    parts = lambda spans: F.struct(
+        spans.alias("spans"), _scan(F.transform(spans, lambda s: s["end"]), _later).alias("ends"), _chunks(text).alias("chunks")
     )
+    return F.when(F.size(spans) > 0, _with(_with(ordered, parts), pieces)).otherwise(text)
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **thresholds: float) -> DataFrame:
