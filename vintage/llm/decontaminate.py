@@ -37,10 +37,15 @@ def words(text: Column) -> Column:
     return _split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER))
 
 
+def _one_case(text: Column) -> Column:
+    # A capital sigma becomes one of two small letters, depending on what follows it.
+    return F.translate(F.lower(text), "ς", "σ")
+
+
 def _folded(text: Column) -> Column:
     # Folds the case of all letters, which is faster and never separates equal words: good for
     # finding candidates, which are then compared by words().
-    return _split(F.lower(F.coalesce(text, F.lit(""))))
+    return _split(_one_case(F.coalesce(text, F.lit(""))))
 
 
 def benchmark_items(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -59,7 +64,7 @@ def rarest_words(docs: DataFrame, items: DataFrame, width: int, small: bool) ->
     """
     hint = F.broadcast if small else (lambda side: side)
     placed = items.select(
-        "item", "item_words", F.posexplode(F.transform("item_words", lambda w: F.lower(w))).alias("place", "word")
+        "item", "item_words", F.posexplode(F.transform("item_words", _one_case)).alias("place", "word")
     )
     counts = (
         docs.select(F.explode(_folded(F.col("text"))).alias("word"))
