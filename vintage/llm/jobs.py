@@ -86,9 +86,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of exact copies, with a hash of the normalised text."""
-    docs = _table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(exact_dedup.without_spaces(F.col("text")), 256).alias("text_sha256"))
-    return exact_dedup.mark_copies(docs).join(digests, "doc_id")
+    marked = exact_dedup.mark_copies(_table(spark, data_dir, "documents"), with_hash=True)
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("text_hash")).alias("text_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
