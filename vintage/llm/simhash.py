@@ -213,8 +213,9 @@ def near_copies(
     prints = rows.groupBy("fp").agg(F.min("id").alias("first_id")).checkpoint()
     roots = components(find_links(prints, distance))
     rooted = prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    # Written out, so that the join below deals both sides anew and can split a frequent fingerprint.
+    # Both are written out, so that the joins deal both sides anew and can split a large component or a
+    # frequent fingerprint.
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id")).checkpoint()
     named = rooted.join(names, "root").select("fp", "component_id").checkpoint()
     return rows.join(named, "fp").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
 
