@@ -115,7 +115,8 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     earliest = rows.groupBy("anchor", "stretch").agg(F.min("doc").alias("first_doc")).checkpoint()
     later = rows.join(earliest, ["anchor", "stretch"]).filter("doc > first_doc").select("doc", "first", "count")
 
-    varied = earliest.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Written out, so that the join deals both sides anew and can split a frequent anchor.
+    varied = earliest.groupBy("anchor").count().filter("count > 1").select("anchor").checkpoint()
     holders = earliest.join(varied, "anchor").select(F.col("first_doc").alias("doc"), "anchor", "stretch").checkpoint()
     read = passes(docs, [F.col("doc")], key_filter(holders.select("doc")), "holds").filter("holds").select("doc", "text")
     key = ["doc", "anchor", "stretch"]
@@ -126,7 +127,7 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         .select("doc", "anchor", "window", (F.col("first") + F.col("step")).alias("first"))
         .checkpoint()
     )
-    origins = windows.groupBy("anchor", "window").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a < b")
+    origins = windows.groupBy("anchor", "window").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a < b").checkpoint()
     single = windows.join(origins, ["anchor", "window"]).filter("doc > a").select("doc", "first", F.lit(1).alias("count"))
     return later.unionByName(single)
 
