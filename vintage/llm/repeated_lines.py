@@ -40,8 +40,9 @@ def repeated_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = _pairs(rows.filter(F.contains("text", F.lit("\n")))).withColumn("hash", F.xxhash64("pair"))
     several = pairs.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1")
     shared = passes(pairs, [F.col("hash")], key_filter(several.select("hash")), "shared").filter("shared").drop("shared").checkpoint()
-    # Equal hashes are not trusted: the group is the text itself.
-    origins = shared.groupBy("hash", "pair").agg(F.min(F.struct("id", "line", "end")).alias("origin"))
+    # Equal hashes are not trusted: the group is the text itself. Written out, so that the join deals both
+    # sides anew and can split a frequent pair.
+    origins = shared.groupBy("hash", "pair").agg(F.min(F.struct("id", "line", "end")).alias("origin")).checkpoint()
     later = (F.col("id") > F.col("origin.id")) | ((F.col("id") == F.col("origin.id")) & (F.col("line") > F.col("origin.end")))
     return shared.join(origins, ["hash", "pair"]).filter(later).select(F.col("id").alias(id_col), "line", "end").distinct()
 
