@@ -5,8 +5,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vintage.operators import seasonal
+from vintage.plans import series_jobs
+from vintage.sources.panel import COUNTS_SCHEMA
+from vintage.sources.tables import table_path
 from tests.test_published_figures import AIRLINE
 
 KEYS = ["series_id"]
@@ -54,8 +58,8 @@ def test_decomposition(panel):
             assert r.passengers == v and [r.trend, r.seasonal, r.adjusted, r.remainder] == pytest.approx(want), (name, k)
 
 
-def kriged(y):
-    """Forecasts by maximum likelihood from covariance matrices of the levels themselves."""
+def kriged(y, model=None):
+    """Forecasts from covariance matrices of the levels themselves, by maximum likelihood or a given model."""
     n, seen = len(y) + 12, np.flatnonzero(~np.isnan(y))
     base = np.column_stack([np.arange(n) / 12, *(np.arange(n) % 12 == m for m in range(12))]).astype(float)
     differences = np.zeros((n - 13, n))
@@ -75,7 +79,7 @@ def kriged(y):
         z = contrasts.T @ y[seen]
         return len(z) * np.log(z @ np.linalg.solve(v, z) / len(z)) + np.linalg.slogdet(v)[1], z @ np.linalg.solve(v, z) / len(z)
 
-    a, b, width = 0.0, 0.0, 1.0
+    a, b, width = (model.ma, model.seasonal_ma, 0.0) if model else (0.0, 0.0, 1.0)
     while width > 1e-3:
         near = [(x, z) for x in np.clip(a + width * np.linspace(-1, 1, 7), -1, 1) for z in np.clip(b + width * np.linspace(-1, 1, 7), -1, 1)]
         a, b = min(near, key=lambda p: deviance(*p)[0])
@@ -85,7 +89,7 @@ def kriged(y):
     right = np.vstack([v[np.ix_(seen, future)], base[future].T])
     weights = np.linalg.solve(bordered, right)
     spread = np.diag(v)[future] - np.sum(right * weights, axis=0)
-    return weights[: len(seen)].T @ y[seen], np.sqrt(deviance(a, b)[1] * spread)
+    return weights[: len(seen)].T @ y[seen], np.sqrt((model.sigma2 if model else deviance(a, b)[1]) * spread)
 
 
 def test_forecasts(panel):
@@ -106,6 +110,57 @@ def test_forecasts(panel):
         assert [r.upper for r in rows] == pytest.approx(np.exp(mean + 1.96 * error), rel=4e-3)
 
 
+def test_new_months_against_stored_models(panel):
+    series, df = panel
+    cut = 130
+    since = month(cut)
+    models = seasonal.seasonal_models(df.where(df.month < since), KEYS, "month", "passengers")
+    odd = df.withColumn("passengers", F.expr("if(series_id = 'air' and month = '1960-03-01', passengers * 2, passengers)"))
+    alone = df.sparkSession.createDataFrame([("new", since, 5)], df.schema)
+    check = seasonal.check_new_months(odd.unionByName(alone), models, KEYS, "month", "passengers", since)
+    got = {(r.series_id, r.month): r for r in check.collect()}
+    assert sorted(got) == sorted([("new", since), *((s, month(k)) for s, v in series.items() for k in v if k >= cut)])
+    assert got["new", since].status == got["no_march", since].status == "too_short" and got["new", since].unusual is None
+    assert got["air", month(134)].unusual and not got["air", month(133)].unusual
+    for name in ("air", "gaps"):
+        y = np.array([math.log(series[name].get(k) or math.nan) for k in range(144)])
+        fit = seasonal.fit_model(y[:cut])
+        # The first new months are what the model forecast when it was fitted.
+        r = got[name, since]
+        assert [r.expected, r.upper] == pytest.approx(np.exp([fit.mean[0], fit.mean[0] + 1.96 * fit.error[0]]))
+        # A later month, with coefficients and variance kept, from covariance matrices.
+        mean, error = kriged(y[:133], fit)
+        r = got[name, month(133)]
+        assert [r.expected, r.lower] == pytest.approx(np.exp([mean[0], mean[0] - 1.96 * error[0]]), rel=1e-6)
+
+
+def test_stored_models_are_not_fitted_again(spark, scratch):
+    loaded = dt.datetime(2024, 1, 1)
+
+    def deliver(name, factor=1.0, version=0):
+        first = dt.date(2023, 1, 1).year * 12 - 142
+        days = [dt.date(k // 12, k % 12 + 1, 1) for k in range(first, first + 144)]
+        rows = [(name, d, round(v * (factor if d.year < 2023 else 1)), loaded + dt.timedelta(version)) for d, v in zip(days, AIRLINE, strict=True)]
+        spark.createDataFrame(rows, COUNTS_SCHEMA).write.mode("append").parquet(f"{scratch}/monthly_counts.parquet")
+
+    def run():
+        spark.catalog.clearCache()
+        rows = series_jobs.series_new_month_check(spark, scratch).collect()
+        models = spark.read.option("recursiveFileLookup", True).parquet(table_path(spark, "seasonal_models_202301", scratch))
+        return {(r.series_id, r.month.month): r for r in rows}, {r.series_id: r.sigma2 for r in models.collect()}
+
+    deliver("a")
+    got, models = run()
+    assert sorted(got) == [("a", 1), ("a", 2)] and got["a", 1].status == "ok" and got["a", 2].expected > 0
+    assert run() == (got, models)
+    deliver("a", 2.0, 1)  # the years before are restated
+    deliver("b")
+    again, now = run()
+    assert now["a"] == models["a"] and sorted(now) == ["a", "b"] and len(again) == 4
+    assert again["b", 1].expected == pytest.approx(got["a", 1].expected)
+    assert again["a", 1].unusual
+
+
 def test_published_airline_forecast():
     model = seasonal.fit_model(np.log(AIRLINE))
     mean, error = model.mean, model.error

@@ -318,12 +318,9 @@ def monthly_movements(account_months: DataFrame) -> DataFrame:
     return calendar.join(sums, "month", "left").na.fill(0)
 
 
-def ltv_curve(activity: DataFrame) -> DataFrame:
-    """Retention and lifetime value per months since first payment, from :func:`cohort_activity`.
-
-    Each age pools the cohorts that have reached it by the last payment month; a cohort without a
-    payment at an age counts with no active accounts.
-    """
+def _revenue_by_age(activity: DataFrame) -> DataFrame:
+    """Every cohort at every age up to the last payment month: ``first_payment_month, accounts, age,
+    active_accounts, to_date``, the last two NULL where there is nothing (yet)."""
     cohort = Window.partitionBy("first_payment_month")
     sized = activity.withColumn("accounts", F.sum("new_accounts").over(cohort)).where(F.col("payment_month").isNotNull())
     age = F.months_between("payment_month", "first_payment_month").cast("long")
@@ -336,10 +333,18 @@ def ltv_curve(activity: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0).cast("long"), F.months_between("last", "first_payment_month").cast("long"))).alias("age"),
     )
     seen = sized.select("first_payment_month", age.alias("age"), "active_accounts", "revenue")
-    filled = ages.join(seen, ["first_payment_month", "age"], "left")
     to_date = F.sum("revenue").over(cohort.orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ages.join(seen, ["first_payment_month", "age"], "left").withColumn("to_date", to_date)
+
+
+def ltv_curve(activity: DataFrame) -> DataFrame:
+    """Retention and lifetime value per months since first payment, from :func:`cohort_activity`.
+
+    Each age pools the cohorts that have reached it by the last payment month; a cohort without a
+    payment at an age counts with no active accounts.
+    """
     pooled = (
-        filled.withColumn("to_date", to_date)
+        _revenue_by_age(activity)
         .groupBy("age")
         .agg(
             F.count("*").alias("cohorts"),
@@ -359,3 +364,42 @@ def ltv_curve(activity: DataFrame) -> DataFrame:
         "revenue_to_date",
         (F.col("revenue_to_date").cast("double") / F.col("accounts")).alias("ltv"),
     )
+
+
+def ltv_forecast(activity: DataFrame) -> DataFrame:
+    """Future revenue of each cohort from how older cohorts grew at the same age, from :func:`cohort_activity`.
+
+    The growth of an age is what all cohorts that have reached it had earned by then, over what the same
+    cohorts had earned a month before (the chain-ladder method). A cohort's revenue to date is carried on by the
+    growth of every age it has yet to reach, up to the age of the oldest cohort. Forecasts are NULL from the first
+    age on whose growth would divide by zero or less. Undated payments do not count.
+
+    ``activity`` is used twice and small (a row per cohort and month), so it is checkpointed.
+    """
+    ages = _revenue_by_age(activity.checkpoint())
+    zero = F.lit(0).cast("decimal(38,6)")
+    cohort = Window.partitionBy("first_payment_month").orderBy("age")
+    earned = ages.select(
+        "first_payment_month", "accounts", "age", F.coalesce("to_date", zero).alias("earned")
+    ).withColumn("before", F.lag("earned").over(cohort))
+    growth = earned.where("age > 0").groupBy("age").agg(
+        F.when(F.sum("before") > 0, F.sum("earned").cast("double") / F.sum("before").cast("double")).alias("growth")
+    )
+    now = earned.groupBy("first_payment_month").agg(
+        F.first("accounts").alias("accounts"), F.max("age").alias("age_now"), F.max_by("earned", "age").alias("earned")
+    )
+    oldest = now.agg(F.max("age_now").alias("oldest"))
+    ahead = now.join(F.broadcast(oldest)).where("age_now < oldest")
+    ahead = ahead.select("*", F.explode(F.sequence(F.col("age_now") + 1, F.col("oldest"))).alias("age")).join(growth, "age")
+    known = F.count(F.when(F.col("growth").isNull(), 1)).over(cohort) == 0
+    revenue = F.when(known, F.col("earned").cast("double") * F.product("growth").over(cohort))
+    return ahead.withColumn("revenue", revenue).select(
+        month_label("first_payment_month").alias("first_payment_month"),
+        F.col("age").alias("months_since_first"),
+        month_label(F.add_months("first_payment_month", F.col("age").cast("int"))).alias("payment_month"),
+        "age_now",
+        F.col("accounts").cast("long").alias("cohort_size_fixed"),
+        F.col("earned").cast("decimal(38,6)").alias("revenue_to_date"),
+        F.col("revenue").alias("forecast_revenue"),
+        (F.col("revenue") / F.col("accounts")).alias("forecast_ltv"),
+    )

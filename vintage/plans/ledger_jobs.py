@@ -237,6 +237,11 @@ def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.ltv_curve(cohorts.cohort_activity(cohorts.account_facts(ledger(spark, data_dir))))
 
 
+def cohort_ltv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Future cumulative revenue and lifetime value of each cohort, from how older cohorts grew at the same age."""
+    return cohorts.ltv_forecast(cohorts.cohort_activity(cohorts.account_facts(ledger(spark, data_dir))))
+
+
 def revenue_series_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's monthly revenue rebuilt from the ARIMA model that fits its logs best."""
     return arima.arima_reconstruction(revenue_series_panel(spark, data_dir), ["tier"], "month", "revenue")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vintage.operators import arima, seasonal
 from vintage.operators import correlation as corr
@@ -14,11 +16,23 @@ from vintage.operators import stationarity as st
 from vintage.operators.regression import ar2_least_squares, compare_autoregressions
 from vintage.sources.panel import current_panel, read_monthly_counts
 from vintage.sources.tables import read_table, table_path, write_table
+from vintage.streaming.delivery_log import append, next_number, read_log
 from vintage.streaming.jobs import merge_panel, read_panel
 
 KEYS = ["series_id"]
 TIME = "month"
 VALUE = "passengers"
+#: Months from here on are checked against models of the months before.
+NEW_MONTHS = dt.date(2023, 1, 1)
+MODEL_SCHEMA = (
+    T.StructType()
+    .add("series_id", "string")
+    .add("ma", "double")
+    .add("seasonal_ma", "double")
+    .add("sigma2", "double")
+    .add("n_used", "integer")
+    .add("status", "string")
+)
 
 
 def raw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +201,21 @@ def series_forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.seasonal_forecasts(panel(spark, data_dir), KEYS, TIME, VALUE)
 
 
+def series_new_month_check(spark: SparkSession, data_dir: str, since: dt.date = NEW_MONTHS) -> DataFrame:
+    """Counts from ``since`` on against what each series' stored seasonal model expects, unusual ones flagged.
+
+    Models are fitted to the months before ``since`` and stored. Later runs fit only series that have none.
+    """
+    counts = panel(spark, data_dir).checkpoint()
+    log = table_path(spark, f"seasonal_models_{since:%Y%m}", data_dir)
+    stored = read_log(spark, log, MODEL_SCHEMA)
+    unknown = counts.where(F.col(TIME) < F.lit(since)).join(stored, KEYS, "left_anti")
+    if not unknown.isEmpty():
+        models = seasonal.seasonal_models(unknown, KEYS, TIME, VALUE).select(*MODEL_SCHEMA.names)
+        append(spark, models, log, next_number(spark, log))
+    return seasonal.check_new_months(counts, read_log(spark, log, MODEL_SCHEMA), KEYS, TIME, VALUE, since)
+
+
 def series_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of seasonal and two simple forecasts over every series' last 12 months.
 

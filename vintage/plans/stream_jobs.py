@@ -33,6 +33,14 @@ def ledger_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_payments(spark, log)
 
 
+def ledger_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log new ledger deliveries by month of load time, compact the log, and count each month's rows before and after."""
+    root = table_path(spark, "ledger_log_compaction", data_dir)
+    checkpoint = posixpath.join(root, "checkpoint")
+    jobs.stream_monthly_log(spark, f"{data_dir}/payment_ledger.parquet", root, checkpoint).awaitTermination()
+    return jobs.compact_monthly_log(spark, root)
+
+
 def cohort_ltv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ledger deliveries and report cohorts over all of them."""
     root = table_path(spark, "cohort_ltv_stream", data_dir)

@@ -23,7 +23,7 @@ from vintage.operators import cohorts
 from vintage.sources.csv_files import CSV_FILES_SCHEMA, csv_records, latest_files, rejected_records, series_from_records
 from vintage.sources.ledger import LEDGER_SCHEMA, REPORT_COLUMNS, latest_version
 from vintage.sources.panel import COUNTS_SCHEMA, current_panel
-from vintage.streaming.delivery_log import append, next_number, read_batch, read_current, read_log, write_snapshot
+from vintage.streaming.delivery_log import append, compact, next_number, read_batch, read_current, read_log, write_snapshot
 
 PAYMENT_SCHEMA = T.StructType([f for f in LEDGER_SCHEMA if f.name in REPORT_COLUMNS])
 CHANGE_SCHEMA = (
@@ -41,6 +41,7 @@ REJECT_SCHEMA = T.StructType().add("file_name", "string").add("line_no", "intege
 SNAPSHOT_EVERY = 10
 #: Folders that the series of a panel table are dealt over.
 PANEL_BUCKETS = 64
+MONTH_SCHEMA = T.StructType().add("folder", "date").add("n", "long")
 PERIOD_SCHEMA = T.StructType().add("period", "timestamp_ntz").add("n", "long")
 
 
@@ -79,6 +80,36 @@ def stream_log(
     return run_stream(file_stream(spark, source, schema, max_files), lambda batch, n: append(spark, batch, log, n), checkpoint)
 
 
+def stream_monthly_log(spark: SparkSession, source: str, root: str, checkpoint: str, max_files: int | None = None) -> StreamingQuery:
+    """Append the ledger deliveries landing in ``source`` to a log with a folder for each month of load time.
+
+    ``payments`` under ``root`` holds the log, ``months`` how many rows each batch brought for each month.
+    Deliveries come roughly in order of load time, so each task writes to few folders.
+    """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        rows = batch.withColumn("folder", month_start("loaded_at"))
+        append(spark, rows, posixpath.join(root, "payments"), number, partition_by=["folder"])
+        append(spark, rows.groupBy("folder").agg(F.count("*").alias("n")), posixpath.join(root, "months"), number)
+
+    return run_stream(file_stream(spark, source, LEDGER_SCHEMA, max_files), handle, checkpoint)
+
+
+def compact_monthly_log(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the snapshot of :func:`stream_monthly_log`'s log up to date; ``folder, rows_before, rows_after``.
+
+    The snapshot keeps the latest version of every payment. It is made from the last snapshot and the batches
+    since, and left alone if there are none. ``rows_before`` counts the log's rows of a month, repeats included, and
+    ``rows_after`` the snapshot's.
+    """
+    log = posixpath.join(root, "payments")
+    compact(spark, log, LEDGER_SCHEMA, ["payment_id"], "loaded_at")
+    before = read_log(spark, posixpath.join(root, "months"), MONTH_SCHEMA).groupBy("folder").agg(F.sum("n").alias("rows_before"))
+    kept = read_log(spark, log, LEDGER_SCHEMA).groupBy(month_start("loaded_at").alias("kept")).agg(F.count("*").alias("n"))
+    after = F.coalesce("n", F.lit(0)).alias("rows_after")
+    return before.join(kept, F.col("folder").eqNullSafe(F.col("kept")), "left").select("folder", "rows_before", after)
+
+
 def near_ids(rows: DataFrame, column: str, slots: int = 64) -> Column:
     """A condition that holds for all ids in ``rows`` and few others: at most ``slots`` ranges.
 
@@ -244,7 +275,7 @@ def merge_panel(spark: SparkSession, raw: DataFrame, log: str) -> int:
     """Merge monthly count deliveries into the panel table at ``log``; returns how many counts are new.
 
     Only counts that are newer than the table's are stored, so an old delivery that comes late changes nothing.
-    The table is partitioned by a hash of the series, which a reader of one series can filter on as ``bucket``.
+    Each batch is partitioned by a hash of the series, so that a reader of one series opens one ``bucket`` of it.
     """
     key = ["series_id", "month"]
     stored = read_panel(spark, log).select(*key, F.col("loaded_at").alias("stored_at"))
