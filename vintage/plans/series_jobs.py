@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vintage.operators import arima, seasonal
+from vintage.operators import arima, order_search, seasonal
 from vintage.operators import correlation as corr
 from vintage.operators import series as ser
 from vintage.operators import stationarity as st
@@ -185,6 +185,11 @@ def series_arima_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return arima.arima_reconstruction(panel(spark, data_dir), KEYS, TIME, VALUE)
 
 
+def series_order_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ARIMA order with the lowest AIC of every series, p and q from 0 to 2, with its coefficients."""
+    return order_search.best_orders(panel(spark, data_dir), KEYS, TIME, VALUE)
+
+
 def series_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, yearly cycle, seasonally adjusted counts and remainder of every series."""
     return seasonal.decompose(panel(spark, data_dir), KEYS, TIME, VALUE)
