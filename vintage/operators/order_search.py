@@ -1,9 +1,10 @@
 """The best ARIMA order of every series, without fitting all orders.
 
-The candidates are ARIMA(p,1,q) on log values with p and q from 0 to 2. Each is a special case of the
-largest, whose squared errors are therefore a floor for all others. Four orders are fitted first,
-the largest among them. Another order is fitted only if it would win on AIC with that floor as its
-own sum of squares, so what is left out could not have won.
+The candidates are ARIMA(p,1,q) on log values with p and q from 0 to 2. An order is a special case of
+those with a larger p and q, so it cannot have less squared error than they. The smallest order and all
+mixed ones are fitted first. Another one is fitted only if it would win on AIC with the squared error of
+the worst of the larger ones. What is left out could not have won, provided that the fits of the larger
+ones have found their least squares.
 
 Every (series, order) pair is a row of its own, dealt out over the tasks. A task fits its rows together,
 as one NumPy array with a line for each.
@@ -23,8 +24,8 @@ from vintage.operators.arrays import ordered_arrays
 from vintage.operators.series import log_difference_rows
 from vintage.session import ship_package
 
-FIRST = ((0, 0), (1, 0), (0, 1), (2, 2))
-REST = ((2, 0), (0, 2), (1, 1), (2, 1), (1, 2))
+FIRST = ((0, 0), (1, 1), (2, 1), (1, 2), (2, 2))
+REST = ((1, 0), (0, 1), (2, 0), (0, 2))
 #: Where fits start: two partial autocorrelations for each side of the model.
 STARTS = ((0.5, 0.1, -0.2, 0.1), (-0.5, 0.1, 0.2, 0.1), (0.1, 0.1, 0.6, -0.1), (0.8, -0.3, -0.6, 0.2))
 STEPS = 25
@@ -133,9 +134,10 @@ def best_orders(df: DataFrame, keys: Sequence[str], time: str, value: str, fit_a
 
     usable = series.filter("status = 'ok'")
     first = fits(usable, FIRST, F.lit(True)).checkpoint()
-    floor = first.groupBy(*keys).agg(F.min("rss").alias("floor"), F.min("aic").alias("to_beat"))
-    could_win = F.lit(True) if fit_all else aic(F.col("floor")) <= F.col("to_beat")
-    rest = fits(usable.join(floor, list(keys)), REST, could_win)
+    known = first.groupBy(*keys).agg(F.collect_list(F.struct("p", "q", "rss")).alias("known"), F.min("aic").alias("to_beat"))
+    larger = F.filter("known", lambda m: (m["p"] >= F.col("p")) & (m["q"] >= F.col("q")))
+    could_win = F.lit(True) if fit_all else aic(F.array_max(F.transform(larger, lambda m: m["rss"]))) <= F.col("to_beat")
+    rest = fits(usable.join(known, list(keys)), REST, could_win)
     best = first.unionByName(rest).groupBy(*keys).agg(
         F.min_by(F.struct("p", "q", "coefficients", "rss", "aic"), F.struct("aic", F.col("p") + F.col("q"), "p")).alias("m"),
         F.count("*").cast("int").alias("n_fitted"),
