@@ -200,3 +200,29 @@ def test_backtest(panel):
         assert r.seasonal_error == pytest.approx(off(lambda k: math.exp(mean[k - cut - 1])))
         assert r.last_year_error == pytest.approx(off(lambda k: values[k - 12]))
         assert r.drift_error == pytest.approx(off(drift))
+
+
+def test_series_fitted_together_are_fitted_alike():
+    air = np.log(AIRLINE)
+    holes = air.copy()
+    holes[[3, 12, 40, 41, 100]] = np.nan
+    series = [air, holes, air[20:90], holes[:61], air[:30], np.append(air[30:], [np.nan, np.nan])]
+    together = seasonal.fit_models(series)
+    assert together[4] == "too_short"
+    for y, model in zip(series, together, strict=True):
+        alone = seasonal.fit_model(y)
+        if alone != "too_short":
+            assert np.hstack(model) == pytest.approx(np.hstack(alone), rel=1e-4, abs=1e-5)
+
+
+def test_new_months_of_several_series_are_predicted_together():
+    air = np.log(AIRLINE)
+    holes = air.copy()
+    holes[[5, 60, 134, 139]] = np.nan
+    models = np.array([[-0.4, -0.55, 0.0013], [-0.2, -0.9, 0.002]])
+    found = seasonal.one_step_logs([air, holes], [3, 14], models)
+    assert [len(x) for x in found] == [3, 14]
+    for y, logs, (ma, seasonal_ma, sigma2) in zip((air, holes), found, models, strict=True):
+        for at in range(len(y) - len(logs), len(y)):
+            mean, error = kriged(y[:at], seasonal.SeasonalModel(ma, seasonal_ma, sigma2, 0, y, y))
+            assert logs[at - len(y)] == pytest.approx([mean[0], error[0]], rel=1e-6)
