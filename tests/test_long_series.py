@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from vintage.operators import long_series
 from vintage.operators import series as ser
 from vintage.operators.long_series import running_totals
 
@@ -22,6 +23,14 @@ def test_running_totals_equal_one_window_over_all_rows(spark):
     assert running_totals(rows.limit(0), order, "v").count() == 0
 
 
+def test_longer_sequences_get_more_stretches(spark, monkeypatch):
+    monkeypatch.setattr(long_series, "STRETCH", 100)
+    rows = spark.range(5000)
+    got = running_totals(rows, [F.col("id")], "id").withColumn("task", F.spark_partition_id())
+    assert got.where("position != id + 1 or total != id * (id + 1) / 2").count() == 0
+    assert got.groupBy("task").count().agg(F.max("count")).first()[0] < 1000
+
+
 def test_total_is_zero_while_all_values_are_missing(spark):
     rows = spark.createDataFrame([(1, None), (2, None), (3, 5), (4, None)], "t int, v int")
     assert [(r.position, r.total) for r in running_totals(rows, [F.col("t")], "v").orderBy("t").collect()] == [(1, 0), (2, 0), (3, 5), (4, 5)]

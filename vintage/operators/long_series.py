@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows of one stretch, about, which bounds a task's memory.
+STRETCH = 200_000
+
+
 def running_totals(
     df: DataFrame, order: Sequence[Column], value: str, position: str = "position", total: str = "total", parts: int | None = None
 ) -> DataFrame:
@@ -20,15 +24,18 @@ def running_totals(
 
     ``order`` should tell all rows apart, else equal rows are numbered in any order. ``total`` is 0 while all
     values are NULL. The sequence is cut into ``parts`` stretches, by default as many as there are shuffle
-    partitions; what is dealt out is written to the checkpoint folder, so that a repeated task finds the same rows.
+    partitions, or more where these would exceed :data:`STRETCH` rows; what is dealt out is written to the checkpoint
+    folder, so that a repeated task finds the same rows.
     """
-    parts = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if parts is None:
+        parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.count() // STRETCH + 1)
     dealt = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sums = dealt.groupBy("_part").agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
     offsets = sums.select("_part", F.sum("n").over(before).alias("_n"), F.sum("sum").over(before).alias("_sum"))
     inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = dealt.withColumn("_at", F.count("*").over(inside)).withColumn("_so_far", F.sum(value).over(inside))
+    # As many tasks as stretches, however many rows there are.
+    counted = dealt.repartition(parts, "_part").withColumn("_at", F.count("*").over(inside)).withColumn("_so_far", F.sum(value).over(inside))
     zero = F.lit(0)
     return counted.join(F.broadcast(offsets), "_part").select(
         *df.columns,
