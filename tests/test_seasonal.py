@@ -226,3 +226,24 @@ def test_new_months_of_several_series_are_predicted_together():
         for at in range(len(y) - len(logs), len(y)):
             mean, error = kriged(y[:at], seasonal.SeasonalModel(ma, seasonal_ma, sigma2, 0, y, y))
             assert logs[at - len(y)] == pytest.approx([mean[0], error[0]], rel=1e-6)
+
+
+def test_series_share_what_the_search_for_starts_needs(monkeypatch):
+    air = np.log(AIRLINE)
+    holes = air.copy()
+    holes[[3, 12, 40, 41, 100]] = np.nan
+    series, exact, costly = [air, holes, air[20:90]], seasonal._deviance, []
+    left = [y - pattern for y, pattern in zip(series, (seasonal._pattern(y[None])[0] for y in series), strict=True)]
+    free = np.array([np.sum(~np.isnan(y)) - seasonal.EARLY for y in series])
+    grid, eq = seasonal._grid_deviances(left, free), seasonal._equations(left)
+    for i, j in ((0, 0), (0, 5), (3, 2), (8, 8)):
+        a, b = np.full(3, seasonal.GRID[i]), np.full(3, seasonal.GRID[j])
+        assert grid[:, i, j] == pytest.approx(exact(eq, free, a, b), abs=0.01)
+
+    def counted(eq, free, ma, seasonal_ma):
+        costly.append(len(free))
+        return exact(eq, free, ma, seasonal_ma)
+
+    monkeypatch.setattr(seasonal, "_deviance", counted)
+    seasonal.fit_models(series)
+    assert sum(costly) < 60 * len(series)
