@@ -85,3 +85,21 @@ def test_fit_table_and_reconstruction_agree_with_the_models(panel):
     steps = [r.fitted_diff for r in fitted.filter(f"s = 'ar0' and p = {best.p} and q = {best.q}").orderBy("t").collect()]
     expected = rebuilt[0].actual * np.exp(np.cumsum([0.0, *steps]))
     assert [r.predicted for r in rebuilt] == pytest.approx(expected.tolist())
+
+
+def test_series_of_several_lengths_are_refined_together():
+    rng = np.random.default_rng(5)
+    lines = [rng.normal(0, 0.1, n) for n in (80, 60)]
+    z, starts = arima.side_by_side(lines).T, np.zeros(2)
+    a1, m1, least = arima.refined(z, starts, starts + 0.2, with_a1=False)
+    assert a1.tolist() == [0, 0]
+    for line, m, rss in zip(lines, m1, least, strict=True):
+
+        def squares(m):
+            error = total = 0.0
+            for now in line:
+                error = now - m * error
+                total += error**2
+            return total
+
+        assert rss == pytest.approx(squares(m)) and rss <= min(map(squares, np.linspace(-0.99, 0.99, 199))) + 1e-9

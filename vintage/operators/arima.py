@@ -11,19 +11,23 @@ Both moving averages are then refined: each step regresses the one-step errors o
 coefficients, which leads to the least sum of squared errors.
 
 Each series is one row with its values as an array in time order, so it is sorted once for all models. The
-arrays are bounded by the months that the data span; the number of series is what grows. Everything is a
-Spark column expression.
+arrays are bounded by the months that the data span; the number of series is what grows. First guesses and
+predictions are Spark column expressions; the steps that refine a moving average run on many series at once, as
+one NumPy array.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintage.operators.arrays import ordered_arrays
+from vintage.operators.arrays import ordered_arrays, side_by_side
 from vintage.operators.series import back_transform, log_difference_rows
+from vintage.session import ship_package
 
 #: Lags of the long autoregression and steps of the innovations recursion.
 LAGS = 13
@@ -32,6 +36,8 @@ MIN_VALUES = 3 * LAGS
 ORDERS = ((2, 1, 0), (0, 1, 1), (1, 1, 1))
 #: Steps that refine a moving average.
 STEPS = 12
+#: Series refined at once, which bounds a task's memory.
+TOGETHER = 500
 #: Variances up to here are rounding errors of log-differences that are all alike.
 ZERO = 1e-18
 _NUMBERS = "array<double>"
@@ -121,56 +127,65 @@ def _invertible(ma: Column) -> Column:
     return F.when(F.abs(ma) > 1, 1 / ma).otherwise(ma)
 
 
-def refined(z: Column, a1: Column, m1: Column, with_a1: bool, steps: int = STEPS) -> Column:
-    """The best of ``steps`` Gauss–Newton estimates (fields a1, m1, rss), the start included.
+def _errors_and_slopes(z: np.ndarray, a1: np.ndarray, m1: np.ndarray) -> np.ndarray:
+    """One-step errors of each column of ``z`` and how fast they fall with a1 and m1: (3, time, series)."""
+    found = np.zeros((3, len(z) + 1, z.shape[1]))
+    past = np.concatenate([np.zeros((1, z.shape[1])), z])
+    for t in range(1, len(past)):
+        found[0, t] = past[t] - a1 * past[t - 1]
+        found[1, t] = past[t - 1]
+        found[2, t] = found[0, t - 1]
+        found[:, t] -= m1 * found[:, t - 1]
+    return found[:, 1:]
 
-    Without ``with_a1`` the autoregressive coefficient stays as it is.
-    """
-    names = ("z1", "e1", "da", "dm", "aa", "bb", "ab", "ea", "eb", "rss")
-
-    def sums(a: Column, m: Column) -> Column:
-        """Squares and products of the errors and of their slopes by a and m."""
-
-        def step(past: Column, now: Column) -> Column:
-            moved = F.struct(
-                (now - a * past["z1"] - m * past["e1"]).alias("e"),
-                (past["z1"] - m * past["da"]).alias("da"),
-                (past["e1"] - m * past["dm"]).alias("dm"),
-            )
-
-            def added(x: Column) -> Column:
-                products = {"aa": ("da", "da"), "bb": ("dm", "dm"), "ab": ("da", "dm"), "ea": ("e", "da"), "eb": ("e", "dm"), "rss": ("e", "e")}
-                sums = [(past[name] + x[p] * x[q]).alias(name) for name, (p, q) in products.items()]
-                return F.struct(now.alias("z1"), x["e"].alias("e1"), x["da"].alias("da"), x["dm"].alias("dm"), *sums)
-
-            return _with(moved, added)
-
-        return F.aggregate(z, F.struct(*[F.lit(0.0).alias(name) for name in names]), step)
 
-    def inside(x: Column) -> Column:
-        return F.greatest(F.least(x, F.lit(0.99)), F.lit(-0.99))
+def refined(z: np.ndarray, a1: np.ndarray, m1: np.ndarray, with_a1: bool, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best of ``steps`` Gauss–Newton estimates of a1 and m1, the start included, and its sum of squared errors.
 
-    def improve(done: Column, _: Column) -> Column:
-        def next_state(s: Column) -> Column:
-            det = s["aa"] * s["bb"] - s["ab"] * s["ab"]
-            if with_a1:
-                by_a, by_m = (s["ea"] * s["bb"] - s["eb"] * s["ab"]) / det, (s["eb"] * s["aa"] - s["ea"] * s["ab"]) / det
-                usable = det > 1e-12 * s["aa"] * s["bb"]
-            else:
-                by_a, by_m, usable = F.lit(0.0), s["eb"] / s["bb"], s["bb"] > 0
-            here = F.struct(s["rss"].alias("rss"), done["a"].alias("a1"), done["m"].alias("m1"))
-            return F.struct(
-                F.when(usable, inside(done["a"] + by_a)).otherwise(done["a"]).alias("a"),
-                F.when(usable, inside(done["m"] + by_m)).otherwise(done["m"]).alias("m"),
-                F.least(done["best"], here).alias("best"),
-            )
-
-        return _with(sums(done["a"], done["m"]), next_state)
-
-    nothing = F.struct(F.lit(float("inf")).alias("rss"), a1.alias("a1"), m1.alias("m1"))
-    start = F.struct(inside(a1).alias("a"), inside(m1).alias("m"), nothing.alias("best"))
-    found = F.aggregate(F.sequence(F.lit(0), F.lit(steps)), start, improve)["best"]
-    return F.when(a1.isNotNull() & m1.isNotNull(), found)
+    Each column of ``z`` is a series, filled up with NaN at its end. Without ``with_a1`` the autoregressive
+    coefficient stays as it is.
+    """
+    known, values = ~np.isnan(z), np.nan_to_num(z)
+    a1, m1 = np.clip(a1, -0.99, 0.99), np.clip(m1, -0.99, 0.99)
+    best, least = np.stack([a1, m1]), np.full(z.shape[1], np.inf)
+    for _ in range(steps + 1):
+        e, da, dm = _errors_and_slopes(values, a1, m1) * known
+        rss, aa, bb, ab, ea, eb = (np.einsum("ts,ts->s", x, y) for x, y in ((e, e), (da, da), (dm, dm), (da, dm), (e, da), (e, dm)))
+        better = rss < least
+        best, least = np.where(better, (a1, m1), best), np.where(better, rss, least)
+        if with_a1:
+            det = aa * bb - ab * ab
+            usable = det > 1e-12 * aa * bb
+            det = np.where(usable, det, 1)
+            by_a, by_m = (ea * bb - eb * ab) / det, (eb * aa - ea * ab) / det
+        else:
+            usable = bb > 0
+            by_a, by_m = 0.0, eb / np.where(usable, bb, 1)
+        a1 = np.where(usable, np.clip(a1 + by_a, -0.99, 0.99), a1)
+        m1 = np.where(usable, np.clip(m1 + by_m, -0.99, 0.99), m1)
+    return *best, least
+
+
+def _moving_averages(z: Column, ma: Column, a1: Column, m1: Column) -> Column:
+    """Refined coefficients of (0,1,1) and (1,1,1) from the values of each series and first guesses (ma, a1, m1)."""
+
+    @F.pandas_udf("ma double, a1 double, m1 double")
+    def refine(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.empty((0, 3))]
+            for at in range(0, len(batch[0]), TOGETHER):
+                lines, ma, a1, m1 = (part.iloc[at : at + TOGETHER].to_numpy() for part in batch)
+                z, zero = side_by_side(lines).T, np.zeros(len(lines))
+                ma = refined(z, zero, ma, with_a1=False)[1]
+                # The sum of squares can have several dips. The second start makes sure that the larger model fits
+                # no worse than the smaller one, the third follows an oscillating series.
+                starts = (a1, m1), (zero, ma), (zero - 0.5, zero + 0.5)
+                ends = np.stack([refined(z, *start, with_a1=True) for start in starts])
+                first = np.lexsort((ends[:, 1], ends[:, 0], ends[:, 2]), axis=0)[0]
+                found.append(np.column_stack([ma, ends[first, :2, np.arange(len(lines))]]))
+            yield pd.DataFrame(np.concatenate(found), columns=["ma", "a1", "m1"])
+
+    return refine(z, ma, a1, m1)
 
 
 def filtered(z: Column, a1: Column, a2: Column, m1: Column) -> Column:
@@ -190,6 +205,9 @@ def filtered(z: Column, a1: Column, a2: Column, m1: Column) -> Column:
 
 def _fits(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Per series and order: ``keys, times, x, n_used, p, d, q, mean, a1, a2, m1, fitted, rss, status``."""
+    ship_package(df.sparkSession)
+    # A stated number of partitions keeps few but costly series from being put into one task.
+    df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     rows = ordered_arrays(log_difference_rows(df, keys, time, value), keys, time, "x").withColumnRenamed("values", "x")
     n, long_enough = F.size("x"), F.size("x") >= MIN_VALUES
     rows = rows.withColumn("mean", F.aggregate("x", F.lit(0.0), lambda total, v: total + v) / F.when(n > 0, n))
@@ -213,24 +231,18 @@ def _fits(df: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFram
         .withColumn("ma", F.when(usable, innovations(F.col("gamma"))[0]))
         .withColumn("mixed", F.when(usable, mixed))
     )
-    rows = rows.withColumn("ma", refined(z, zero, _invertible(F.col("ma")), with_a1=False))
-    # The sum of squares can have several dips. The second start makes sure that the larger model fits
-    # no worse than the smaller one, the third follows an oscillating series.
-    starts = F.array(
-        F.struct(F.col("mixed")[0].alias("a1"), _invertible(F.col("mixed")[1]).alias("m1")),
-        F.struct(zero.alias("a1"), F.col("ma.m1").alias("m1")),
-        F.struct(F.lit(-0.5).alias("a1"), F.lit(0.5).alias("m1")),
-    )
-    best = F.array_min(F.transform(starts, lambda s: refined(z, s["a1"], s["m1"], with_a1=True)))
-    rows = rows.withColumn("mixed", F.when(F.col("mixed").isNotNull(), best))
-
+    guesses = _invertible(F.col("ma")), F.col("mixed")[0], _invertible(F.col("mixed")[1])
+    best = _moving_averages(z, *guesses)
+    rows = rows.withColumn("best", best)
+    rows = rows.withColumn("ma", F.when(F.col("ma").isNotNull(), F.col("best.ma")))
+    rows = rows.withColumn("mixed", F.when(F.col("mixed").isNotNull(), F.struct("best.a1", "best.m1")))
     def model(order: tuple[int, int, int], a1: Column, a2: Column, m1: Column) -> Column:
         numbers = [F.lit(k).alias(name) for name, k in zip("pdq", order, strict=True)]
         return F.struct(*numbers, a1.alias("a1"), a2.alias("a2"), m1.alias("m1"))
 
     models = F.array(
         model(ORDERS[0], F.col("ar")[0], F.col("ar")[1], zero),
-        model(ORDERS[1], zero, zero, F.col("ma.m1")),
+        model(ORDERS[1], zero, zero, F.col("ma")),
         model(ORDERS[2], F.col("mixed.a1"), zero, F.col("mixed.m1")),
     )
     each = rows.select(*keys, "times", "x", "z", "mean", n.alias("n_used"), usable.alias("usable"), F.explode(models).alias("m"))
