@@ -150,7 +150,7 @@ def refined(z: np.ndarray, a1: np.ndarray, m1: np.ndarray, with_a1: bool, steps:
     best, least = np.stack([a1, m1]), np.full(z.shape[1], np.inf)
     for _ in range(steps + 1):
         e, da, dm = _errors_and_slopes(values, a1, m1) * known
-        rss, aa, bb, ab, ea, eb = (np.einsum("ts,ts->s", x, y) for x, y in ((e, e), (da, da), (dm, dm), (da, dm), (e, da), (e, dm)))
+        rss, aa, bb, ab, ea, eb = ((x * y).sum(axis=0) for x, y in ((e, e), (da, da), (dm, dm), (da, dm), (e, da), (e, dm)))
         better = rss < least
         best, least = np.where(better, (a1, m1), best), np.where(better, rss, least)
         if with_a1:
