@@ -36,6 +36,20 @@ def test_errors_by_hand():
     assert order_search.one_step_errors(z, c) == pytest.approx(np.array([[1, 1.1, -1.44], [1, 1.1, 0]]))
 
 
+def test_equations_of_a_step_match_small_changes():
+    """Exact slopes take two runs through each series, where small changes of four coefficients took five."""
+    rng = np.random.default_rng(3)
+    z, u, free = rng.normal(0, 0.1, (60, 3)), rng.normal(0, 0.5, (3, 4)), np.array([[1, 1, 1, 1], [1, 0, 1, 0], [0, 0, 1, 1]], bool)
+    z[:20, 1] = 0  # a shorter series
+    u *= free
+    errors = lambda u: order_search.one_step_errors(z.T, order_search.coefficients(u))
+    slopes = np.stack([(errors(u + h) - errors(u - h)) / 2e-5 for h in 1e-5 * np.eye(4)], axis=1) * free[:, :, None]
+    total, square, slope = order_search._squares(z, u, free)
+    assert total == pytest.approx((errors(u) ** 2).sum(axis=1))
+    assert square == pytest.approx(slopes @ slopes.transpose(0, 2, 1), abs=1e-7)
+    assert slope == pytest.approx((slopes @ errors(u)[:, :, None])[:, :, 0], abs=1e-7)
+
+
 def test_orders_left_out_would_not_have_won(panel, found):
     full = order_search.best_orders(panel, ["s"], "t", "v", fit_all=True).toPandas().set_index("s").loc[found.index]
     usable = full.status == "ok"

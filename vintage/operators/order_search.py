@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintage.operators.arima import MIN_VALUES, ZERO
-from vintage.operators.arrays import ordered_arrays
+from vintage.operators.arrays import ordered_arrays, side_by_side
 from vintage.operators.series import log_difference_rows
 from vintage.session import ship_package
 
@@ -29,8 +29,8 @@ REST = ((1, 0), (0, 1), (2, 0), (0, 2))
 #: Where fits start: two partial autocorrelations for each side of the model.
 STARTS = ((0.5, 0.1, -0.2, 0.1), (-0.5, 0.1, 0.2, 0.1), (0.1, 0.1, 0.6, -0.1), (0.8, -0.3, -0.6, 0.2))
 STEPS = 25
-#: Rows fitted at once, which bounds a task's memory.
-ROWS = 500
+#: Rows fitted at once, few enough for the processor's cache.
+ROWS = 200
 _LIMIT = np.arctanh(0.99)
 _FIT = "coefficients array<double>, rss double"
 
@@ -41,18 +41,68 @@ def coefficients(u: np.ndarray) -> np.ndarray:
     return np.stack([r[..., 0] * (1 - r[..., 1]), r[..., 1], -r[..., 2] * (1 - r[..., 3]), -r[..., 3]], axis=-1)
 
 
+def _changes(u: np.ndarray) -> np.ndarray:
+    """How fast each coefficient (second axis) changes with each of the four numbers (third axis)."""
+    r = np.tanh(u)
+    r0, r1, r2, r3 = r.T
+    d0, d1, d2, d3 = (1 - r**2).T
+    found = np.zeros((len(u), 4, 4))
+    found[:, 0, 0], found[:, 0, 1], found[:, 1, 1] = d0 * (1 - r1), -r0 * d1, d1
+    found[:, 2, 2], found[:, 2, 3], found[:, 3, 3] = -d2 * (1 - r3), r2 * d3, -d3
+    return found
+
+
+def _undo(x: np.ndarray, m1: np.ndarray, m2: np.ndarray) -> np.ndarray:
+    """The shocks whose moving average is ``x`` (time, series), after two rows of 0 for what precedes them."""
+    shocks, part = np.zeros((len(x) + 2, x.shape[1])), np.empty(x.shape[1])
+    for t, now in enumerate(shocks[2:]):
+        np.multiply(m1, shocks[t + 1], out=part)
+        np.subtract(x[t], part, out=now)
+        np.multiply(m2, shocks[t], out=part)
+        now -= part
+    return shocks
+
+
+def _regressed(x: np.ndarray, a1: np.ndarray, a2: np.ndarray) -> np.ndarray:
+    """What the two values before leave of each value of ``x``, whose first two rows only precede the others."""
+    return x[2:] - a1 * x[1:-1] - a2 * x[:-2]
+
+
 def one_step_errors(z: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Errors of predicting each value of every line of ``z``; what precedes a line counts as 0.
 
     Lines are filled up with NaN at their end, where errors are 0.
     """
-    known, values = ~np.isnan(z), np.nan_to_num(z)
-    errors = np.zeros((z.shape[1] + 2, *c.shape[:-1]))
-    past = np.concatenate([np.zeros((2, len(z))), values.T])
-    a1, a2, m1, m2 = np.moveaxis(c, -1, 0)
-    for t in range(2, len(past)):
-        errors[t] = past[t] - a1 * past[t - 1] - a2 * past[t - 2] - m1 * errors[t - 1] - m2 * errors[t - 2]
-    return np.moveaxis(errors[2:], 0, -1) * known
+    a1, a2, m1, m2 = c.T
+    values = np.pad(np.nan_to_num(z).T, ((2, 0), (0, 0)))
+    return _undo(_regressed(values, a1, a2), m1, m2)[2:].T * ~np.isnan(z)
+
+
+def _squares(z: np.ndarray, u: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sum of squared errors of each column of ``z``, and the equations of the best step from ``u``: the products of
+    the slopes of its errors with each other and with the errors.
+
+    Columns are filled up with 0 at their beginning, which leaves errors and slopes as they are.
+    """
+    a1, a2, m1, m2 = coefficients(u).T
+    # An error falls with a1 and a2 as the shocks behind the values did one and two months before, with m1 and m2 as
+    # those behind the errors did.
+    behind = _undo(z, m1, m2)
+    errors = _regressed(behind, a1, a2)
+    slopes = [behind[1:-1], behind[:-2]]
+    if free[:, 2:].any():
+        again = _undo(errors, m1, m2)
+        slopes += [again[1:-1], again[:-2]]
+    dot = lambda x, y: np.einsum("ts,ts->s", x, y)
+    square, slope = np.zeros((len(u), 4, 4)), np.zeros((len(u), 4))
+    for i, x in enumerate(slopes):
+        if free[:, i].any():
+            slope[:, i] = -dot(x, errors)
+            for j, y in enumerate(slopes[: i + 1]):
+                square[:, i, j] = square[:, j, i] = dot(x, y)
+    change = _changes(u) * free[:, None, :]
+    turned = change.transpose(0, 2, 1)
+    return dot(errors, errors), turned @ square @ change, (turned @ slope[:, :, None])[:, :, 0]
 
 
 def least_squares(z: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,44 +110,41 @@ def least_squares(z: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
     Damped Gauss–Newton steps from each of :data:`STARTS`, of which the best end counts.
     """
-    best, least = np.zeros(free.shape), np.full(len(z), np.inf)
-    shifts = np.concatenate([np.zeros((1, 4)), 1e-6 * np.eye(4)])[:, None, :]
-    for start in STARTS:
-        u, damping = np.arctanh(start) * free, np.full(len(z), 1e-3)
-        trial, rss = u, np.full(len(z), np.inf)
-        slopes, errors = np.zeros((len(z), 4, z.shape[1])), np.zeros(z.shape)
-        for _ in range(STEPS):
-            around = one_step_errors(z, coefficients(trial + shifts))
-            total = (around[0] ** 2).sum(axis=1)
-            better = total < rss
-            u, rss = np.where(better[:, None], trial, u), np.where(better, total, rss)
-            moved = np.moveaxis(around[1:] - around[0], 0, 1) / 1e-6 * free[:, :, None]
-            slopes[better], errors[better] = moved[better], around[0][better]
-            damping = np.clip(np.where(better, damping / 5, damping * 5), 1e-9, 1e9)
-            square = slopes @ slopes.transpose(0, 2, 1)
-            scale = np.einsum("rii->ri", square)
-            scale = damping[:, None] * scale + 1e-12 * scale.max(axis=1, keepdims=True) + 1e-300
-            square += scale[:, :, None] * np.eye(4)
-            step = np.linalg.solve(square, slopes @ errors[:, :, None])[:, :, 0]
-            trial = np.clip(u - step, -_LIMIT, _LIMIT) * free
-        closer = rss < least
-        best, least = np.where(closer[:, None], u, best), np.where(closer, rss, least)
-    return coefficients(best), least
+    ends = np.zeros(z.shape[::-1])
+    for k, line in enumerate(z):
+        values = line[~np.isnan(line)]
+        ends[len(ends) - len(values) :, k] = values
+    # All starts of all lines are columns of one array.
+    ends, free = np.tile(ends, len(STARTS)), np.tile(free, (len(STARTS), 1))
+    u = np.arctanh(np.repeat(STARTS, len(z), axis=0)) * free
+    trial, rss, damping = u, np.full(len(u), np.inf), np.full(len(u), 1e-3)
+    square, slope = np.zeros((len(u), 4, 4)), np.zeros((len(u), 4))
+    for _ in range(STEPS):
+        total, *equations = _squares(ends, trial, free)
+        better = total < rss
+        u, rss = np.where(better[:, None], trial, u), np.where(better, total, rss)
+        square[better], slope[better] = (part[better] for part in equations)
+        damping = np.clip(np.where(better, damping / 5, damping * 5), 1e-9, 1e9)
+        scale = np.einsum("rii->ri", square)
+        scale = damping[:, None] * scale + 1e-12 * scale.max(axis=1, keepdims=True) + 1e-300
+        step = np.linalg.solve(square + scale[:, :, None] * np.eye(4), slope[:, :, None])[:, :, 0]
+        trial = np.clip(u - step, -_LIMIT, _LIMIT) * free
+    first = np.argmin(rss.reshape(len(STARTS), -1), axis=0)
+    best = coefficients(u.reshape(len(STARTS), -1, 4)[first, np.arange(len(z))])
+    return best, (one_step_errors(z, best) ** 2).sum(axis=1)
 
 
 def _fit(z: Column, p: Column, q: Column) -> Column:
     @F.pandas_udf(_FIT)
     def fit(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for at in range(0, len(batch[0]), ROWS):
-                lines, ps, qs = (part.iloc[at : at + ROWS].to_numpy() for part in batch)
-                filled = np.full((len(lines), max(map(len, lines))), np.nan)
-                for line, values in zip(filled, lines, strict=True):
-                    line[: len(values)] = values
-                free = np.stack([ps > 0, ps > 1, qs > 0, qs > 1], axis=1)
-                found += zip(*map(list, least_squares(filled, free)), strict=True)
-            yield pd.DataFrame(found, columns=["coefficients", "rss"])
+        for lines, ps, qs in batches:
+            found, free = np.empty((len(lines), 5)), np.stack([ps > 0, ps > 1, qs > 0, qs > 1], axis=1)
+            # Rows of one order and about the same length share their work best.
+            rows = np.lexsort((lines.map(len), qs, ps))
+            for at in range(0, len(rows), ROWS):
+                part = rows[at : at + ROWS]
+                found[part] = np.column_stack(least_squares(side_by_side(lines.iloc[part].to_numpy()), free[part]))
+            yield pd.DataFrame({"coefficients": list(found[:, :4]), "rss": found[:, 4]})
 
     return fit(z, p, q)
 
