@@ -77,6 +77,15 @@ def test_fragments_join_in_any_order(aligner, plain):
             assert as_tuple(aligner.finish(forwards)) == as_tuple(aligner.finish(backwards)) == plain(text)
 
 
+def test_words_met_again_after_they_were_forgotten(monkeypatch, plain):
+    monkeypatch.setattr(ta, "REMEMBERED_WORDS", 6)
+    aligner = ta.Aligner(*ta.read_tokenizers())
+    # Made-up words: one text has more than are remembered, one word has more links than there is room for.
+    texts = ["one two three", "one two four five", "six seven eight nine ten eleven twelve one", "one " + "qzx7-" * 50, "two one two"]
+    for text in texts * 2:
+        assert as_tuple(aligner.closed(" " + text)) == plain(text)
+
+
 def test_documents_short_and_long(make_docs, plain):
     rows = [*enumerate(TEXTS), (3, TEXTS[3]), (None, "no id"), (50, " ".join(TEXTS[:5]) * 40)]
     for range_chars in (100, 100_000):

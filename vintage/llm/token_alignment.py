@@ -22,7 +22,6 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -36,7 +35,7 @@ from vintage.llm.bpe import encode_text, parse_ranks
 RANGE_CHARS = 100_000
 #: Fragments joined by one task in each round of the tree.
 FAN_IN = 8
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 200_000
 #: At most so many id pairs are broadcast with their counts.
 FREQUENT_PAIRS = 500_000
 # Between a printable character and a space.
@@ -99,7 +98,7 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
 
         self.ranks = ranks
-        self.sizes_a = [len(token) for _, token in sorted((rank, token) for token, rank in parse_ranks(ranks).items())]
+        self.sizes_a = np.array([len(token) for _, token in sorted((rank, token) for token, rank in parse_ranks(ranks).items())])
         self.model = SentencePieceProcessor(model_proto=pieces)
         names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any("▁" in name.lstrip("▁") for name in names):
@@ -108,57 +107,83 @@ class Aligner:
             bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
             for i, name in enumerate(names)
         ]
+        self.sizes_b = np.array([len(piece) for piece in self.bytes_b])
         self.space = self.model.piece_to_id("▁")
-        self.known: dict[str, Groups] = {}
+        #: Ids as text with what may follow them: another id of the group, its second side, another group, another word.
+        self.n_ids = max(len(self.sizes_a), len(names))
+        self.id_texts = [f"{i}{end}" for end in ",|;\n" for i in range(self.n_ids)]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Words are numbered. The links of word i are those from ``first[i]`` on, in one array for all words."""
+        self.known: dict[str, int] = {}
+        self.texts: list[str] = []
+        #: First link, number of links, tokens of either side and groups of each word.
+        self.sizes = np.zeros((REMEMBERED_WORDS, 5), np.int64)
+        self.links, self.n_links = np.empty(REMEMBERED_WORDS, np.int64), 0
 
     def _learn(self, words: list[str]) -> bool:
         """Align ``words``, encoded together; False when their tokens don't stand for the same bytes."""
         text = "".join(words)
-        a = np.frombuffer(encode_text(text, self.ranks), "<u4").tolist()
+        a = np.frombuffer(encode_text(text, self.ranks), "<u4").astype(np.int64)
         # The model puts a space before what it is given.
         b = self.model.encode(text[1:]) or [self.space]
-        pieces = [self.bytes_b[i] for i in b]
-        if b"".join(pieces) != text.encode("utf-8", "replace"):
+        if b"".join(map(self.bytes_b.__getitem__, b)) != text.encode("utf-8", "replace"):
             return False
-        ends_a, ends_b = list(accumulate([self.sizes_a[i] for i in a])), list(accumulate(map(len, pieces)))
-        i = j = end = 0
-        for word in words:
-            end += len(word.encode("utf-8", "replace"))
-            first_a, first_b, from_a, from_b = i, j, i, j
-            texts, links, end_a = [], {}, -1
-            while end_a < end:
-                pair = a[i] << 32 | b[j]
-                links[pair] = links.get(pair, 0) + 1
-                end_a, end_b = ends_a[i], ends_b[j]
-                if end_a == end_b:
-                    i, j = i + 1, j + 1
-                    texts.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                    from_a, from_b = i, j
-                elif end_a < end_b:
-                    i += 1
-                else:
-                    j, end_a = j + 1, -1
-            self.known[word] = Groups(";".join(texts), i - first_a, j - first_b, len(texts), links)
+        b = np.array(b)
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        ends_at = np.zeros((2, ends_a[-1] + 1), bool)
+        ends_at[0, ends_a] = ends_at[1, ends_b] = True
+        # Between two neighbouring ends lies what one token of each has in common, so each such stretch is a link.
+        ends = np.flatnonzero(ends_at.any(axis=0))
+        ended = ends_at[:, ends]
+        both = ended.all(axis=0)
+        done = np.cumsum([*ended, both], axis=1)
+        links = a[done[0] - ended[0]] << 32 | b[done[1] - ended[1]]
+        words_end = np.searchsorted(ends, np.cumsum([len(word.encode("utf-8", "replace")) for word in words]))
+
+        # In the text, the tokens of a group's second side follow those of its first.
+        done_a, done_b = done[:2, both]
+        follow = np.empty(len(a) + len(b), np.int64)
+        in_a, in_b = np.diff(done_a, prepend=0), np.diff(done_b, prepend=0)
+        a, b = a.copy(), b.copy()
+        a[done_a - 1] += self.n_ids
+        b[done_b - 1] += 2 * self.n_ids
+        b[done[1, words_end] - 1] += self.n_ids
+        follow[np.arange(len(a)) + np.repeat(done_b - in_b, in_a)] = a
+        follow[np.arange(len(b)) + np.repeat(done_a, in_b)] = b
+        texts = "".join(map(self.id_texts.__getitem__, follow.tolist())).split("\n")
+
+        first, n_links = len(self.known), self.n_links + len(links)
+        if first + len(words) > len(self.sizes):
+            self.sizes = np.concatenate([self.sizes, np.zeros((len(words), 5), np.int64)])
+        if n_links > len(self.links):
+            self.links = np.concatenate([self.links[: self.n_links], np.empty(n_links, np.int64)])
+        self.links[self.n_links : n_links] = links
+        sizes = np.diff(np.stack([words_end + 1, *done[:, words_end]]), prepend=0)
+        self.sizes[first : first + len(words)] = np.stack([self.n_links + words_end + 1 - sizes[0], *sizes], axis=1)
+        self.n_links = n_links
+        self.known.update(zip(words, range(first, first + len(words)), strict=True))
+        self.texts += texts[:-1]
         return True
 
     def closed(self, text: str) -> Groups:
         """The groups of a text that begins with a space and after which tokens of both end."""
         words = _CUT.split(text)
-        counts = Counter(words)
-        new = [word for word in counts if word not in self.known]
-        if new and len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = list(counts)
-        if new and not self._learn(new):
-            return Groups(aligned=False)
-        links: dict[int, int] = {}
-        n_a = n_b = n_groups = 0
-        for word, n in counts.items():
-            groups = self.known[word]
-            n_a, n_b, n_groups = n_a + n * groups.n_a, n_b + n * groups.n_b, n_groups + n * groups.n_groups
-            for pair, times in groups.links.items():
-                links[pair] = links.get(pair, 0) + times * n
-        return Groups(";".join([self.known[word].text for word in words]), n_a, n_b, n_groups, links)
+        numbers = list(map(self.known.get, words))
+        if None in numbers:
+            new = list(dict.fromkeys(word for word, number in zip(words, numbers, strict=True) if number is None))
+            if len(self.known) + len(new) > REMEMBERED_WORDS:
+                self._forget()
+                new = list(dict.fromkeys(words))
+            if not self._learn(new):
+                return Groups(aligned=False)
+            numbers = list(map(self.known.__getitem__, words))
+        first, n_links, *n = self.sizes[numbers].T
+        links = self.links[np.repeat(first - np.cumsum(n_links) + n_links, n_links) + np.arange(n_links.sum())]
+        pairs, times = np.unique(links, return_counts=True)
+        n_a, n_b, n_groups = (int(part.sum()) for part in n)
+        return Groups(";".join(map(self.texts.__getitem__, numbers)), n_a, n_b, n_groups, dict(zip(pairs.tolist(), times.tolist(), strict=True)))
 
     def fragment(self, text: str) -> Fragment:
         """The fragment of any stretch of text."""
